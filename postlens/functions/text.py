@@ -88,16 +88,27 @@ def squish_whitespace(c: Column | str) -> Column:
     return F.trim(F.regexp_replace(_col(c), WHITESPACE_RUN, " "))
 
 
-def clean_text(c: Column | str, replacements: list[tuple[str, str]]) -> Column:
-    """The full cleaning chain, in its fixed order, as one column expression."""
+CLEANING_STEPS = ("repair_text", "emoji_to_words", "lowercase", "strip_urls", "strip_mentions",
+                  "unwrap_hashtags", "strip_punctuation", "squish_whitespace")
+
+
+def cleaning_chain(c: Column | str, replacements: list[tuple[str, str]]) -> list[tuple[str, Column]]:
+    """Every cleaning step's output, in order, each applied to the previous one."""
     out = repair_text(c)
+    chain = [("repair_text", out)]
     out = emoji_to_words(out, replacements)
-    out = lowercase(out)
-    out = strip_urls(out)
-    out = strip_mentions(out)
-    out = unwrap_hashtags(out)
-    out = strip_punctuation(out)
-    return squish_whitespace(out)
+    chain.append(("emoji_to_words", out))
+    for name, step in (("lowercase", lowercase), ("strip_urls", strip_urls),
+                       ("strip_mentions", strip_mentions), ("unwrap_hashtags", unwrap_hashtags),
+                       ("strip_punctuation", strip_punctuation), ("squish_whitespace", squish_whitespace)):
+        out = step(out)
+        chain.append((name, out))
+    return chain
+
+
+def clean_text(c: Column | str, replacements: list[tuple[str, str]]) -> Column:
+    """The full cleaning chain, in its fixed order, as one column expression."""
+    return cleaning_chain(c, replacements)[-1][1]
 
 
 def hashtags(c: Column | str) -> Column:
