@@ -29,7 +29,7 @@ STEP_COLUMNS = {
 
 def _deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     feed = tables.feed_posts(spark, base_dir)
-    return feed.select("id", "ingested_at", "text").dropDuplicates(["id", "ingested_at"])
+    return feed.select("id", "ingested_at", "text").distinct()
 
 
 def cleaning_step(spark: SparkSession, base_dir: str, step: str) -> DataFrame:

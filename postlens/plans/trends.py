@@ -17,7 +17,7 @@ from postlens.sources import tables
 
 def _distinct_deliveries(df: DataFrame, *cols: str) -> DataFrame:
     """One row per (id, ingested_at); rows equal in both are identical copies."""
-    return df.select("id", "ingested_at", *cols).dropDuplicates(["id", "ingested_at"])
+    return df.select("id", "ingested_at", *cols).distinct()
 
 
 def parse_created_at(spark: SparkSession, base_dir: str) -> DataFrame:
