@@ -84,3 +84,10 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def table_path(base_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a folder of tables."""
     return os.path.join(base_dir, f"{name}.parquet") if "://" not in base_dir else f"{base_dir.rstrip('/')}/{name}.parquet"
+
+
+def output_dir(spark: SparkSession, job: str, source: str) -> str:
+    """A stable folder for ``job``'s output over ``source``, so reruns replace it."""
+    import hashlib
+    key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    return f"{work_dir(spark)}/postlens/{job}/{key}"
