@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import text as tx
+from postlens.operators.approx import distinct_estimate
 from postlens.operators.trends import require_columns
 
 
@@ -82,7 +83,7 @@ def mention_sentiment(scored_edges: DataFrame) -> DataFrame:
 
 
 def approx_mention_reach(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct mentioners per handle with HyperLogLog++ (relative std. error rsd)."""
+    """Estimated distinct mentioners per handle (sketch for large audiences, exact for small)."""
     require_columns(edges, "src", "dst")
-    return edges.groupBy("dst").agg(
-        F.approx_count_distinct("src", rsd).cast("double").alias("est_mentioners")).withColumnRenamed("dst", "handle")
+    est = distinct_estimate(edges, "dst", "src", "est_mentioners", rsd)
+    return est.withColumnRenamed("dst", "handle")

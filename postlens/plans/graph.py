@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions import text as tx
 from postlens.operators import graph as gr
+from postlens.operators.approx import distinct_estimate
 from postlens.operators import sentiment as st
 from postlens.sources import tables
 
@@ -54,4 +55,4 @@ def approx_hashtag_authors(spark: SparkSession, base_dir: str, rsd: float = 0.01
     """Approximate distinct authors per hashtag (rows with a hashtag and an author)."""
     feed = tables.feed_posts(spark, base_dir).select("author_id", "text").where(F.col("author_id").isNotNull())
     tagged = feed.select("author_id", F.explode(tx.hashtags("text")).alias("hashtag"))
-    return tagged.groupBy("hashtag").agg(F.approx_count_distinct("author_id", rsd).cast("double").alias("est_authors"))
+    return distinct_estimate(tagged, "hashtag", "author_id", "est_authors", rsd)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions import text as tx
+from postlens.operators import approx
 from postlens.operators import tokens as tk
 from postlens.sources import tables
 
@@ -128,3 +129,8 @@ def top_words(spark: SparkSession, base_dir: str, n: int = 100, min_freq: int =
 def doc_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Term counts per post id after stop-word removal, over every feed row."""
     return tk.doc_term_counts(all_tokens(spark, base_dir), tables.stopword_lists(spark, base_dir))
+
+
+def approx_top_words(spark: SparkSession, base_dir: str, n: int = 100) -> DataFrame:
+    """Estimated 100 most frequent words (stop words kept) from bounded per-task summaries."""
+    return approx.frequent_words(cleaned_feed(spark, base_dir).select("cleaned"), n)
