@@ -4,12 +4,15 @@ Each merged batch is written under ``<path>/log/batch=<key>`` with dynamic
 partition overwrite, so merging the same batch again (a rerun, or a retried
 micro-batch) replaces it instead of adding it twice. The current table is the
 latest arrival per id over the whole log, one hash aggregation on id, and is
-written to ``<path>/current`` after every merge. Merging batches in any
+written after every merge as a new snapshot ``<path>/current/version=<n>``,
+so readers of an earlier snapshot keep valid files. Merging batches in any
 grouping or order gives the same current table.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -59,8 +62,10 @@ class PostStore:
                 .select("id", *[F.col("_v." + c).alias(c) for c in cols], "versions"))
 
     def refresh(self) -> DataFrame:
-        """Rebuild and write the current table from the log; return it as read back."""
-        self.resolve(self.log()).write.mode("overwrite").parquet(self.current_path)
+        """Rebuild the current table from the log as a new snapshot; return it as read back."""
+        version = time.time_ns() // 1000
+        (self.resolve(self.log()).withColumn("version", F.lit(version)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(self.current_path))
         return self.current()
 
     def merge(self, batch: DataFrame, key: str) -> DataFrame:
@@ -69,7 +74,10 @@ class PostStore:
         return self.refresh()
 
     def current(self) -> DataFrame:
-        return self.spark.read.parquet(self.current_path)
+        """The latest snapshot (earlier snapshots stay readable until removed)."""
+        snaps = self.spark.read.parquet(self.current_path)
+        latest = snaps.select(F.max("version")).first()[0]
+        return snaps.where(F.col("version") == latest).drop("version")
 
     def has_current(self) -> bool:
         return _exists(self.spark, self.current_path)

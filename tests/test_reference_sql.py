@@ -1,0 +1,39 @@
+"""Every job that has reference SQL returns exactly the rows DuckDB computes from the same tables."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from postlens.plans import analysis, feed, graph, ingest, sentiment, streams, text, topics, trends
+from tests.oracle import differences, run_sql, sql_names
+
+PLAN_MODULES = (trends, text, sentiment, graph, feed, ingest, topics, streams, analysis)
+
+
+def job(name: str):
+    for module in PLAN_MODULES:
+        fn = getattr(module, name, None)
+        if callable(fn):
+            return fn
+    raise LookupError(name)
+
+
+@pytest.mark.parametrize("name", sql_names())
+@pytest.mark.parametrize("scale", ["sf0.01"])
+def test_matches_reference_sql(spark, data_root, name, scale):
+    base = os.path.join(data_root, scale)
+    actual = job(name)(spark, base).toPandas()
+    expected = run_sql(base, name)
+    assert differences(actual, expected) is None, differences(actual, expected)
+
+
+@pytest.mark.parametrize("name", ["clean_posts", "trend_metrics", "score_sentiment", "mention_influence",
+                                  "latest_post_versions", "post_quality_report", "doc_term_counts",
+                                  "search_fetch_log", "sentiment_polarity", "hashtag_engagement"])
+def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
+    base = os.path.join(data_root, "odd")
+    actual = job(name)(spark, base).toPandas()
+    expected = run_sql(base, name)
+    assert differences(actual, expected) is None, differences(actual, expected)
