@@ -32,7 +32,7 @@ def analyze_post_table(posts: DataFrame, emoji_df: DataFrame, stop_df: DataFrame
 
     dtc = tk.doc_term_counts(tk.tokenize(cleaned, ["id", "ingested_at"]), stop_df)
     vocab = tp.vocabulary(dtc)
-    features = tp.doc_features(dtc, tp.vocabulary_list(vocab))
+    features = tp.doc_features(dtc, tp.vocabulary_list(vocab)).checkpoint(eager=True)
     model = tp.fit_lda(features, k, seed)
     writes["topic_term_weights"] = tp.topic_term_weights(model, vocab)
 

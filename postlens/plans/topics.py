@@ -18,7 +18,7 @@ from pyspark.sql.utils import AnalysisException
 from postlens.operators import topics as tp
 from postlens.plans import sentiment as sentiment_plans
 from postlens.plans import text as text_plans
-from postlens.session import output_dir
+from postlens.session import ensure_checkpoint_dir, output_dir
 
 K, SEED, MAX_ITER, SUBSAMPLING = 5, 1234, 20, 0.05
 
@@ -46,26 +46,36 @@ def fitted_topics(spark: SparkSession, base_dir: str) -> FittedTopics:
     if cache_key in _FITTED:
         return _FITTED[cache_key]
     store = output_dir(spark, "topic_model", key)
-    dtc = text_plans.doc_term_counts(spark, base_dir)
+    ensure_checkpoint_dir(spark)
+    # Term counts are computed once and checkpointed: the vocabulary, the
+    # document vectors and every pass of the fit read them from the shared
+    # folder instead of re-cleaning the feed.
+    dtc = text_plans.doc_term_counts(spark, base_dir).checkpoint(eager=True)
     try:
         vocab = spark.read.parquet(f"{store}/vocabulary")
         model = LocalLDAModel.load(f"{store}/model")
         words = tp.vocabulary_list(vocab)
-    except (AnalysisException, Exception):
+        features = tp.doc_features(dtc, words).checkpoint(eager=True)
+    except AnalysisException:
         tp.vocabulary(dtc).write.mode("overwrite").parquet(f"{store}/vocabulary")
         vocab = spark.read.parquet(f"{store}/vocabulary")
         words = tp.vocabulary_list(vocab)
-        features = tp.doc_features(dtc, words)
+        features = tp.doc_features(dtc, words).checkpoint(eager=True)
         model = tp.fit_lda(features, K, SEED, MAX_ITER, SUBSAMPLING)
         model.write().overwrite().save(f"{store}/model")
-    fitted = FittedTopics(model, vocab, tp.doc_features(dtc, words))
+    fitted = FittedTopics(model, vocab, features)
     _FITTED[cache_key] = fitted
     return fitted
 
 
 def doc_term_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sparse raw-count term vectors per post id over the whole vocabulary."""
-    dtc = text_plans.doc_term_counts(spark, base_dir)
+    """Sparse raw-count term vectors per post id over the whole vocabulary.
+
+    Term counts are checkpointed once; the vocabulary and the vectors both
+    read them from the shared folder.
+    """
+    ensure_checkpoint_dir(spark)
+    dtc = text_plans.doc_term_counts(spark, base_dir).checkpoint(eager=True)
     return tp.doc_term_matrix(dtc, tp.vocabulary(dtc))
 
 

@@ -34,19 +34,31 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartition a scan that yields fewer splits than the cluster runs tasks at once.
+
+    A table stored as one file with one row group is read by a single task,
+    which would then clean and score every row alone. Large inputs already
+    have many splits and are returned unchanged, so they pay no shuffle.
+    Column pruning and filters still reach the scan below the repartition.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def feed_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed posts, one row per delivery (re-deliveries and later versions included)."""
-    return spark.read.schema(FEED_POSTS_SCHEMA).parquet(table_path(base_dir, "feed_posts"))
+    return spread(spark.read.schema(FEED_POSTS_SCHEMA).parquet(table_path(base_dir, "feed_posts")))
 
 
 def search_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored responses of the recent-post search, one row per stored page."""
-    return read_table(spark, base_dir, "search_pages")
+    return spread(read_table(spark, base_dir, "search_pages"))
 
 
 def csv_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     """User-uploaded CSV files, one row per file with its whole content."""
-    return read_table(spark, base_dir, "csv_uploads")
+    return spread(read_table(spark, base_dir, "csv_uploads"))
 
 
 def sentiment_words(spark: SparkSession, base_dir: str) -> DataFrame:
