@@ -115,11 +115,13 @@ def daily_snapshots(feed: DataFrame, n: int = 10) -> DataFrame:
     """Top n trending hashtags as known at the end of each UTC day.
 
     A row is known at the end of day d when both its creation and its arrival
-    fall on or before d. Occurrence counts are aggregated per (hashtag, hour,
-    first day known); each aggregate then repeats for every later day through
-    the last creation day (a generator, no join), and the usual trend steps
-    run per (day, hashtag). The top n per day come from a ranking window with
-    a row limit, applied per partition before the exchange.
+    fall on or before d. Occurrences are counted per (hashtag, hour, first
+    day known) with map-side partial counts; a running sum over the few known
+    days of each (hashtag, hour) gives the bucket's volume from that day until
+    the next change, and a generator repeats it for each of those days (no
+    join). The repeated rows are shuffled once, on (day, hashtag), which the
+    velocity window and the per-hashtag summary share. The top n per day come
+    from a ranking window with a row limit applied before the last exchange.
     """
     tr.require_columns(feed, "text", "created_at", "ingested_at")
     timed = feed.select("text", "ingested_at", tm.parse_created_at("created_at").alias("created_ts")).where(
@@ -132,11 +134,17 @@ def daily_snapshots(feed: DataFrame, n: int = 10) -> DataFrame:
         tm.utc_date("created_ts").alias("created_day"))
     last_day = known.select(F.max("created_day")).scalar()
     counts = known.groupBy("hashtag", "date", "known_day").agg(F.count(F.lit(1)).alias("n"))
-    spread = counts.where(F.col("known_day") <= last_day).select(
-        "hashtag", "date", "n", F.explode(F.sequence(F.col("known_day"), last_day)).alias("day"))
-    volume = spread.groupBy("day", "hashtag", "date").agg(F.sum("n").alias("volume"))
+    by_bucket = Window.partitionBy("hashtag", "date").orderBy("known_day")
+    steps = counts.select(
+        "hashtag", "date", "known_day",
+        F.sum("n").over(by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("volume"),
+        F.lead("known_day").over(by_bucket).alias("next_day"))
+    until = F.least(F.coalesce(F.date_sub("next_day", 1), last_day), last_day)
+    volume = steps.where(F.col("known_day") <= last_day).select(
+        "hashtag", "date", "volume", F.explode(F.sequence(F.col("known_day"), until)).alias("day"))
     w = Window.partitionBy("day", "hashtag").orderBy("date")
-    velocity = volume.withColumn("velocity", F.col("volume") - F.coalesce(F.lag("volume").over(w), F.col("volume")))
+    velocity = volume.repartition("day", "hashtag").withColumn(
+        "velocity", F.col("volume") - F.coalesce(F.lag("volume").over(w), F.col("volume")))
     summary = velocity.groupBy("day", "hashtag").agg(
         F.sum("volume").cast("long").alias("total_volume"), F.max("velocity").cast("long").alias("peak_velocity"))
     rank_w = Window.partitionBy("day").orderBy(F.col("peak_velocity").desc(), F.col("hashtag").asc())
