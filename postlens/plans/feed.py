@@ -165,3 +165,28 @@ def daily_trending_snapshots(spark: SparkSession, base_dir: str, out_dir: str |
      .partitionBy("day").parquet(target))
     back = spark.read.parquet(target)
     return back.select(F.col("day").cast("date").alias("day"), "rank", "hashtag", "total_volume", "peak_velocity")
+
+
+def author_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per author over current post versions: posts, distinct hashtags, mentions made, likes and mean tone.
+
+    Scores and tag/mention counts are computed per post (narrow), distinct
+    hashtags come from (author, hashtag) pairs, and both aggregations are
+    partial-then-final, so a prolific account costs one row per task before
+    the exchange.
+    """
+    current = latest_post_versions(spark, base_dir).where(F.col("author_id").isNotNull()).select(
+        "id", "author_id", "text", "public_metrics")
+    scored = st.score_posts(current, tables.emoji_names(spark, base_dir), tables.sentiment_words(spark, base_dir),
+                            tables.valence_shifters(spark, base_dir))
+    per_post = scored.select(
+        "author_id", "sentiment_score", F.size(tx.mentions("text")).alias("mentions"),
+        F.coalesce(F.col("public_metrics.like_count"), F.lit(0)).alias("likes"))
+    totals = per_post.groupBy("author_id").agg(
+        F.count(F.lit(1)).cast("long").alias("posts"), F.sum("mentions").cast("long").alias("mentions_made"),
+        F.sum("likes").cast("long").alias("likes"), F.avg("sentiment_score").alias("mean_score"))
+    tags = (current.select("author_id", F.explode(tx.hashtags("text")).alias("hashtag")).distinct()
+            .groupBy("author_id").agg(F.count(F.lit(1)).cast("long").alias("distinct_hashtags")))
+    return totals.join(tags, "author_id", "left").select(
+        "author_id", "posts", F.coalesce("distinct_hashtags", F.lit(0)).cast("long").alias("distinct_hashtags"),
+        "mentions_made", "likes", "mean_score")
