@@ -3,8 +3,10 @@
 Scores are computed per row from the row's own tokens with array
 higher-order functions, so scoring a table is a narrow transformation: no
 shuffle, no join, no Python worker, and no skew whatever the key distribution.
-The caller's dictionaries (opinion words and valence shifters) are small
-tables; their size is checked before they become literal lookup maps.
+The caller's dictionaries (opinion words and valence shifters) become literal
+lookup maps when their size, checked first, is within a bound; larger
+dictionaries are joined to the distinct cleaned texts instead
+(``add_score_by_join``), which gives the same scores.
 
 Methods, each over the tokens of cleaned text (``p`` is a token's polarity):
 
@@ -37,8 +39,10 @@ from postlens.operators.trends import require_columns
 
 METHODS = ("valence", "polarity", "lexicon")
 DEFAULT_METHOD = "valence"
-MAX_LEXICON_ENTRIES = 200_000
-MAX_SHIFTER_ENTRIES = 10_000
+# Dictionaries up to these sizes become literal lookup maps inside the
+# scoring expression; larger ones are joined to the distinct texts instead.
+MAX_LEXICON_ENTRIES = 20_000
+MAX_SHIFTER_ENTRIES = 5_000
 _SUM_TYPE = "decimal(38,10)"
 
 NEGATIVE, NEUTRAL, POSITIVE = "Negative", "Neutral", "Positive"
@@ -153,9 +157,21 @@ def _lexicon(tok: Column, pol_map: Column) -> Column:
     return total.cast("double")
 
 
-def add_score(df: DataFrame, dicts: Dictionaries, method: str = DEFAULT_METHOD,
+def _score_arrays(tok: Column, pol: Column, kinds: Column, intens: Column, method: str) -> Column:
+    if method == "valence":
+        return _valence(tok, pol, kinds)
+    if method == "polarity":
+        return _polarity(pol, kinds, intens)
+    pairs = F.array_distinct(F.arrays_zip(tok.alias("t"), pol.alias("p")))
+    total = F.aggregate(pairs, F.lit(0).cast(_SUM_TYPE),
+                        lambda acc, e: (acc + F.coalesce(e["p"].cast(_SUM_TYPE), F.lit(0).cast(_SUM_TYPE)))
+                        .cast(_SUM_TYPE))
+    return total.cast("double")
+
+
+def add_score(df: DataFrame, dicts: "Dictionaries", method: str = DEFAULT_METHOD,
               cleaned_col: str = "cleaned", out_col: str = "sentiment_score") -> DataFrame:
-    """Add a sentiment score computed from the row's cleaned text.
+    """Add a sentiment score computed from the row's cleaned text (literal lookup maps).
 
     Token, polarity and kind arrays are materialised once per row in their
     own projection, so each polar token's context lookups are constant-time.
@@ -168,15 +184,62 @@ def add_score(df: DataFrame, dicts: Dictionaries, method: str = DEFAULT_METHOD,
         return staged.withColumn(out_col, _lexicon(F.col("_tok"), pol_map)).drop("_tok")
     staged = (staged
               .withColumn("_pol", F.transform("_tok", lambda t: F.try_element_at(pol_map, t)))
-              .withColumn("_kind", F.transform("_tok", lambda t: F.try_element_at(kind_map, t))))
-    if method == "valence":
-        scored = staged.withColumn(out_col, _valence(F.col("_tok"), F.col("_pol"), F.col("_kind")))
-    else:
-        staged = staged.withColumn("_int", F.transform("_tok", lambda t: F.try_element_at(int_map, t)))
-        scored = staged.withColumn(out_col, _polarity(F.col("_pol"), F.col("_kind"), F.col("_int")))
+              .withColumn("_kind", F.transform("_tok", lambda t: F.try_element_at(kind_map, t)))
+              .withColumn("_int", F.transform("_tok", lambda t: F.try_element_at(int_map, t))))
+    scored = staged.withColumn(out_col, _score_arrays(F.col("_tok"), F.col("_pol"), F.col("_kind"),
+                                                      F.col("_int"), method))
     return scored.drop("_tok", "_pol", "_kind", "_int")
 
 
+def add_score_by_join(df: DataFrame, lexicon_df: DataFrame, shifters_df: DataFrame | None,
+                      method: str = DEFAULT_METHOD, cleaned_col: str = "cleaned",
+                      out_col: str = "sentiment_score") -> DataFrame:
+    """Add a sentiment score with the dictionaries joined instead of inlined.
+
+    For dictionaries too large to inline. A score depends only on the cleaned
+    text, so each distinct text is tokenised once, its tokens are joined to
+    the dictionaries (Spark chooses broadcast or shuffle joins by size), the
+    token rows are gathered back into per-text arrays, and the scores are
+    joined to the rows by text. Adaptive execution splits a hot text (the
+    empty one, say) across tasks.
+    """
+    check_method(method)
+    require_columns(df, cleaned_col)
+    texts = df.select(F.col(cleaned_col).alias("_text")).distinct()
+    toks = texts.select("_text", F.posexplode(tx.tokens("_text")).alias("_pos", "word"))
+    lex = lexicon_df.select("word", F.col("polarity").cast("decimal(4,2)").alias("_p"))
+    tagged = toks.join(lex, "word", "left")
+    if shifters_df is not None:
+        shi = shifters_df.select("word", F.col("kind").alias("_k"), F.col("intensity").cast("double").alias("_i"))
+        tagged = tagged.join(shi, "word", "left")
+    else:
+        tagged = tagged.withColumn("_k", F.lit(None).cast("string")).withColumn("_i", F.lit(None).cast("double"))
+    gathered = tagged.groupBy("_text").agg(
+        F.array_sort(F.collect_list(F.struct("_pos", "word", "_p", "_k", "_i"))).alias("_e"))
+    arrays = gathered.select(
+        "_text",
+        F.transform("_e", lambda e: e["word"]).alias("_tok"), F.transform("_e", lambda e: e["_p"]).alias("_pol"),
+        F.transform("_e", lambda e: e["_k"]).alias("_kind"), F.transform("_e", lambda e: e["_i"]).alias("_int"))
+    scores = arrays.select("_text", _score_arrays(F.col("_tok"), F.col("_pol"), F.col("_kind"), F.col("_int"),
+                                                  method).alias("_score"))
+    joined = df.join(scores, df[cleaned_col].eqNullSafe(scores["_text"]), "left")
+    return joined.withColumn(out_col, F.coalesce(F.col("_score"), F.lit(0.0))).drop("_text", "_score")
+
+
+def dictionaries_inline(lexicon_df: DataFrame, shifters_df: DataFrame | None) -> bool:
+    """True when both dictionaries are small enough to become literal lookup maps."""
+    return fits(lexicon_df, MAX_LEXICON_ENTRIES) and (shifters_df is None or fits(shifters_df, MAX_SHIFTER_ENTRIES))
+
+
+def add_score_auto(df: DataFrame, lexicon_df: DataFrame, shifters_df: DataFrame | None,
+                   method: str = DEFAULT_METHOD, cleaned_col: str = "cleaned") -> DataFrame:
+    """Score with literal maps when the dictionaries are small, else by joining them."""
+    check_method(method)
+    if dictionaries_inline(lexicon_df, shifters_df):
+        return add_score(df, Dictionaries(lexicon_df, shifters_df), method, cleaned_col)
+    return add_score_by_join(df, lexicon_df, shifters_df, method, cleaned_col)
+
+
 def score_posts(posts: DataFrame, emoji_df: DataFrame, lexicon_df: DataFrame, shifters_df: DataFrame,
                 method: str = DEFAULT_METHOD, text_col: str = "text") -> DataFrame:
     """Clean, score and label every row: adds cleaned, sentiment_score, sentiment_label.
@@ -186,7 +249,7 @@ def score_posts(posts: DataFrame, emoji_df: DataFrame, lexicon_df: DataFrame, sh
     check_method(method)
     require_columns(posts, text_col)
     cleaned = posts.withColumn("cleaned", tx.clean_text(text_col, tx.emoji_replacements(emoji_df)))
-    scored = add_score(cleaned, Dictionaries(lexicon_df, shifters_df), method)
+    scored = add_score_auto(cleaned, lexicon_df, shifters_df, method)
     return scored.withColumn("sentiment_label", sentiment_label("sentiment_score"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from postlens.operators import sentiment as st
 
@@ -79,3 +80,26 @@ def test_lexicon_join_is_broadcast(spark, dicts):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert {(r.word, None if r.polarity is None else float(r.polarity)) for r in joined.collect()} == {
         ("good", 0.7), ("day", None)}
+
+
+@pytest.mark.parametrize("method", ["valence", "polarity", "lexicon"])
+def test_join_path_gives_the_same_scores(spark, sf001, method):
+    from postlens.plans import text as text_plans
+    from postlens.sources import tables
+    cleaned = text_plans.clean_posts(spark, sf001)
+    lex, shi = tables.sentiment_words(spark, sf001), tables.valence_shifters(spark, sf001)
+    inline = st.add_score(cleaned, st.Dictionaries(lex, shi), method).select("id", "ingested_at", "sentiment_score")
+    joined = st.add_score_by_join(cleaned, lex, shi, method).select("id", "ingested_at", "sentiment_score")
+    diff = inline.alias("a").join(joined.alias("b"), ["id", "ingested_at"]).where(
+        F.abs(F.col("a.sentiment_score") - F.col("b.sentiment_score")) > 1e-12)
+    assert inline.count() == joined.count() and diff.count() == 0
+
+
+def test_large_dictionaries_switch_to_the_join_path(spark, monkeypatch):
+    lex = spark.createDataFrame([(f"w{i}", "0.10") for i in range(30)] + [("good", "0.70")],
+                                "word string, polarity string").selectExpr("word", "cast(polarity as decimal(4,2)) polarity")
+    monkeypatch.setattr(st, "MAX_LEXICON_ENTRIES", 10)
+    assert not st.dictionaries_inline(lex, None)
+    df = spark.createDataFrame([("good w1 w1",), ("",)], "cleaned string")
+    got = sorted(r.sentiment_score for r in st.add_score_auto(df, lex, None, "lexicon").collect())
+    assert got == [0.0, pytest.approx(0.8)]
