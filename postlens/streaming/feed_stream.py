@@ -134,24 +134,45 @@ def _tagged_rows(batch: DataFrame) -> DataFrame:
 VOLUME_SCHEMA = "hashtag string, date timestamp, volume bigint"
 
 
-def _volume_sink(volume_path: str, late_path: str, progress_path: str):
+def _volume_sink(volume_path: str, late_path: str, progress_path: str, final_path: str | None = None):
     def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = read_partials(spark, progress_path, "seen_until timestamp").where(
+            F.col("batch") < batch_id).select(F.max("seen_until")).first()[0]
         rows = _tagged_rows(batch).persist()
         write_partial(rows.where("on_time").groupBy("hashtag", "date").agg(F.count(F.lit(1)).alias("volume")),
                       volume_path, batch_id)
         write_partial(rows.where(~F.col("on_time")).groupBy("hashtag").agg(F.count(F.lit(1)).alias("late_rows")),
                       late_path, batch_id)
-        write_partial(batch.agg(F.max("ingested_at").alias("seen_until")), progress_path, batch_id)
+        seen = batch.agg(F.max("ingested_at").alias("seen_until"))
+        write_partial(seen, progress_path, batch_id)
         rows.unpersist()
+        if final_path is not None:
+            now = read_partials(spark, progress_path, "seen_until timestamp").select(F.max("seen_until")).first()[0]
+            if now is not None and (before is None or now > before):
+                # Hours whose lateness deadline passed during this batch can no
+                # longer change (arrivals come in order): emit them once.
+                deadline = F.col("date") + F.make_interval(hours=F.lit(GRACE_HOURS + 1))
+                closing = deadline <= F.lit(now)
+                if before is not None:
+                    closing = closing & (deadline > F.lit(before))
+                merged = read_partials(spark, volume_path, VOLUME_SCHEMA).groupBy("hashtag", "date").agg(
+                    F.sum("volume").cast("long").alias("volume"))
+                write_partial(merged.where(closing), final_path, batch_id)
     return sink
 
 
 def start_hashtag_volume(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Count on-time hashtag occurrences per hour, late rows per hashtag, and arrival progress."""
-    sink = _volume_sink(f"{table}/volume", f"{table}/late", f"{table}/progress")
+    sink = _volume_sink(f"{table}/volume", f"{table}/late", f"{table}/progress", f"{table}/final")
     return _start(stream, checkpoint, sink=sink, available_now=available_now)
 
 
+def emitted_hours(spark: SparkSession, table: str) -> DataFrame:
+    """Hours emitted as final, each exactly once, with their final volume."""
+    return read_partials(spark, f"{table}/final", VOLUME_SCHEMA).drop("batch")
+
+
 def hourly_volume(spark: SparkSession, table: str, final_only: bool = False) -> DataFrame:
     """hashtag, date, volume merged over batches; optionally only hours that can no longer change."""
     vol = read_partials(spark, f"{table}/volume", VOLUME_SCHEMA).groupBy("hashtag", "date").agg(

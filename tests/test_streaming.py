@@ -42,6 +42,9 @@ def _land(parts, upto, target):
             src = [f for f in os.listdir(p) if f.endswith(".parquet")][0]
             with open(os.path.join(p, src), "rb") as fin, open(dst, "wb") as fout:
                 fout.write(fin.read())
+            # Landing order is arrival order: later files get later modification times.
+            stamp = 1_700_000_000 + 60 * i
+            os.utime(dst, (stamp, stamp))
 
 
 def test_upsert_survives_restart_and_batching(spark, sf0001, landed, scratch):
@@ -100,3 +103,14 @@ def test_sentiment_by_hour_counts_every_timed_row(spark, sf0001, landed, scratch
     assert by_hour.agg(F.sum("posts")).first()[0] == trends.valid_time(spark, sf0001).count()
     single = streams.stream_sentiment_by_hour(spark, sf0001, run_dir=f"{scratch}/single")
     assert differences(by_hour.toPandas(), single.toPandas(), tol=1e-9) is None
+
+
+def test_final_hours_are_emitted_once(spark, sf0001, landed, scratch):
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    _land(landed, 4, inbox)
+    fs.run_to_end(fs.start_hashtag_volume(fs.feed_stream(spark, inbox, 1), f"{scratch}/v", f"{scratch}/ckv"))
+    emitted = fs.emitted_hours(spark, f"{scratch}/v")
+    assert emitted.count() == emitted.select("hashtag", "date").distinct().count() > 0
+    final = fs.hourly_volume(spark, f"{scratch}/v", final_only=True)
+    assert differences(emitted.toPandas(), final.toPandas()) is None
