@@ -11,7 +11,9 @@ def plan(df) -> str:
 
 def test_scoring_runs_without_python_workers(spark, sf001):
     p = plan(sentiment.score_sentiment(spark, sf001))
-    assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p and "Exchange" not in p
+    assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
+    # Scoring itself adds no shuffle; a single-split input may only be spread round-robin.
+    assert "hashpartitioning" not in p and "rangepartitioning" not in p
 
 
 def test_top_trending_is_a_top_k_over_two_exchanges(spark, sf001):
