@@ -1,4 +1,4 @@
-"""Run a library job and its reference SQL (DuckDB over the same Parquet tables) and compare."""
+"""Run a library job and its DuckDB SQL (over the same Parquet tables) and compare."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly the rows DuckDB computes from the same tables."""
+"""Every job that has DuckDB SQL returns exactly the rows DuckDB computes from the same tables."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ def job(name: str):
 
 @pytest.mark.parametrize("name", sql_names())
 @pytest.mark.parametrize("scale", ["sf0.01"])
-def test_matches_reference_sql(spark, data_root, name, scale):
+def test_matches_duckdb_sql(spark, data_root, name, scale):
     base = os.path.join(data_root, scale)
     actual = job(name)(spark, base).toPandas()
     expected = run_sql(base, name)
@@ -32,7 +32,7 @@ def test_matches_reference_sql(spark, data_root, name, scale):
 @pytest.mark.parametrize("name", ["clean_posts", "trend_metrics", "score_sentiment", "mention_influence",
                                   "latest_post_versions", "post_quality_report", "doc_term_counts",
                                   "search_fetch_log", "sentiment_polarity", "hashtag_engagement"])
-def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
+def test_matches_duckdb_sql_on_odd_rows(spark, data_root, name):
     base = os.path.join(data_root, "odd")
     actual = job(name)(spark, base).toPandas()
     expected = run_sql(base, name)
