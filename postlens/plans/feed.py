@@ -190,3 +190,14 @@ def author_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return totals.join(tags, "author_id", "left").select(
         "author_id", "posts", F.coalesce("distinct_hashtags", F.lit(0)).cast("long").alias("distinct_hashtags"),
         "mentions_made", "likes", "mean_score")
+
+
+def hashtag_language_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current posts per hashtag and language (null language as its own group).
+
+    Each post counts once per distinct hashtag it carries. One partial-then-
+    final aggregation on (hashtag, lang).
+    """
+    current = latest_post_versions(spark, base_dir).select("lang", "text")
+    tagged = current.select("lang", F.explode(F.array_distinct(tx.hashtags("text"))).alias("hashtag"))
+    return tagged.groupBy("hashtag", "lang").agg(F.count(F.lit(1)).cast("long").alias("posts"))
