@@ -3,9 +3,11 @@
 Each merged batch is written under ``<path>/log/batch=<key>`` with dynamic
 partition overwrite, so merging the same batch again (a rerun, or a retried
 micro-batch) replaces it instead of adding it twice. The current table is the
-latest arrival per id over the whole log, one hash aggregation on id, and is
-written after every merge as a new snapshot ``<path>/current/version=<n>``,
-so readers of an earlier snapshot keep valid files. Merging batches in any
+latest arrival per id, written after every merge as a new snapshot
+``<path>/current/version=<n>`` so readers of an earlier snapshot keep valid
+files. A new batch is folded into the latest snapshot (work in proportion to
+snapshot plus batch, not to the whole log); a replayed batch key rebuilds the
+snapshot from the log, which keeps replays exact. Merging batches in any
 grouping or order gives the same current table.
 """
 
@@ -54,24 +56,43 @@ class PostStore:
         return self.spark.read.parquet(self.log_path).drop("batch")
 
     def resolve(self, candidates: DataFrame) -> DataFrame:
-        """Latest candidate per id plus ``versions``, the number of candidates of the id."""
-        cols = [c for c in candidates.columns if c != "id"]
+        """Latest candidate per id plus ``versions``, the number of candidates of the id.
+
+        Rows that already carry a ``versions`` count (snapshot rows) add it;
+        plain candidates count once.
+        """
+        weight = F.coalesce(F.col("versions"), F.lit(1)) if "versions" in candidates.columns else F.lit(1)
+        cols = [c for c in candidates.columns if c not in ("id", "versions")]
         latest = F.max_by(F.struct(*cols), F.col(self.order_col))
         return (candidates.where(F.col("id").isNotNull()).groupBy("id")
-                .agg(latest.alias("_v"), F.count(F.lit(1)).alias("versions"))
+                .agg(latest.alias("_v"), F.sum(weight).cast("long").alias("versions"))
                 .select("id", *[F.col("_v." + c).alias(c) for c in cols], "versions"))
 
-    def refresh(self) -> DataFrame:
-        """Rebuild the current table from the log as a new snapshot; return it as read back."""
+    def _write_snapshot(self, table: DataFrame) -> DataFrame:
         version = time.time_ns() // 1000
-        (self.resolve(self.log()).withColumn("version", F.lit(version)).write.mode("overwrite")
+        (table.withColumn("version", F.lit(version)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(self.current_path))
         return self.current()
 
+    def has_batch(self, key: str) -> bool:
+        """True when a batch with this key is already in the log."""
+        try:
+            return self.spark.read.parquet(self.log_path).where(F.col("batch") == key).limit(1).count() > 0
+        except AnalysisException:
+            return False
+
+    def refresh(self) -> DataFrame:
+        """Rebuild the current table from the whole log as a new snapshot; return it as read back."""
+        return self._write_snapshot(self.resolve(self.log()))
+
     def merge(self, batch: DataFrame, key: str) -> DataFrame:
-        """Upsert a batch: log it idempotently, then rebuild the current table."""
+        """Upsert a batch: log it idempotently, then fold it into the current table."""
+        replay = self.has_batch(key)
         self.append(batch, key)
-        return self.refresh()
+        if replay or not self.has_current():
+            return self.refresh()
+        logged = self.spark.read.parquet(self.log_path).where(F.col("batch") == key).drop("batch")
+        return self._write_snapshot(self.resolve(self.current().unionByName(logged, allowMissingColumns=True)))
 
     def current(self) -> DataFrame:
         """The latest snapshot (earlier snapshots stay readable until removed)."""

@@ -100,10 +100,10 @@ def test_post_store_is_idempotent_and_order_free(spark, scratch):
     b2 = spark.createDataFrame([("a", "new", t + dt.timedelta(hours=1))], cols)
     one = PostStore(spark, f"{scratch}/one")
     one.merge(b2, "second")
-    one.merge(b1, "first")
+    folded = {r.id: (r.text, r.versions) for r in one.merge(b1, "first").collect()}
     one.merge(b1, "first")
     got = {r.id: (r.text, r.versions) for r in one.current().collect()}
-    assert got == {"a": ("new", 2), "b": ("only", 1)}
+    assert got == folded == {"a": ("new", 2), "b": ("only", 1)}
     other = PostStore(spark, f"{scratch}/other")
     other.merge(b1.unionByName(b2), "all")
     assert {r.id: (r.text, r.versions) for r in other.current().collect()} == got
