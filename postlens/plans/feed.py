@@ -44,8 +44,7 @@ def hashtag_fetch_report(spark: SparkSession, base_dir: str, tag: str = "Breakin
     found = hashtag_search(spark, base_dir, tag, n)
     scored = st.score_posts(found, tables.emoji_names(spark, base_dir), tables.sentiment_words(spark, base_dir),
                             tables.valence_shifters(spark, base_dir))
-    report = sentiment_plans.report_rows(scored.withColumn("ingested_at", F.lit(None).cast("timestamp")))
-    return report.select("id", "text", "cleaned", "sentiment_score", "sentiment_label", "created_at")
+    return sentiment_plans.report_rows(scored, keys=("id",))
 
 
 def hashtag_engagement(spark: SparkSession, base_dir: str) -> DataFrame:

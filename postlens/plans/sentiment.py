@@ -89,10 +89,10 @@ def truncate_text(spark: SparkSession, base_dir: str) -> DataFrame:
         "id", "ingested_at", tx.truncate_text("text").alias("short_text"))
 
 
-def report_rows(scored: DataFrame) -> DataFrame:
-    """The five-column post report over scored rows (keys id and ingested_at kept)."""
+def report_rows(scored: DataFrame, keys: tuple[str, ...] = ("id", "ingested_at")) -> DataFrame:
+    """The five-column post report over scored rows, after the given key columns."""
     return scored.select(
-        "id", "ingested_at", tx.truncate_text("text").alias("text"), "cleaned",
+        *keys, tx.truncate_text("text").alias("text"), "cleaned",
         st.round_score("sentiment_score").alias("sentiment_score"), "sentiment_label", "created_at")
 
 
