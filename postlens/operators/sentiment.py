@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import text as tx
-from postlens.functions.dictionaries import collect_bounded, fits
+from postlens.functions.dictionaries import DictionaryTooLarge, collect_bounded, fits
 from postlens.operators.trends import require_columns
 
 METHODS = ("valence", "polarity", "lexicon")
@@ -235,9 +235,11 @@ def add_score_auto(df: DataFrame, lexicon_df: DataFrame, shifters_df: DataFrame
                    method: str = DEFAULT_METHOD, cleaned_col: str = "cleaned") -> DataFrame:
     """Score with literal maps when the dictionaries are small, else by joining them."""
     check_method(method)
-    if dictionaries_inline(lexicon_df, shifters_df):
-        return add_score(df, Dictionaries(lexicon_df, shifters_df), method, cleaned_col)
-    return add_score_by_join(df, lexicon_df, shifters_df, method, cleaned_col)
+    try:
+        dicts = Dictionaries(lexicon_df, shifters_df)
+    except DictionaryTooLarge:
+        return add_score_by_join(df, lexicon_df, shifters_df, method, cleaned_col)
+    return add_score(df, dicts, method, cleaned_col)
 
 
 def score_posts(posts: DataFrame, emoji_df: DataFrame, lexicon_df: DataFrame, shifters_df: DataFrame,
