@@ -1 +1 @@
-"""operators of postlens."""
+"""DataFrame-to-DataFrame operators: trends, tokens, sentiment, graph, topics, posts, approximations."""

@@ -1 +1 @@
-"""streaming of postlens."""
+"""Structured Streaming jobs over the landed feed."""
