@@ -4,11 +4,13 @@ The feed is read with ``readStream`` and a declared schema. Appending jobs
 (cleaned posts, mention edges) use the Parquet file sink, whose commit log
 makes every micro-batch land exactly once across restarts. Jobs that keep a
 table up to date (current post versions, hourly hashtag volume, the trend
-table, hourly sentiment) use ``foreachBatch``: each micro-batch writes its
-partial result under ``batch=<id>`` with dynamic partition overwrite, so a
-batch replayed after a failure replaces its own earlier write, and the
-current table is a merge of the partials (sums, minima, latest-by-time) that
-does not depend on how the stream was cut into batches.
+table) use ``foreachBatch``: each micro-batch writes its partial result under
+``batch=<id>`` with dynamic partition overwrite, so a batch replayed after a
+failure replaces its own earlier write, and the current table is a merge of
+the partials (sums, minima, latest-by-time) that does not depend on how the
+stream was cut into batches. Hourly sentiment keeps its running totals in
+Spark's state store (a streaming aggregation in update mode) and writes the
+changed totals of each micro-batch the same idempotent way.
 
 Lateness for the hourly volume follows a per-row rule on arrival time: a row
 counts when it lands at most two hours after its hour ends; later rows are
@@ -220,27 +222,36 @@ def current_trend(spark: SparkSession, table: str) -> DataFrame:
 
 def start_sentiment_by_hour(stream: DataFrame, emoji_df: DataFrame, lexicon_df: DataFrame, shifters_df: DataFrame,
                             table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Per batch: rows and score sums per creation hour and label (late rows update old hours)."""
+    """Running rows and score sums per creation hour and label, kept in Spark's state store.
+
+    Scoring is a stateless projection of each landed row; the aggregation
+    keeps one state row per (hour, label), so late rows update their old
+    hour. In update mode each micro-batch hands over the new totals of the
+    keys it changed, which are written under batch=<id> (replays overwrite).
+    """
     replacements = tx.emoji_replacements(emoji_df)
     dicts = st.Dictionaries(lexicon_df, shifters_df)
+    timed = stream.select("text", tm.parse_created_at("created_at").alias("created_ts")).where(
+        F.col("created_ts").isNotNull())
+    cleaned = timed.withColumn("cleaned", tx.clean_text("text", replacements))
+    scored = st.add_score(cleaned, dicts).withColumn("sentiment_label", st.sentiment_label("sentiment_score"))
+    totals = scored.groupBy(tm.floor_hours("created_ts").alias("hour"), "sentiment_label").agg(
+        F.count(F.lit(1)).alias("posts"), F.sum("sentiment_score").alias("score_sum"),
+        F.count("sentiment_score").alias("scored"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        timed = batch.select("text", tm.parse_created_at("created_at").alias("created_ts")).where(
-            F.col("created_ts").isNotNull())
-        cleaned = timed.withColumn("cleaned", tx.clean_text("text", replacements))
-        scored = st.add_score(cleaned, dicts).withColumn("sentiment_label", st.sentiment_label("sentiment_score"))
-        partial = scored.groupBy(tm.floor_hours("created_ts").alias("hour"), "sentiment_label").agg(
-            F.count(F.lit(1)).alias("posts"), F.sum("sentiment_score").alias("score_sum"),
-            F.count("sentiment_score").alias("scored"))
-        write_partial(partial, table, batch_id)
+        write_partial(batch, table, batch_id)
 
-    return _start(stream, checkpoint, sink=sink, available_now=available_now)
+    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.foreachBatch(sink).start()
 
 
 def sentiment_by_hour(spark: SparkSession, table: str) -> DataFrame:
-    """hour, sentiment_label, posts and mean score merged over batches."""
+    """hour, sentiment_label, posts and mean score: each key's latest running totals."""
     parts = read_partials(spark, table, "hour timestamp, sentiment_label string, posts bigint, "
                                         "score_sum double, scored bigint")
-    return parts.groupBy("hour", "sentiment_label").agg(
-        F.sum("posts").cast("long").alias("posts"), (F.sum("score_sum") / F.sum("scored")).alias("mean_score"))
-
+    latest = parts.groupBy("hour", "sentiment_label").agg(
+        F.max_by(F.struct("posts", "score_sum", "scored"), "batch").alias("t"))
+    return latest.select("hour", "sentiment_label", F.col("t.posts").cast("long").alias("posts"),
+                         (F.col("t.score_sum") / F.col("t.scored")).alias("mean_score"))
