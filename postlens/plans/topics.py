@@ -25,9 +25,19 @@ K, SEED, MAX_ITER, SUBSAMPLING = 5, 1234, 20, 0.05
 
 @dataclass
 class FittedTopics:
+    """A fitted model with its vocabulary; document vectors are built on first use."""
+
     model: LocalLDAModel
     vocab: DataFrame
-    features: DataFrame
+    dtc: DataFrame
+    words: list[str]
+    _features: DataFrame | None = None
+
+    @property
+    def features(self) -> DataFrame:
+        if self._features is None:
+            self._features = tp.doc_features(self.dtc, self.words).checkpoint(eager=True)
+        return self._features
 
 
 _FITTED: dict[tuple[str, str], FittedTopics] = {}
@@ -47,23 +57,23 @@ def fitted_topics(spark: SparkSession, base_dir: str) -> FittedTopics:
         return _FITTED[cache_key]
     store = output_dir(spark, "topic_model", key)
     ensure_checkpoint_dir(spark)
-    # Term counts are computed once and checkpointed: the vocabulary, the
-    # document vectors and every pass of the fit read them from the shared
-    # folder instead of re-cleaning the feed.
-    dtc = text_plans.doc_term_counts(spark, base_dir).checkpoint(eager=True)
+    dtc = text_plans.doc_term_counts(spark, base_dir)
     try:
         vocab = spark.read.parquet(f"{store}/vocabulary")
         model = LocalLDAModel.load(f"{store}/model")
-        words = tp.vocabulary_list(vocab)
-        features = tp.doc_features(dtc, words).checkpoint(eager=True)
+        fitted = FittedTopics(model, vocab, dtc, tp.vocabulary_list(vocab))
     except AnalysisException:
+        # Term counts are computed once and checkpointed: the vocabulary, the
+        # document vectors and every pass of the fit read them from the
+        # shared folder instead of re-cleaning the feed.
+        dtc = dtc.checkpoint(eager=True)
         tp.vocabulary(dtc).write.mode("overwrite").parquet(f"{store}/vocabulary")
         vocab = spark.read.parquet(f"{store}/vocabulary")
         words = tp.vocabulary_list(vocab)
         features = tp.doc_features(dtc, words).checkpoint(eager=True)
         model = tp.fit_lda(features, K, SEED, MAX_ITER, SUBSAMPLING)
         model.write().overwrite().save(f"{store}/model")
-    fitted = FittedTopics(model, vocab, features)
+        fitted = FittedTopics(model, vocab, dtc, words, features)
     _FITTED[cache_key] = fitted
     return fitted
 
