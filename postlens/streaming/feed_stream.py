@@ -35,6 +35,9 @@ from postlens.operators import trends as tr
 from postlens.sources.tables import FEED_POSTS_SCHEMA
 
 GRACE_HOURS = 2
+# Every this many micro-batches the hourly volume partials are folded into a
+# compacted snapshot, so later batches read the snapshot plus recent partials.
+COMPACT_EVERY = 20
 
 
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -158,9 +161,9 @@ def _volume_sink(volume_path: str, late_path: str, progress_path: str, final_pat
                 closing = deadline <= F.lit(now)
                 if before is not None:
                     closing = closing & (deadline > F.lit(before))
-                merged = read_partials(spark, volume_path, VOLUME_SCHEMA).groupBy("hashtag", "date").agg(
-                    F.sum("volume").cast("long").alias("volume"))
-                write_partial(merged.where(closing), final_path, batch_id)
+                write_partial(_merged_volume(spark, volume_path).where(closing), final_path, batch_id)
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            _compact(spark, volume_path, batch_id)
     return sink
 
 
@@ -175,10 +178,39 @@ def emitted_hours(spark: SparkSession, table: str) -> DataFrame:
     return read_partials(spark, f"{table}/final", VOLUME_SCHEMA).drop("batch")
 
 
+def _merged_volume(spark: SparkSession, volume_path: str, upto: int | None = None) -> DataFrame:
+    """Volume per (hashtag, date): the latest compacted snapshot plus the partials after it."""
+    parts = read_partials(spark, volume_path, VOLUME_SCHEMA)
+    if upto is not None:
+        parts = parts.where(F.col("batch") <= upto)
+    snaps = _read_compacted(spark, volume_path)
+    if snaps is not None:
+        if upto is not None:
+            snaps = snaps.where(F.col("upto") <= upto)
+        latest = snaps.select(F.max("upto")).first()[0]
+        if latest is not None:
+            parts = parts.where(F.col("batch") > latest).drop("batch").unionByName(
+                snaps.where(F.col("upto") == latest).drop("upto"))
+    return parts.groupBy("hashtag", "date").agg(F.sum("volume").cast("long").alias("volume"))
+
+
+def _read_compacted(spark: SparkSession, volume_path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(volume_path + "_compacted")
+    except AnalysisException:
+        return None
+
+
+def _compact(spark: SparkSession, volume_path: str, batch_id: int) -> None:
+    """Fold all partials up to this batch into a snapshot upto=<batch_id> (idempotent)."""
+    merged = _merged_volume(spark, volume_path, upto=batch_id)
+    (merged.withColumn("upto", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("upto").parquet(volume_path + "_compacted"))
+
+
 def hourly_volume(spark: SparkSession, table: str, final_only: bool = False) -> DataFrame:
     """hashtag, date, volume merged over batches; optionally only hours that can no longer change."""
-    vol = read_partials(spark, f"{table}/volume", VOLUME_SCHEMA).groupBy("hashtag", "date").agg(
-        F.sum("volume").cast("long").alias("volume"))
+    vol = _merged_volume(spark, f"{table}/volume")
     if final_only:
         seen = read_partials(spark, f"{table}/progress", "seen_until timestamp").select(F.max("seen_until")).scalar()
         deadline = F.col("date") + F.make_interval(hours=F.lit(GRACE_HOURS + 1))
@@ -203,7 +235,7 @@ def start_trend_metrics(stream: DataFrame, table: str, checkpoint: str, threshol
     def sink(batch: DataFrame, batch_id: int) -> None:
         volume_sink(batch, batch_id)
         touched = _tagged_rows(batch).where("on_time").select("hashtag").distinct()
-        history = hourly_volume(spark, table).join(touched, "hashtag", "left_semi")
+        history = _merged_volume(spark, f"{table}/volume").join(touched, "hashtag", "left_semi")
         trend = tr.hashtag_spikes(tr.hashtag_velocity(history), threshold)
         write_partial(trend.select("hashtag", "date", "volume", "velocity", "spike"), f"{table}/trend", batch_id)
 

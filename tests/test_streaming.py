@@ -114,3 +114,16 @@ def test_final_hours_are_emitted_once(spark, sf0001, landed, scratch):
     assert emitted.count() == emitted.select("hashtag", "date").distinct().count() > 0
     final = fs.hourly_volume(spark, f"{scratch}/v", final_only=True)
     assert differences(emitted.toPandas(), final.toPandas()) is None
+
+
+def test_compacted_volume_log_gives_the_same_tables(spark, sf0001, landed, scratch, monkeypatch):
+    monkeypatch.setattr(fs, "COMPACT_EVERY", 2)
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    _land(landed, 4, inbox)
+    fs.run_to_end(fs.start_trend_metrics(fs.feed_stream(spark, inbox, 1), f"{scratch}/t", f"{scratch}/ck"))
+    assert os.path.isdir(f"{scratch}/t/volume_compacted")
+    one = streams.stream_trend_metrics(spark, sf0001, run_dir=f"{scratch}/one")
+    assert differences(fs.current_trend(spark, f"{scratch}/t").toPandas(), one.toPandas()) is None
+    vol = fs.hourly_volume(spark, f"{scratch}/t").toPandas()
+    assert differences(vol, fs.hourly_volume(spark, f"{scratch}/one/table").toPandas()) is None
