@@ -42,8 +42,13 @@ def spread(df: DataFrame) -> DataFrame:
     have many splits and are returned unchanged, so they pay no shuffle.
     Column pruning and filters still reach the scan below the repartition.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan as it is.
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def feed_posts(spark: SparkSession, base_dir: str) -> DataFrame:
