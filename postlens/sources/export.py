@@ -25,13 +25,23 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-ISO_MICROS_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_MICROS_PER_DAY = 86_400_000_000
 
 
 def iso_utc(ts: Column) -> Column:
-    """ISO-8601 text of a timestamp in UTC with microseconds and a 'Z', whatever the session zone."""
-    wall = F.to_utc_timestamp(ts, F.current_timezone())
-    return F.concat(F.date_format(wall, ISO_MICROS_UTC), F.lit("Z"))
+    """ISO-8601 text of a timestamp in UTC with microseconds and a 'Z', whatever the session zone.
+
+    Built from epoch microseconds, so local clock gaps (daylight-saving
+    changes) of the session zone cannot shift it.
+    """
+    m = F.unix_micros(ts)
+    tod = F.pmod(m, F.lit(_MICROS_PER_DAY))
+    days = ((m - tod) / F.lit(_MICROS_PER_DAY)).cast("int")
+    clock = F.format_string(
+        "%02d:%02d:%02d.%06d",
+        (tod / F.lit(3_600_000_000)).cast("int"), F.pmod((tod / F.lit(60_000_000)).cast("int"), F.lit(60)),
+        F.pmod((tod / F.lit(1_000_000)).cast("int"), F.lit(60)), F.pmod(tod, F.lit(1_000_000)))
+    return F.when(m.isNotNull(), F.concat(F.date_from_unix_date(days).cast("string"), F.lit("T"), clock, F.lit("Z")))
 
 
 def export_columns(df: DataFrame) -> DataFrame:
