@@ -37,3 +37,16 @@ def test_matches_duckdb_sql_on_odd_rows(spark, data_root, name):
     actual = job(name)(spark, base).toPandas()
     expected = run_sql(base, name)
     assert differences(actual, expected) is None, differences(actual, expected)
+
+
+@pytest.mark.parametrize("name", ["parse_created_at", "time_bucket", "trend_metrics", "lookback",
+                                  "daily_trending_snapshots", "csv_sink"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root, name):
+    base = os.path.join(data_root, "sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        built = job(name)(spark, base)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert differences(built.toPandas(), run_sql(base, name)) is None
