@@ -35,8 +35,9 @@ from postlens.operators import trends as tr
 from postlens.sources.tables import FEED_POSTS_SCHEMA
 
 GRACE_HOURS = 2
-# Every this many micro-batches the hourly volume partials are folded into a
-# compacted snapshot, so later batches read the snapshot plus recent partials.
+# Every this many micro-batches a partials log (hourly volume, post versions)
+# is folded into a compacted snapshot; readers take the snapshot plus the
+# partials written after it.
 COMPACT_EVERY = 20
 
 
@@ -106,20 +107,31 @@ def _version_partial(batch: DataFrame) -> DataFrame:
                  F.min("ingested_at").alias("first_ingested_at")))
 
 
+def _merge_versions(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("id").agg(
+        F.max_by("v", F.col("v.ingested_at")).alias("v"),
+        F.sum("deliveries").cast("long").alias("deliveries"),
+        F.min("first_ingested_at").alias("first_ingested_at"))
+
+
+_VERSIONS_SCHEMA = ("id string, v struct<author_id:string,text:string,created_at:string,lang:string,"
+                    "public_metrics:struct<retweet_count:bigint,reply_count:bigint,like_count:bigint,"
+                    "quote_count:bigint>,source:string,ingested_at:timestamp>, deliveries bigint, "
+                    "first_ingested_at timestamp")
+
+
 def start_post_upsert(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep per-batch latest versions of each id, idempotently, under ``table``."""
+    """Keep per-batch latest versions of each id, idempotently, under ``table`` (compacted periodically)."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_partial(_version_partial(batch), table, batch_id)
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            compact_log(batch.sparkSession, table, _VERSIONS_SCHEMA, _merge_versions, batch_id)
     return _start(stream, checkpoint, sink=sink, available_now=available_now)
 
 
 def current_versions(spark: SparkSession, table: str) -> DataFrame:
     """The upserted table: latest version per id, total deliveries and first arrival."""
-    parts = spark.read.parquet(table)
-    merged = parts.groupBy("id").agg(
-        F.max_by("v", F.col("v.ingested_at")).alias("v"),
-        F.sum("deliveries").cast("long").alias("deliveries"),
-        F.min("first_ingested_at").alias("first_ingested_at"))
+    merged = merged_log(spark, table, _VERSIONS_SCHEMA, _merge_versions)
     cols = [f.name for f in FEED_POSTS_SCHEMA.fields if f.name != "id"]
     return merged.select("id", *[F.col("v." + c).alias(c) for c in cols], "deliveries", "first_ingested_at")
 
@@ -163,7 +175,7 @@ def _volume_sink(volume_path: str, late_path: str, progress_path: str, final_pat
                     closing = closing & (deadline > F.lit(before))
                 write_partial(_merged_volume(spark, volume_path).where(closing), final_path, batch_id)
         if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
-            _compact(spark, volume_path, batch_id)
+            compact_log(spark, volume_path, VOLUME_SCHEMA, _sum_volume, batch_id)
     return sink
 
 
@@ -178,12 +190,25 @@ def emitted_hours(spark: SparkSession, table: str) -> DataFrame:
     return read_partials(spark, f"{table}/final", VOLUME_SCHEMA).drop("batch")
 
 
-def _merged_volume(spark: SparkSession, volume_path: str, upto: int | None = None) -> DataFrame:
-    """Volume per (hashtag, date): the latest compacted snapshot plus the partials after it."""
-    parts = read_partials(spark, volume_path, VOLUME_SCHEMA)
+def _read_compacted(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path + "_compacted")
+    except AnalysisException:
+        return None
+
+
+def merged_log(spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame],
+               upto: int | None = None) -> DataFrame:
+    """Merge a partials log: the latest compacted snapshot plus the partials written after it.
+
+    ``merge`` combines rows of the partials' own shape (it must be
+    associative, like sums, minima or latest-by-time), so a snapshot is just
+    one more partial.
+    """
+    parts = read_partials(spark, path, schema)
     if upto is not None:
         parts = parts.where(F.col("batch") <= upto)
-    snaps = _read_compacted(spark, volume_path)
+    snaps = _read_compacted(spark, path)
     if snaps is not None:
         if upto is not None:
             snaps = snaps.where(F.col("upto") <= upto)
@@ -191,21 +216,23 @@ def _merged_volume(spark: SparkSession, volume_path: str, upto: int | None = Non
         if latest is not None:
             parts = parts.where(F.col("batch") > latest).drop("batch").unionByName(
                 snaps.where(F.col("upto") == latest).drop("upto"))
-    return parts.groupBy("hashtag", "date").agg(F.sum("volume").cast("long").alias("volume"))
+    return merge(parts.drop("batch") if "batch" in parts.columns else parts)
 
 
-def _read_compacted(spark: SparkSession, volume_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(volume_path + "_compacted")
-    except AnalysisException:
-        return None
+def compact_log(spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame],
+                batch_id: int) -> None:
+    """Fold all partials up to this batch into a snapshot ``upto=<batch_id>`` (idempotent)."""
+    merged = merged_log(spark, path, schema, merge, upto=batch_id)
+    (merged.withColumn("upto", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("upto").parquet(path + "_compacted"))
 
 
-def _compact(spark: SparkSession, volume_path: str, batch_id: int) -> None:
-    """Fold all partials up to this batch into a snapshot upto=<batch_id> (idempotent)."""
-    merged = _merged_volume(spark, volume_path, upto=batch_id)
-    (merged.withColumn("upto", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("upto").parquet(volume_path + "_compacted"))
+def _sum_volume(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("hashtag", "date").agg(F.sum("volume").cast("long").alias("volume"))
+
+
+def _merged_volume(spark: SparkSession, volume_path: str) -> DataFrame:
+    return merged_log(spark, volume_path, VOLUME_SCHEMA, _sum_volume)
 
 
 def hourly_volume(spark: SparkSession, table: str, final_only: bool = False) -> DataFrame:

@@ -47,7 +47,9 @@ def _land(parts, upto, target):
             os.utime(dst, (stamp, stamp))
 
 
-def test_upsert_survives_restart_and_batching(spark, sf0001, landed, scratch):
+@pytest.mark.parametrize("compact_every", [20, 1])
+def test_upsert_survives_restart_and_batching(spark, sf0001, landed, scratch, monkeypatch, compact_every):
+    monkeypatch.setattr(fs, "COMPACT_EVERY", compact_every)
     inbox = os.path.join(scratch, "inbox")
     os.makedirs(inbox)
     table, ck = f"{scratch}/table", f"{scratch}/ck"
