@@ -25,6 +25,8 @@ URL_PATTERN = r"https?://" + NON_SPACE + r"+|www\." + NON_SPACE + "+"
 NON_ALNUM_PATTERN = r"[^\p{IsAlphabetic}\p{Nd}\p{IsWhite_Space}]"
 WHITESPACE_RUN = r"\p{IsWhite_Space}+"
 
+# Emoji replacements are inlined into the cleaning expression; Unicode defines
+# a few thousand emoji, so a larger table is rejected rather than inlined.
 MAX_EMOJI_ENTRIES = 20_000
 
 
