@@ -102,14 +102,20 @@ def approx_spike_detection(spark: SparkSession, base_dir: str, threshold: float
     return tr.trend_metrics_from_tagged(_tagged(spark, base_dir), "1 hour", threshold, exact=False)
 
 
+def check_hours(hours: int) -> int:
+    """Validate a look-back length (1 to 168 hours) before any data is read."""
+    if not 1 <= hours <= 168:
+        raise ValueError("hours must be between 1 and 168")
+    return hours
+
+
 def lookback_rows(posts: DataFrame, hours: int = 24, as_of=None) -> DataFrame:
     """Rows created in (as_of - hours, as_of]; as_of defaults to the latest parsed time.
 
     The default reference time is a scalar subquery: Spark computes the
     maximum in its own job and the filter stays a distributed scan.
     """
-    if not 1 <= hours <= 168:
-        raise ValueError("hours must be between 1 and 168")
+    check_hours(hours)
     parsed = posts.withColumn("created_ts", tm.parse_created_at("created_at")).where(
         F.col("created_ts").isNotNull())
     if as_of is None:
@@ -122,6 +128,7 @@ def lookback_rows(posts: DataFrame, hours: int = 24, as_of=None) -> DataFrame:
 
 def lookback(spark: SparkSession, base_dir: str, hours: int = 24, as_of=None) -> DataFrame:
     """Feed rows created within the last ``hours`` before the reference time."""
+    check_hours(hours)
     feed = tables.feed_posts(spark, base_dir).select(*tables.FEED_SCALAR_COLUMNS)
     return lookback_rows(feed, hours, as_of)
 
