@@ -21,6 +21,16 @@ def latest_post_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return po.latest_versions(tables.feed_posts(spark, base_dir))
 
 
+def current_posts(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Current versions carrying only the named columns (plus id), so the scan reads only those.
+
+    The latest version is chosen inside one struct per id, which the
+    optimizer cannot prune afterwards; projecting first keeps the scan narrow.
+    """
+    wanted = ["id", *[c for c in columns if c not in ("id", "ingested_at")], "ingested_at"]
+    return po.latest_versions(tables.feed_posts(spark, base_dir).select(*wanted))
+
+
 def flatten_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """The four engagement counts as columns, per distinct delivery."""
     feed = tables.feed_posts(spark, base_dir).select("id", "ingested_at", "public_metrics")
@@ -29,7 +39,7 @@ def flatten_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hashtag_search(spark: SparkSession, base_dir: str, tag: str = "Breaking", n: int = 100) -> DataFrame:
     """The newest n English current posts carrying a hashtag."""
-    feed = tables.feed_posts(spark, base_dir)
+    feed = tables.feed_posts(spark, base_dir).select("id", "author_id", "text", "created_at", "lang", "ingested_at")
     found = po.newest_first(po.posts_with_tag(feed, tag, lang="en"), n)
     return found.select("id", "author_id", "text", "created_at", "created_ts", "lang", "rank")
 
@@ -49,7 +59,7 @@ def hashtag_fetch_report(spark: SparkSession, base_dir: str, tag: str = "Breakin
 
 def hashtag_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts, authors and summed engagement per hashtag over current versions."""
-    return po.hashtag_engagement(latest_post_versions(spark, base_dir))
+    return po.hashtag_engagement(current_posts(spark, base_dir, "author_id", "text", "public_metrics"))
 
 
 def trending_post_samples(spark: SparkSession, base_dir: str, n: int = 10, per_tag: int = 3) -> DataFrame:
@@ -61,7 +71,7 @@ def trending_post_samples(spark: SparkSession, base_dir: str, n: int = 10, per_t
     """
     top = trend_plans.top_trending(spark, base_dir, n).where(F.col("hashtag") != tr.NO_HASHTAG).select(
         "hashtag", F.col("rank").alias("trend_rank"))
-    current = latest_post_versions(spark, base_dir).select("id", "text", "created_at")
+    current = current_posts(spark, base_dir, "text", "created_at").select("id", "text", "created_at")
     tagged = current.select("id", "text", tm.parse_created_at("created_at").alias("created_ts"),
                             F.explode(F.array_distinct(tx.hashtags("text"))).alias("hashtag")).where(
         F.col("created_ts").isNotNull())
@@ -174,8 +184,8 @@ def author_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     partial-then-final, so a prolific account costs one row per task before
     the exchange.
     """
-    current = latest_post_versions(spark, base_dir).where(F.col("author_id").isNotNull()).select(
-        "id", "author_id", "text", "public_metrics")
+    current = current_posts(spark, base_dir, "author_id", "text", "public_metrics").where(
+        F.col("author_id").isNotNull()).select("id", "author_id", "text", "public_metrics")
     scored = st.score_posts(current, tables.emoji_names(spark, base_dir), tables.sentiment_words(spark, base_dir),
                             tables.valence_shifters(spark, base_dir))
     per_post = scored.select(
@@ -197,6 +207,6 @@ def hashtag_language_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     Each post counts once per distinct hashtag it carries. One partial-then-
     final aggregation on (hashtag, lang).
     """
-    current = latest_post_versions(spark, base_dir).select("lang", "text")
+    current = current_posts(spark, base_dir, "lang", "text").select("lang", "text")
     tagged = current.select("lang", F.explode(F.array_distinct(tx.hashtags("text"))).alias("hashtag"))
     return tagged.groupBy("hashtag", "lang").agg(F.count(F.lit(1)).cast("long").alias("posts"))
