@@ -33,3 +33,13 @@ def test_stop_words_are_broadcast(spark, sf001):
 def test_report_filter_scores_each_row_once(spark, sf001):
     p = plan(sentiment.table_filter(spark, sf001))
     assert p.count("aggregate(") <= 2
+
+
+def test_search_scans_only_the_columns_it_returns(spark, sf001):
+    from postlens.plans import feed
+    df = feed.hashtag_search(spark, sf001)
+    formatted = df._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    schemas = [line for line in formatted.splitlines() if "ReadSchema" in line]
+    assert schemas and all("public_metrics" not in s and "source" not in s for s in schemas)
+    assert any("EqualTo(lang,en)" in line for line in formatted.splitlines() if "PushedFilters" in line)
