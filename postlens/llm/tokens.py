@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import struct
 from functools import lru_cache
 
 import tiktoken
@@ -18,7 +19,8 @@ import tiktoken
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
 
-CHUNK = re.compile(r" ?\S+|\s+(?!\S)|\s+", re.ASCII)
+# A word before a full stop, comma or white space, or anything else unbroken, or white space.
+CHUNK = re.compile(r" ?[^\W\d_]++(?=[., \n])| ?[^ \t-\r]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+")
 # White space beyond ASCII may join a run across a chunk's edge.
 WHOLE = re.compile("[\x1c-\x1f\x85\xa0  -     　]|<\\|endoftext\\|>")
 
@@ -26,7 +28,7 @@ WHOLE = re.compile("[\x1c-\x1f\x85\xa0  -     　]|<\\|endoftext\\
 class ChunkIds(dict):
     """Chunk to ids (little-endian unsigned 32-bit), filled on demand and emptied when full."""
 
-    def __init__(self, ranks_file: str, room: int = 400_000) -> None:
+    def __init__(self, ranks_file: str, room: int = 600_000) -> None:
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
@@ -38,7 +40,8 @@ class ChunkIds(dict):
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= self.room:
             self.clear()
-        ids = self.whole(chunk)
+        ids = self.encoding.encode_ordinary(chunk)
+        ids = struct.pack(f"<{len(ids)}I", *ids)
         if len(chunk) <= 64:
             self[chunk] = ids
         return ids
