@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.components import connected_components
+from postlens.llm.id_filter import join_listed
 from postlens.llm.storage import materialize
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -197,7 +198,9 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, how: Similarity) -> Da
             sets = [shingles(text, how.words, ids).tobytes() for text in batch["text"]]
             yield batch.drop(columns="text").assign(shingles=sets)
 
-    sets = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(members, "doc_id").mapInPandas(
+    members = materialize(members, "near_members")
+    sets = join_listed(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), members).select(
+        "doc_id", "text", "cluster", "parts").mapInPandas(
         compute, "doc_id long, cluster long, parts int, shingles binary")
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
