@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm import toxicity as toxic
+from postlens.llm.id_filter import drop_listed
 from postlens.llm.mixing import mixed_documents
 from postlens.llm.near_duplicates import near_duplicates
 from postlens.llm.packing import pack_pieces, token_pieces
@@ -28,8 +29,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates; documents without words stay."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    dropped = materialize(near_duplicates(docs).where(~F.col("kept")).select("doc_id"), "near_dropped")
+    return drop_listed(docs, dropped)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
