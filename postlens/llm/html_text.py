@@ -24,7 +24,7 @@ RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe"}
 VOID = {"br", "img", "hr", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr", "param"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br"}
-DROPPED = {"head", "nav", "aside", "footer", "form", "button", "select", "menu", "dialog", "svg", "canvas", "object", "figcaption-ad"}
+DROPPED = {"head", "nav", "aside", "footer", "form", "button", "select", "menu", "dialog", "svg", "canvas", "object"}
 ROLES = {"navigation", "banner", "complementary", "contentinfo", "search", "dialog", "alert", "menu"}
 # Words in class and id that mark everything around an article.
 AROUND = re.compile(
