@@ -53,16 +53,25 @@ def emoji_replacements(emoji_df: DataFrame) -> list[tuple[str, str]]:
 
 
 def emoji_to_words(c: Column | str, replacements: list[tuple[str, str]]) -> Column:
-    """Replace each listed emoji, matched by exact code points, with its padded name."""
-    out = _col(c)
-    for emoji, words in replacements:
-        out = F.replace(out, F.lit(emoji), F.lit(words))
-    return out
+    """Replace each listed emoji, matched by exact code points, with its padded name.
+
+    One pass whatever the number of emoji: the text is split at them, longest first, and
+    joined again with their names. A class of first characters skips plain text quickly.
+    """
+    if not replacements:
+        return _col(c)
+    quoted = lambda x: "\\Q" + x.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+    first = "".join(f"\\x{{{ord(x):x}}}" for x in sorted({emoji[0] for emoji, _ in replacements}))
+    pattern = f"(?=[{first}])(?:" + "|".join(quoted(emoji) for emoji, _ in replacements) + ")"
+    names = F.create_map(*[F.lit(x) for pair in replacements for x in pair])
+    words = F.transform(F.regexp_extract_all(_col(c), F.lit(pattern), 0), lambda x: F.element_at(names, x))
+    pieces = F.arrays_zip(F.split(_col(c), pattern, -1).alias("text"), words.alias("word"))
+    return F.array_join(F.flatten(F.transform(pieces, lambda x: F.array(x["text"], x["word"]))), "")
 
 
 def lowercase(c: Column | str) -> Column:
-    """Unicode lower-case mapping."""
-    return F.lower(_col(c))
+    """Lower-case each character by itself: no final sigma, and a dotted capital I stays one character."""
+    return F.lower(F.translate(_col(c), "Σİ", "σi"))
 
 
 def strip_urls(c: Column | str) -> Column:
@@ -137,4 +146,4 @@ def truncate_text(c: Column | str, width: int = 70) -> Column:
 
 def valid_hashtag(c: Column | str) -> Column:
     """True when the tag is one optional '#' then 1 to 50 ASCII word characters."""
-    return F.coalesce(_col(c).rlike(r"^#?[A-Za-z0-9_]{1,50}$"), F.lit(False))
+    return F.coalesce(_col(c).rlike(r"\A#?[A-Za-z0-9_]{1,50}\z"), F.lit(False))

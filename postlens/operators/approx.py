@@ -1,74 +1,33 @@
-"""Bounded-memory frequent-word estimates with mergeable Misra-Gries summaries.
-
-Each task keeps at most ``k`` counters for the words it sees (vectorised per
-Arrow batch with pandas, then pruned by the Misra-Gries rule: subtract the
-(k+1)-th largest count and drop what is no longer positive). The per-task
-summaries, at most ``k`` rows each, are summed per word in one small
-aggregation. Every estimate undercounts by at most T / (k + 1), where T is
-the total number of tokens, whatever the vocabulary size or the skew.
-"""
+"""Estimates in bounded memory: frequent words and distinct counts, from mergeable sketches."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.functions import text as tx
 from postlens.operators.trends import require_columns
 
-DEFAULT_COUNTERS = 4000
-
-
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def _summaries(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            words = batch["cleaned"].dropna().str.split(" ").explode()
-            words = words[words.notna() & (words != "")]
-            if words.empty:
-                continue
-            summary = _prune(summary.add(words.value_counts(), fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({"word": summary.index.astype(str), "est": summary.values.astype("int64")})
-    return run
+DEFAULT_COUNTERS = 10_000
+# Registers of a distinct-count sketch, as a power of two: a standard error below one percent.
+SKETCH_BITS = 14
 
 
 def frequent_words(cleaned: DataFrame, n: int = 100, k: int = DEFAULT_COUNTERS) -> DataFrame:
-    """Estimated top-n words of cleaned text (word, est_freq), highest first, ties by word."""
+    """Estimated top-n words of cleaned text (word, est_freq), highest first, ties by word.
+
+    At most ``k`` words are tracked at a time, whatever the vocabulary.
+    """
     require_columns(cleaned, "cleaned")
     if k < n:
         raise ValueError("k must be at least n")
-    partial = cleaned.select("cleaned").mapInPandas(_summaries(k), "word string, est long")
-    merged = partial.groupBy("word").agg(F.sum("est").cast("long").alias("est_freq"))
-    order = [F.col("est_freq").desc(), F.col("word").asc()]
-    return merged.orderBy(*order).limit(n).select(
-        "word", "est_freq", F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank")).drop("rank")
+    words = cleaned.select(F.explode(tx.tokens("cleaned")).alias("word"))
+    top = words.agg(F.expr(f"approx_top_k(word, {n}, {k})").alias("top"))
+    return top.select(F.inline("top").alias("word", "est_freq")).orderBy(F.desc("est_freq"), "word")
 
 
-def distinct_estimate(df: DataFrame, key: str, value: str, out: str, rsd: float = 0.01,
-                      exact_below: int = 2000) -> DataFrame:
-    """Distinct ``value`` count per ``key``: HyperLogLog++ for large groups, exact for small ones.
-
-    A register collision costs one in a small group's count, which is a large
-    relative error, so groups whose sketch estimate is below ``exact_below``
-    are recounted exactly from their (key, value) pairs, at most
-    ``exact_below`` pairs per group. Large groups keep the sketch, whose
-    relative standard error is ``rsd``. Null values are not counted.
-    """
+def distinct_estimate(df: DataFrame, key: str, value: str, out: str, bits: int = SKETCH_BITS) -> DataFrame:
+    """Distinct ``value`` count per ``key`` from one sketch each; null keys and values are not counted."""
     require_columns(df, key, value)
     pairs = df.select(key, value).where(F.col(value).isNotNull() & F.col(key).isNotNull())
-    sketched = pairs.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_sketch"))
-    small = sketched.where(F.col("_sketch") < exact_below).select(key)
-    exact = (pairs.join(small, key, "left_semi").distinct()
-             .groupBy(key).agg(F.count(F.lit(1)).alias("_exact")))
-    return (sketched.join(exact, key, "left")
-            .select(key, F.coalesce(F.col("_exact"), F.col("_sketch")).cast("double").alias(out)))
+    return pairs.groupBy(key).agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, bits)).cast("double").alias(out))

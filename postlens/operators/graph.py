@@ -82,8 +82,8 @@ def mention_sentiment(scored_edges: DataFrame) -> DataFrame:
     return per_dst.select(F.col("dst").alias("handle"), "mentions", "mentioners", "mean_score", "negative_share")
 
 
-def approx_mention_reach(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_mention_reach(edges: DataFrame) -> DataFrame:
     """Estimated distinct mentioners per handle (sketch for large audiences, exact for small)."""
     require_columns(edges, "src", "dst")
-    est = distinct_estimate(edges, "dst", "src", "est_mentioners", rsd)
+    est = distinct_estimate(edges, "dst", "src", "est_mentioners")
     return est.withColumnRenamed("dst", "handle")

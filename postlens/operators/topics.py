@@ -7,25 +7,23 @@ per-partition offsets (one row per partition, broadcast) turn that into a
 dense index. The sorted vocabulary is checkpointed first so both passes see
 the same rows.
 
-LDA itself is Spark ML's (online variational Bayes). Its topics-by-vocabulary
-matrix lives on the driver, so the vocabulary handed to it is bounded by
-``MAX_MODEL_VOCABULARY``; document vectors are built JVM-side by a
-``CountVectorizerModel`` over that fixed vocabulary.
+LDA itself is Spark ML's (online variational Bayes), fitted on sparse vectors
+that are built from the document-term matrix. Its topics-by-vocabulary matrix
+lives on the driver.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from postlens.functions.dictionaries import collect_bounded
 from postlens.operators.trends import require_columns
 from postlens.session import ensure_checkpoint_dir
 
-MAX_MODEL_VOCABULARY = 2_000_000
 _ROW_BITS = 33
 
 
@@ -59,25 +57,28 @@ def doc_term_matrix(dtc: DataFrame, vocab: DataFrame) -> DataFrame:
         F.transform("_e", lambda e: e["n"].cast("double")).alias("counts"))
 
 
-def vocabulary_list(vocab: DataFrame) -> list[str]:
-    """The vocabulary in index order (bounded, for the model's driver-side matrix)."""
-    rows = collect_bounded(vocab.select("index", "word"), MAX_MODEL_VOCABULARY, "topic-model vocabulary")
-    return [r["word"] for r in sorted(rows, key=lambda r: r["index"])]
+def matrix_features(matrix: DataFrame, path: str) -> DataFrame:
+    """(id, features) from a document-term matrix, written to ``path`` as Spark ML's sparse vectors.
 
+    A vector is stored as its type, size, indices and values, so the rows need no conversion
+    in Python and the vocabulary never leaves the executors.
+    """
+    sparse = F.struct(F.lit(0).cast("byte").alias("type"), "size", "indices", F.col("counts").alias("values"))
+    matrix.select("id", sparse.alias("features")).write.mode("overwrite").parquet(path)
+    return read_features(matrix.sparkSession, path)
 
-def doc_features(dtc: DataFrame, words: list[str]) -> DataFrame:
-    """(id, features) term-count vectors over a fixed vocabulary, built JVM-side."""
-    docs = dtc.groupBy("id").agg(F.flatten(F.collect_list(F.array_repeat("word", F.col("n").cast("int")))).alias("words"))
-    model = CountVectorizerModel.from_vocabulary(words, inputCol="words", outputCol="features")
-    return model.transform(docs).select("id", "features")
 
+def read_features(spark: SparkSession, path: str) -> DataFrame:
+    """(id, features) as ``matrix_features`` wrote them."""
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("features", VectorUDT())])
+    return spark.read.schema(schema).parquet(path)
 
-def fit_lda(features: DataFrame, k: int = 5, seed: int = 1234, max_iter: int = 20,
-            subsampling_rate: float = 0.05) -> LocalLDAModel:
-    """Fit LDA (online variational Bayes) with k topics and a fixed seed."""
+
+def fit_lda(features: DataFrame, k: int = 5, seed: int = 1234, max_iter: int = 10) -> LocalLDAModel:
+    """Fit LDA (online variational Bayes) with k topics and a fixed seed; every pass reads all documents."""
     if features.limit(1).count() == 0:
         raise ValueError("no document has a term; cannot fit a topic model")
-    lda = LDA(k=k, seed=seed, maxIter=max_iter, optimizer="online", subsamplingRate=subsampling_rate,
+    lda = LDA(k=k, seed=seed, maxIter=max_iter, optimizer="online", subsamplingRate=1.0,
               featuresCol="features", topicDistributionCol="topicDistribution")
     return lda.fit(features)
 

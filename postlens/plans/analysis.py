@@ -8,7 +8,8 @@ from postlens.operators import graph as gr
 from postlens.operators import tokens as tk
 from postlens.operators import topics as tp
 from postlens.operators import trends as tr
-from postlens.session import ensure_checkpoint_dir, output_dir
+from postlens.plans import ingest
+from postlens.session import ensure_checkpoint_dir, new_run_dir, output_dir
 from postlens.sources import tables
 
 OUTPUTS = ("trend_metrics", "topic_term_weights", "mention_edges", "mention_vertices")
@@ -30,9 +31,9 @@ def analyze_post_table(posts: DataFrame, emoji_df: DataFrame, stop_df: DataFrame
     trend = tr.trend_metrics(cleaned)
     writes["trend_metrics"] = trend
 
-    dtc = tk.doc_term_counts(tk.tokenize(cleaned, ["id", "ingested_at"]), stop_df)
+    dtc = tk.doc_term_counts(tk.tokenize(cleaned, ["id"]), stop_df).checkpoint(eager=True)
     vocab = tp.vocabulary(dtc)
-    features = tp.doc_features(dtc, tp.vocabulary_list(vocab)).checkpoint(eager=True)
+    features = tp.matrix_features(tp.doc_term_matrix(dtc, vocab), new_run_dir(spark, "topic_features"))
     model = tp.fit_lda(features, k, seed)
     writes["topic_term_weights"] = tp.topic_term_weights(model, vocab)
 
@@ -48,6 +49,20 @@ def analyze_post_table(posts: DataFrame, emoji_df: DataFrame, stop_df: DataFrame
     return spark.createDataFrame(counts, "output string, rows bigint")
 
 
+def analyze_uploads(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Analyze the posts of uploaded CSV files and report each written output's row count."""
+    target = out_dir or output_dir(spark, "analyze_uploads", base_dir)
+    return analyze_post_table(ingest.csv_upload_ingest(spark, base_dir), tables.emoji_names(spark, base_dir),
+                              tables.stopword_lists(spark, base_dir), target)
+
+
+def analyze_search_posts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Analyze the posts of stored search pages and report each written output's row count."""
+    target = out_dir or output_dir(spark, "analyze_search_posts", base_dir)
+    return analyze_post_table(ingest.search_page_ingest(spark, base_dir), tables.emoji_names(spark, base_dir),
+                              tables.stopword_lists(spark, base_dir), target)
+
+
 def analyze_posts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Analyze every landed feed row and report each written output's row count."""
     target = out_dir or output_dir(spark, "analyze_posts", base_dir)

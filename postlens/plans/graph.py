@@ -51,8 +51,8 @@ def approx_mention_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     return gr.approx_mention_reach(mention_edges(spark, base_dir))
 
 
-def approx_hashtag_authors(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_hashtag_authors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct authors per hashtag (rows with a hashtag and an author)."""
     feed = tables.feed_posts(spark, base_dir).select("author_id", "text").where(F.col("author_id").isNotNull())
     tagged = feed.select("author_id", F.explode(tx.hashtags("text")).alias("hashtag"))
-    return distinct_estimate(tagged, "hashtag", "author_id", "est_authors", rsd)
+    return distinct_estimate(tagged, "hashtag", "author_id", "est_authors")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import text as tx
+from postlens.functions import time as tm
 from postlens.operators import sentiment as st
 from postlens.operators import tokens as tk
 from postlens.sources import tables
@@ -106,9 +107,20 @@ def post_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def filter_report(report: DataFrame, search: str | None = None, labels: list[str] | None = None,
-                  score_range: tuple[float, float] | None = None) -> DataFrame:
-    """Free-text search over all report columns plus label and score-range conditions."""
+                  score_range: tuple[float, float] | None = None, text: str | None = None, cleaned: str | None = None,
+                  created: tuple[str, str] | None = None) -> DataFrame:
+    """Report rows that meet every condition given.
+
+    ``search`` looks in all columns, ``text`` and ``cleaned`` in theirs; all ignore case. ``created``
+    is a range of UTC times. Ranges include both ends; a null fails its column's condition.
+    """
     cond = F.lit(True)
+    for column, part in (("text", text), ("cleaned", cleaned)):
+        if part is not None:
+            cond = cond & F.coalesce(F.lower(column).contains(F.lower(F.lit(part))), F.lit(False))
+    if created is not None:
+        first, last = (F.lit(f"{x}Z").cast("timestamp") for x in created)
+        cond = cond & F.coalesce(tm.parse_created_at("created_at").between(first, last), F.lit(False))
     if search:
         needle = F.lower(F.lit(search))
         fields = [F.col("id"), F.col("text"), F.col("cleaned"), F.col("sentiment_score").cast("string"),
@@ -136,6 +148,13 @@ def table_filter(spark: SparkSession, base_dir: str, search: str = "Train",
     return filter_report(post_table(spark, base_dir), search, list(labels), score_range)
 
 
+def report_column_filters(spark: SparkSession, base_dir: str, text: str | None = "@", cleaned: str | None = "TRAIN",
+                          score_range: tuple[float, float] | None = None, labels: list[str] | None = None,
+                          created: tuple[str, str] | None = ("2024-03-08 00:00:00", "2024-03-22 00:00:00")) -> DataFrame:
+    """Post report rows that meet a condition on each column, as the boxes above the report table set them."""
+    return filter_report(post_table(spark, base_dir), None, labels, score_range, text, cleaned, created)
+
+
 def page_report(report: DataFrame, sort_col: str = "sentiment_score", descending: bool = True,
                 page: int = 3, page_size: int = 10) -> DataFrame:
     """One page of the report sorted by a column (nulls last), ties by id then ingested_at.

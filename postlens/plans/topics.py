@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.ml.clustering import LocalLDAModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,64 +19,49 @@ from pyspark.sql.utils import AnalysisException
 from postlens.operators import topics as tp
 from postlens.plans import sentiment as sentiment_plans
 from postlens.plans import text as text_plans
-from postlens.session import ensure_checkpoint_dir, output_dir
+from postlens.session import ensure_checkpoint_dir, output_dir, table_path
 
-K, SEED, MAX_ITER, SUBSAMPLING = 5, 1234, 20, 0.05
+K, SEED, MAX_ITER = 5, 1234, 10
+# Everything a fitted model depends on: the posts, and the tables that clean them.
+INPUTS = ("feed_posts", "stopword_lists", "emoji_names")
 
 
 @dataclass
 class FittedTopics:
-    """A fitted model with its vocabulary; document vectors are built on first use."""
+    """A fitted model with its vocabulary and the document vectors it was fitted on."""
 
     model: LocalLDAModel
     vocab: DataFrame
-    dtc: DataFrame
-    words: list[str]
-    _features: DataFrame | None = None
+    features: DataFrame
 
-    @property
-    def features(self) -> DataFrame:
-        if self._features is None:
-            self._features = tp.doc_features(self.dtc, self.words).checkpoint(eager=True)
-        return self._features
 
+def _model_key(spark: SparkSession, base_dir: str, k: int) -> str:
+    """Names a model by its settings and its input files' paths, sizes and times of change."""
+    seen = []
+    for table in INPUTS:
+        files = spark.read.parquet(table_path(base_dir, table)).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        seen.append(str(files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()))
+    return hashlib.sha1("|".join([base_dir, *seen, str(k), str(SEED), str(MAX_ITER)]).encode("utf-8")).hexdigest()[:16]
 
-_FITTED: dict[tuple[str, str], FittedTopics] = {}
 
-
-def _model_key(spark: SparkSession, base_dir: str) -> str:
-    files = sorted(spark.read.parquet(f"{base_dir.rstrip('/')}/feed_posts.parquet").inputFiles())
-    raw = "|".join([base_dir, *files, str(K), str(SEED), str(MAX_ITER), str(SUBSAMPLING)])
-    return hashlib.sha1(raw.encode("utf-8")).hexdigest()[:16]
-
-
-def fitted_topics(spark: SparkSession, base_dir: str) -> FittedTopics:
-    """The fitted model with its vocabulary and document vectors (fit once, then reuse)."""
-    key = _model_key(spark, base_dir)
-    cache_key = (spark.sparkContext.applicationId, key)
-    if cache_key in _FITTED:
-        return _FITTED[cache_key]
-    store = output_dir(spark, "topic_model", key)
-    ensure_checkpoint_dir(spark)
-    dtc = text_plans.doc_term_counts(spark, base_dir)
+def fitted_topics(spark: SparkSession, base_dir: str, k: int = K) -> FittedTopics:
+    """The model of ``k`` topics over all posts with a term: fitted once per input, then loaded."""
+    store = output_dir(spark, "topic_model", _model_key(spark, base_dir, k))
+    parts = lambda: (spark.read.parquet(f"{store}/vocabulary"), tp.read_features(spark, f"{store}/features"))
     try:
-        vocab = spark.read.parquet(f"{store}/vocabulary")
-        model = LocalLDAModel.load(f"{store}/model")
-        fitted = FittedTopics(model, vocab, dtc, tp.vocabulary_list(vocab))
-    except AnalysisException:
-        # Term counts are computed once and checkpointed: the vocabulary, the
-        # document vectors and every pass of the fit read them from the
-        # shared folder instead of re-cleaning the feed.
-        dtc = dtc.checkpoint(eager=True)
-        tp.vocabulary(dtc).write.mode("overwrite").parquet(f"{store}/vocabulary")
-        vocab = spark.read.parquet(f"{store}/vocabulary")
-        words = tp.vocabulary_list(vocab)
-        features = tp.doc_features(dtc, words).checkpoint(eager=True)
-        model = tp.fit_lda(features, K, SEED, MAX_ITER, SUBSAMPLING)
-        model.write().overwrite().save(f"{store}/model")
-        fitted = FittedTopics(model, vocab, dtc, words, features)
-    _FITTED[cache_key] = fitted
-    return fitted
+        return FittedTopics(LocalLDAModel.load(f"{store}/model"), *parts())
+    except (AnalysisException, Py4JJavaError):
+        pass  # Not fitted yet, or only in part: fit it now.
+    ensure_checkpoint_dir(spark)
+    # Term counts are stored once; the vocabulary, the vectors and every pass of the fit start from them.
+    dtc = text_plans.doc_term_counts(spark, base_dir).checkpoint(eager=True)
+    tp.vocabulary(dtc).write.mode("overwrite").parquet(f"{store}/vocabulary")
+    vocab = spark.read.parquet(f"{store}/vocabulary")
+    features = tp.matrix_features(tp.doc_term_matrix(dtc, vocab), f"{store}/features")
+    model = tp.fit_lda(features, k, SEED, MAX_ITER)
+    model.write().overwrite().save(f"{store}/model")
+    return FittedTopics(model, *parts())
 
 
 def doc_term_matrix(spark: SparkSession, base_dir: str) -> DataFrame:

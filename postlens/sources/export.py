@@ -1,7 +1,7 @@
 """CSV export of post tables: a folder of part files with a header, read back losslessly.
 
-Nulls are written as ``NA``; fields with commas, quotes or line breaks are
-quoted with doubled quotes; white space at field edges is kept. The folder is
+Nulls are written as ``NA``; fields with commas, quotes, line breaks or
+white space at their edges are kept: every field is quoted. The folder is
 written by all tasks in parallel (no single-file coalesce) and read back with
 multi-line records, all columns as strings.
 """
@@ -21,6 +21,7 @@ CSV_OPTIONS = {
     "nullValue": "NA",
     "quote": '"',
     "escape": '"',
+    "quoteAll": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -1,8 +1,7 @@
 """Stored responses of the recent-post search: parsing, outcomes and post rows.
 
-Bodies are parsed with ``from_json`` against a declared response schema; a
-corrupt-record column tells bodies that are not JSON objects (cut-off JSON,
-HTML error pages) from ones that parsed. Only the ``data`` array is read.
+Whether a body is a JSON object at all (not cut off, not an HTML error page) is judged
+apart from its fields' types. Only the ``data`` array is read.
 """
 
 from __future__ import annotations
@@ -12,43 +11,40 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens.functions import text as tx
-from postlens.sources.tables import METRIC_FIELDS, PUBLIC_METRICS_TYPE
+from postlens.sources.tables import METRIC_FIELDS
 
 LOW_QUOTA = 10
 SEARCH_LANG_SUFFIX = " lang:en"
 DEFAULT_LANG = "en"
 
-POST_ELEMENT = T.StructType([
+# Counts are read as text, so one mistyped count becomes null and costs no post.
+RESPONSE_SCHEMA = T.StructType([T.StructField("data", T.ArrayType(T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("text", T.StringType()),
     T.StructField("author_id", T.StringType()),
     T.StructField("created_at", T.StringType()),
     T.StructField("lang", T.StringType()),
-    T.StructField("public_metrics", PUBLIC_METRICS_TYPE),
-])
+    T.StructField("public_metrics", T.StructType([T.StructField(f, T.StringType()) for f in METRIC_FIELDS])),
+])))])
 
-RESPONSE_SCHEMA = T.StructType([
-    T.StructField("data", T.ArrayType(POST_ELEMENT)),
-    T.StructField("_corrupt_record", T.StringType()),
-])
 
-
-def parsed_body(body: Column | str = "body") -> Column:
-    """The body parsed against the response schema (with a corrupt-record field)."""
-    b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, RESPONSE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"})
+def is_json_object(body: Column) -> Column:
+    """Whether a body is exactly one JSON object: as an array's content it must be the only element."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    only = F.try_variant_get(wrapped, "$[1]", "variant").isNull() & F.rtrim(body).endswith("}")
+    return F.coalesce(only & F.schema_of_variant(F.try_variant_get(wrapped, "$[0]", "variant")).startswith("OBJECT"), F.lit(False))
 
 
 def with_parsed(pages: DataFrame) -> DataFrame:
     """Adds ``_resp`` (parsed body) and ``readable`` (body is a JSON object)."""
-    return (pages.withColumn("_resp", parsed_body("body"))
-            .withColumn("readable", F.col("_resp").isNotNull() & F.col("_resp._corrupt_record").isNull()))
+    body = F.regexp_replace("body", r"\s+\z", "")
+    return pages.withColumn("_resp", F.from_json("body", RESPONSE_SCHEMA)).withColumn("readable", is_json_object(body))
 
 
 def requested_tag(query: Column | str = "query") -> Column:
-    """The search tag: the query without a final ' lang:en'."""
+    """The search tag: the query without ' lang:en' at its very end."""
     q = F.col(query) if isinstance(query, str) else query
-    return F.regexp_replace(q, SEARCH_LANG_SUFFIX + "$", "")
+    return F.regexp_replace(q, SEARCH_LANG_SUFFIX + r"\z", "")
 
 
 def search_tag_validity(query: Column | str = "query") -> Column:
@@ -82,5 +78,5 @@ def response_posts(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.col("e.id").alias("id"), F.col("e.text").alias("text"), F.col("e.author_id").alias("author_id"),
         F.col("e.created_at").alias("created_at"),
         F.coalesce(F.col("e.lang"), F.lit(DEFAULT_LANG)).alias("lang"),
-        *[F.col(f"e.public_metrics.{f}").alias(f"public_metrics_{f}") for f in METRIC_FIELDS],
+        *[F.col(f"e.public_metrics.{f}").try_cast("long").alias(f"public_metrics_{f}") for f in METRIC_FIELDS],
         *keep)

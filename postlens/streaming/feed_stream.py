@@ -71,11 +71,17 @@ def write_partial(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 
 
+# Conditions that mean a log has no files yet; anything else is a fault of the log itself.
+NOTHING_WRITTEN = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+
+
 def read_partials(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All partials written so far (empty with the given schema when none are)."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_WRITTEN:
+            raise
         return spark.createDataFrame([], schema + ", batch bigint")
 
 
@@ -167,12 +173,12 @@ def _volume_sink(volume_path: str, late_path: str, progress_path: str, final_pat
         if final_path is not None:
             now = read_partials(spark, progress_path, "seen_until timestamp").select(F.max("seen_until")).first()[0]
             if now is not None and (before is None or now > before):
-                # Hours whose lateness deadline passed during this batch can no
-                # longer change (arrivals come in order): emit them once.
+                # Rows may still arrive at the deadline itself. Hours whose deadline lies
+                # before this batch's last arrival can't change any more: emit them once.
                 deadline = F.col("date") + F.make_interval(hours=F.lit(GRACE_HOURS + 1))
-                closing = deadline <= F.lit(now)
+                closing = deadline < F.lit(now)
                 if before is not None:
-                    closing = closing & (deadline > F.lit(before))
+                    closing = closing & (deadline >= F.lit(before))
                 write_partial(_merged_volume(spark, volume_path).where(closing), final_path, batch_id)
         if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
             compact_log(spark, volume_path, VOLUME_SCHEMA, _sum_volume, batch_id)
@@ -241,7 +247,7 @@ def hourly_volume(spark: SparkSession, table: str, final_only: bool = False) ->
     if final_only:
         seen = read_partials(spark, f"{table}/progress", "seen_until timestamp").select(F.max("seen_until")).scalar()
         deadline = F.col("date") + F.make_interval(hours=F.lit(GRACE_HOURS + 1))
-        vol = vol.where(deadline <= seen)
+        vol = vol.where(deadline < seen)
     return vol
 
 

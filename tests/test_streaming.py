@@ -118,6 +118,18 @@ def test_final_hours_are_emitted_once(spark, sf0001, landed, scratch):
     assert differences(emitted.toPandas(), final.toPandas()) is None
 
 
+def test_rows_at_the_deadline_count(spark, sf0001, scratch):
+    # Two made-up rows of one hour land exactly two hours after it ended, in separate batches.
+    feed = spark.read.parquet(f"{sf0001}/feed_posts.parquet")
+    inbox = os.path.join(scratch, "inbox")
+    for i, landed_at in enumerate(["2024-03-05 13:00:00", "2024-03-05 13:00:00", "2024-03-05 13:00:01"]):
+        row = feed.limit(1).withColumns({
+            "id": F.lit(str(i)), "text": F.lit("#tide"), "created_at": F.lit("2024-03-05T10:15:23Z"), "ingested_at": F.lit(landed_at).cast("timestamp")})
+        row.coalesce(1).write.mode("append").parquet(inbox)
+        fs.run_to_end(fs.start_hashtag_volume(fs.feed_stream(spark, inbox, 1), f"{scratch}/v", f"{scratch}/ckv"))
+    assert [r.volume for r in fs.emitted_hours(spark, f"{scratch}/v").collect()] == [2]
+
+
 def test_compacted_volume_log_gives_the_same_tables(spark, sf0001, landed, scratch, monkeypatch):
     monkeypatch.setattr(fs, "COMPACT_EVERY", 2)
     inbox = os.path.join(scratch, "inbox")

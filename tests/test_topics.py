@@ -37,11 +37,11 @@ def test_vocabulary_order_and_matrix_round_trip(spark, dtc):
     assert matrix.where(F.col("size") != len(got)).count() == 0
 
 
-def test_lda_laws_and_planted_topics(spark, dtc):
+def test_lda_laws_and_planted_topics(spark, dtc, scratch):
     vocab = tp.vocabulary(dtc)
-    words = tp.vocabulary_list(vocab)
-    features = tp.doc_features(dtc, words)
-    model = tp.fit_lda(features, k=5, seed=1234, max_iter=30, subsampling_rate=1.0)
+    words = [r.word for r in vocab.select("word").collect()]
+    features = tp.matrix_features(tp.doc_term_matrix(dtc, vocab), f"{scratch}/features")
+    model = tp.fit_lda(features, k=5, seed=1234, max_iter=30)
     weights = tp.topic_term_weights(model, vocab).cache()
     assert weights.count() == 5 * len(words)
     sums = weights.groupBy("topic").agg(F.sum("beta").alias("s"), F.min("beta").alias("m")).collect()
