@@ -37,7 +37,7 @@ def analyze_post_table(posts: DataFrame, emoji_df: DataFrame, stop_df: DataFrame
     model = tp.fit_lda(features, k, seed)
     writes["topic_term_weights"] = tp.topic_term_weights(model, vocab)
 
-    edges = gr.mention_edges(cleaned)
+    edges = gr.mention_edges(cleaned, keep=tuple(c for c in ("id", "ingested_at") if c in cleaned.columns))
     writes["mention_edges"] = edges
     writes["mention_vertices"] = gr.mention_vertices(edges)
 
