@@ -28,6 +28,9 @@ A post without polar tokens scores 0.
 
 from __future__ import annotations
 
+import json
+import zlib
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -39,10 +42,10 @@ from postlens.operators.trends import require_columns
 
 METHODS = ("valence", "polarity", "lexicon")
 DEFAULT_METHOD = "valence"
-# Dictionaries up to these sizes become literal lookup maps inside the
-# scoring expression; larger ones are joined to the distinct texts instead.
-MAX_LEXICON_ENTRIES = 20_000
-MAX_SHIFTER_ENTRIES = 5_000
+# Dictionaries up to these sizes, far above those of any language, are held in memory by
+# the scoring expression; larger ones are joined to the distinct texts instead.
+MAX_LEXICON_ENTRIES = 1_000_000
+MAX_SHIFTER_ENTRIES = 1_000_000
 _SUM_TYPE = "decimal(38,10)"
 
 NEGATIVE, NEUTRAL, POSITIVE = "Negative", "Neutral", "Positive"
@@ -88,21 +91,26 @@ class Dictionaries:
                     self.intensity[r["word"]] = float(r["intensity"])
 
     @staticmethod
-    def _map(values: dict, value_type: str) -> Column:
-        if not values:
-            return F.create_map().cast(f"map<string,{value_type}>")
-        keys = sorted(values)
-        return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                                 F.array(*[F.lit(values[k]).cast(value_type) for k in keys]))
+    def _lookup(values: dict, value_type: str) -> Callable[[Column], Column]:
+        """The value of a word, or null.
 
-    def polarity_map(self) -> Column:
-        return self._map(self.polarity, "decimal(4,2)")
+        Spark searches a map from start to end, so the words are dealt to many small maps by
+        checksum. They travel as one JSON literal, which is parsed once, when the query is planned.
+        """
+        buckets: list[dict] = [{} for _ in range(1 << len(values).bit_length())]
+        for word, value in values.items():
+            buckets[zlib.crc32(word.encode()) % len(buckets)][word] = float(value) if isinstance(value, Decimal) else value
+        table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,{value_type}>>")
+        return lambda word: F.try_element_at(F.get(table, F.pmod(F.crc32(word), F.lit(len(buckets))).cast("int")), word)
 
-    def kind_map(self) -> Column:
-        return self._map(self.kind, "string")
+    def polarity_of(self) -> Callable[[Column], Column]:
+        return self._lookup(self.polarity, "decimal(4,2)")
 
-    def intensity_map(self) -> Column:
-        return self._map(self.intensity, "double")
+    def kind_of(self) -> Callable[[Column], Column]:
+        return self._lookup(self.kind, "string")
+
+    def intensity_of(self) -> Callable[[Column], Column]:
+        return self._lookup(self.intensity, "double")
 
 
 def _count(arr: Column, kind: str) -> Column:
@@ -150,8 +158,8 @@ def _polarity(pol: Column, kinds: Column, intens: Column) -> Column:
     return F.when(n == 0, F.lit(0.0)).otherwise(total / n)
 
 
-def _lexicon(tok: Column, pol_map: Column) -> Column:
-    pols = F.transform(F.array_distinct(tok), lambda t: F.try_element_at(pol_map, t).cast(_SUM_TYPE))
+def _lexicon(tok: Column, polarity: Callable[[Column], Column]) -> Column:
+    pols = F.transform(F.array_distinct(tok), lambda t: polarity(t).cast(_SUM_TYPE))
     total = F.aggregate(pols, F.lit(0).cast(_SUM_TYPE),
                         lambda acc, p: (acc + F.coalesce(p, F.lit(0).cast(_SUM_TYPE))).cast(_SUM_TYPE))
     return total.cast("double")
@@ -178,14 +186,14 @@ def add_score(df: DataFrame, dicts: "Dictionaries", method: str = DEFAULT_METHOD
     """
     check_method(method)
     require_columns(df, cleaned_col)
-    pol_map, kind_map, int_map = dicts.polarity_map(), dicts.kind_map(), dicts.intensity_map()
+    polarity, kind, intensity = dicts.polarity_of(), dicts.kind_of(), dicts.intensity_of()
     staged = df.withColumn("_tok", tx.tokens(cleaned_col))
     if method == "lexicon":
-        return staged.withColumn(out_col, _lexicon(F.col("_tok"), pol_map)).drop("_tok")
+        return staged.withColumn(out_col, _lexicon(F.col("_tok"), polarity)).drop("_tok")
     staged = (staged
-              .withColumn("_pol", F.transform("_tok", lambda t: F.try_element_at(pol_map, t)))
-              .withColumn("_kind", F.transform("_tok", lambda t: F.try_element_at(kind_map, t)))
-              .withColumn("_int", F.transform("_tok", lambda t: F.try_element_at(int_map, t))))
+              .withColumn("_pol", F.transform("_tok", lambda t: polarity(t)))
+              .withColumn("_kind", F.transform("_tok", lambda t: kind(t)))
+              .withColumn("_int", F.transform("_tok", lambda t: intensity(t))))
     scored = staged.withColumn(out_col, _score_arrays(F.col("_tok"), F.col("_pol"), F.col("_kind"),
                                                       F.col("_int"), method))
     return scored.drop("_tok", "_pol", "_kind", "_int")

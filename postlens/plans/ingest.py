@@ -29,37 +29,39 @@ def csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return csv_files.csv_scan(tables.csv_uploads(spark, base_dir))
 
 
-def upload_records(uploads: DataFrame, emoji_df: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def upload_records(uploads: DataFrame, emoji_df: DataFrame,
+                   records: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(posts, quarantine, rejected files) of an upload batch.
 
     posts: well-formed records of files with a text column whose text is not
     null, with cleaned text. quarantine: records whose field count differs
     from the header's. rejected: files without a text column or without any
-    usable record.
+    usable record. ``records`` are the parsed uploads, where they are stored already.
     """
-    records = csv_files.parse_uploads(uploads)
+    records = csv_files.parse_uploads(uploads) if records is None else records
     posts = records.where(F.col("well_formed") & F.col("has_text") & F.col("text").isNotNull())
     posts = tk.clean_posts(posts.select("upload_id", "record_no", *csv_files.POST_COLUMNS), emoji_df)
     posts = posts.select("upload_id", "record_no", "id", "text", "author_id", "created_at", "lang", "cleaned")
     quarantine = records.where(~F.col("well_formed")).select("upload_id", "record_no", "field_count", "header_fields")
     usable = posts.select("upload_id").distinct()
-    rejected = (uploads.select("upload_id", "file_name").join(usable, "upload_id", "left_anti")
-                .join(records.select("upload_id", "has_text").distinct(), "upload_id", "left")
-                .select("upload_id", "file_name",
-                        F.when(F.col("has_text"), F.lit("no usable record")).otherwise(F.lit("no text column"))
-                        .alias("reason")))
+    has_text = F.array_contains(csv_files.header("content"), "text")
+    reason = F.when(has_text, F.lit("no usable record")).otherwise(F.lit("no text column"))
+    rejected = uploads.select("upload_id", "file_name", reason.alias("reason")).join(usable, "upload_id", "left_anti")
     return posts, quarantine, rejected
 
 
 def csv_upload_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load uploads into a cleaned post table, listing rejected files and quarantined records.
 
-    Writes ``posts``, ``quarantine`` and ``rejected`` under the output folder
-    (replacing the previous load) and returns the posts as read back.
+    Parses each file once, into ``records``, and writes ``posts``, ``quarantine`` and
+    ``rejected`` from there under the output folder (replacing the previous load).
+    Returns the posts as read back.
     """
     target = out_dir or output_dir(spark, "csv_upload_ingest", base_dir)
-    posts, quarantine, rejected = upload_records(tables.csv_uploads(spark, base_dir),
-                                                 tables.emoji_names(spark, base_dir))
+    uploads = tables.csv_uploads(spark, base_dir)
+    csv_files.parse_uploads(uploads).write.mode("overwrite").parquet(f"{target}/records")
+    posts, quarantine, rejected = upload_records(uploads, tables.emoji_names(spark, base_dir),
+                                                 spark.read.parquet(f"{target}/records"))
     posts.write.mode("overwrite").parquet(f"{target}/posts")
     quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
     rejected.write.mode("overwrite").parquet(f"{target}/rejected")

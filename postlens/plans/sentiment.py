@@ -16,10 +16,6 @@ from postlens.operators import tokens as tk
 from postlens.sources import tables
 
 
-def _dicts(spark: SparkSession, base_dir: str) -> st.Dictionaries:
-    return st.Dictionaries(tables.sentiment_words(spark, base_dir), tables.valence_shifters(spark, base_dir))
-
-
 def _cleaned_deliveries(spark: SparkSession, base_dir: str, *extra: str) -> DataFrame:
     feed = tables.feed_posts(spark, base_dir).select("id", "ingested_at", "text", *extra)
     delivered = feed.distinct()
@@ -29,7 +25,8 @@ def _cleaned_deliveries(spark: SparkSession, base_dir: str, *extra: str) -> Data
 def score_deliveries(spark: SparkSession, base_dir: str, method: str = st.DEFAULT_METHOD) -> DataFrame:
     """id, ingested_at, sentiment_score per distinct delivery."""
     st.check_method(method)
-    scored = st.add_score(_cleaned_deliveries(spark, base_dir), _dicts(spark, base_dir), method)
+    scored = st.add_score_auto(_cleaned_deliveries(spark, base_dir), tables.sentiment_words(spark, base_dir),
+                               tables.valence_shifters(spark, base_dir), method)
     return scored.select("id", "ingested_at", "sentiment_score")
 
 

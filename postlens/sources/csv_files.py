@@ -1,76 +1,49 @@
 """Uploaded CSV files: parse each stored file into post records.
 
-Each ``csv_uploads`` row holds one whole file. Files are independent, so the
-parse is a per-partition ``mapInPandas`` over Arrow batches of files: Spark
-spreads the files over tasks, and each file is read once by Python's RFC 4180
-reader (quoted fields may hold commas, doubled quotes and line breaks). Only
-the known post columns leave the parser, as strings, so 19-digit ids keep
-every digit.
+Each ``csv_uploads`` row holds one whole file. Two patterns cut it up: one finds
+the records of a file, one the fields of a record. Both match possessively, so
+they never go back over what they have read, and fields may have any length.
+Only the known post columns are unquoted, as strings, so 19-digit ids keep every
+digit.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 POST_COLUMNS = ("id", "text", "author_id", "created_at", "lang")
 
-RECORD_SCHEMA = T.StructType([
-    T.StructField("upload_id", T.LongType()),
-    T.StructField("record_no", T.LongType()),
-    T.StructField("well_formed", T.BooleanType()),
-    T.StructField("field_count", T.IntegerType()),
-    T.StructField("header_fields", T.IntegerType()),
-    T.StructField("has_text", T.BooleanType()),
-    *[T.StructField(c, T.StringType()) for c in POST_COLUMNS],
-])
-
-
-def _clean_field(value: str) -> str | None:
-    value = value.strip()
-    return None if value == "" or value == "NA" else value
-
-
-def parse_csv_text(content: str) -> tuple[list[str], list[tuple[int, list[str]]]]:
-    """Header and numbered data records of one CSV file (blank lines are not records)."""
-    if content.startswith("\ufeff"):
-        content = content[1:]
-    reader = csv.reader(io.StringIO(content, newline=""), strict=False)
-    header: list[str] | None = None
-    records: list[tuple[int, list[str]]] = []
-    number = 0
-    for fields in reader:
-        if not fields:
-            continue
-        if header is None:
-            header = [f.strip() for f in fields]
-            continue
-        number += 1
-        records.append((number, fields))
-    return header or [], records
-
-
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out: list[dict] = []
-        for upload_id, content in zip(batch["upload_id"], batch["content"]):
-            header, records = parse_csv_text(content or "")
-            index = {name: i for i, name in enumerate(header) if name in POST_COLUMNS}
-            positions = {c: index.get(c) for c in POST_COLUMNS}
-            for number, fields in records:
-                ok = len(fields) == len(header)
-                row = {"upload_id": int(upload_id), "record_no": number, "well_formed": ok,
-                       "field_count": len(fields), "header_fields": len(header), "has_text": "text" in index}
-                for c, pos in positions.items():
-                    row[c] = _clean_field(fields[pos]) if ok and pos is not None else None
-                out.append(row)
-        yield pd.DataFrame(out, columns=[f.name for f in RECORD_SCHEMA.fields])
+# A field is an optional quoted part, which may hold commas, line breaks and doubled
+# quotes, then plain text. A quote that is never closed runs to the end of the file.
+FIELD = r'(?:"(?:[^"]++|"")*+(?:"|\z))?+[^,\r\n]*+'
+# Blank lines are not records.
+RECORD = rf"(?=[^\r\n]){FIELD}(?:,{FIELD})*+"
+QUOTED_FIELD = r'(?s)\A"((?:[^"]++|"")*+)"?+(.*)\z'
+# The characters of Unicode's White_Space property.
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
+def _fields(record: Column) -> Column:
+    """The fields of a record as written, quotes included."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), F.lit(1))
+
+
+def _value(field: Column) -> Column:
+    """A field without its quotes and the white space around it."""
+    quoted = F.concat(F.replace(F.regexp_extract(field, QUOTED_FIELD, 1), F.lit('""'), F.lit('"')),
+                      F.regexp_extract(field, QUOTED_FIELD, 2))
+    return F.btrim(F.when(field.startswith('"'), quoted).otherwise(field), F.lit(WHITE_SPACE))
+
+
+def _body(content: Column | str) -> Column:
+    """A file's text without its byte-order mark."""
+    return F.regexp_replace(content, "\\A\ufeff", "")
+
+
+def header(content: Column | str) -> Column:
+    """Column names of a CSV file, from its first record."""
+    return F.transform(_fields(F.regexp_extract(_body(content), RECORD, 0)), _value)
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
@@ -79,9 +52,24 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     Columns: upload_id, record_no (1-based among the file's data records),
     well_formed (field count equals the header's), field_count,
     header_fields, has_text (the header names a text column) and the known
-    post columns (null when the file lacks them or the record is malformed).
+    post columns (null when the file lacks them or the record is malformed,
+    and for empty fields and NA).
     """
-    return uploads.select("upload_id", "content").mapInPandas(_parse_batches, RECORD_SCHEMA)
+    files = uploads.select("upload_id", header("content").alias("header"),
+                           F.regexp_extract_all(_body("content"), F.lit(RECORD), F.lit(0)).alias("records"))
+    # Record 0 is the header.
+    records = files.select("upload_id", "header", F.posexplode("records").alias("record_no", "record")).where("record_no > 0")
+    split = records.select("upload_id", F.col("record_no").cast("long").alias("record_no"), "header",
+                           _fields(F.col("record")).alias("fields"))
+    well_formed = F.size("fields") == F.size("header")
+
+    def post_column(name: str) -> Column:
+        value = _value(F.get("fields", F.array_position("header", name).cast("int") - 1))
+        return F.when(well_formed & ~value.isin("", "NA"), value).alias(name)
+
+    return split.select("upload_id", "record_no", well_formed.alias("well_formed"), F.size("fields").alias("field_count"),
+                        F.size("header").alias("header_fields"), F.array_contains("header", "text").alias("has_text"),
+                        *map(post_column, POST_COLUMNS))
 
 
 def csv_scan(uploads: DataFrame) -> DataFrame:

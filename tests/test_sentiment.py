@@ -103,3 +103,14 @@ def test_large_dictionaries_switch_to_the_join_path(spark, monkeypatch):
     df = spark.createDataFrame([("good w1 w1",), ("",)], "cleaned string")
     got = sorted(r.sentiment_score for r in st.add_score_auto(df, lex, None, "lexicon").collect())
     assert got == [0.0, pytest.approx(0.8)]
+
+
+@pytest.mark.parametrize("method", ["valence", "polarity", "lexicon"])
+def test_fifty_thousand_opinion_words(spark, dicts, method):
+    lex, shi = dicts
+    many = lex.unionByName(spark.range(50_000).selectExpr("concat('w', id) word", "cast(0.10 as decimal(4,2)) polarity"))
+    df = spark.createDataFrame([("not good w1 w49999 x",), ("w7 very w8",), ("",)], "cleaned string")
+    scores = lambda scored: {r.cleaned: pytest.approx(r.sentiment_score) for r in scored.collect()}
+    inline = st.add_score(df, st.Dictionaries(many, shi), method)
+    assert scores(inline) == {r.cleaned: r.sentiment_score for r in st.add_score_by_join(df, many, shi, method).collect()}
+    assert "from_json" not in inline._jdf.queryExecution().optimizedPlan().toString()
