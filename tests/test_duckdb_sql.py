@@ -31,7 +31,8 @@ def test_matches_duckdb_sql(spark, data_root, name, scale):
 
 @pytest.mark.parametrize("name", ["clean_posts", "trend_metrics", "score_sentiment", "mention_influence",
                                   "latest_post_versions", "post_quality_report", "doc_term_counts",
-                                  "search_fetch_log", "sentiment_polarity", "hashtag_engagement"])
+                                  "search_fetch_log", "sentiment_polarity", "hashtag_engagement",
+                                  "daily_trending_snapshots"])
 def test_matches_duckdb_sql_on_odd_rows(spark, data_root, name):
     base = os.path.join(data_root, "odd")
     actual = job(name)(spark, base).toPandas()
