@@ -133,3 +133,41 @@ def hourly_activity(trend: DataFrame) -> DataFrame:
     require_columns(trend, "hashtag", "date", "volume")
     return trend.groupBy("hashtag", tm.hour_of_day_utc("date").alias("hour")).agg(
         F.avg("volume").alias("avg_volume"), F.count(F.lit(1)).alias("buckets"))
+
+
+def spike_attribution(posts: DataFrame, threshold: float = 0.95) -> DataFrame:
+    """Who made each hot hashtag hour: distinct authors, the busiest one and its share.
+
+    Needs text, created_at and author_id. Occurrences are first counted per author, so
+    a promotional account or the untagged label is one row per hour and partition
+    before any exchange. Null authors count in the volume only; ties go to the lesser id.
+    """
+    require_columns(posts, "text", "created_at", "author_id")
+    timed = posts.select("author_id", "text", tm.parse_created_at("created_at").alias("created_ts")).where(
+        F.col("created_ts").isNotNull())
+    tagged = timed.select("author_id", "created_ts", F.explode_outer(tx.hashtags("text")).alias("hashtag"))
+    by_author = tagged.groupBy(default_hashtag("hashtag").alias("hashtag"), tm.floor_hours("created_ts").alias("date"),
+                               "author_id").agg(F.count(F.lit(1)).alias("posts"))
+    busiest = F.min(F.when(F.col("author_id").isNotNull(), F.struct((-F.col("posts")).alias("least"), "author_id")))
+    hours = by_author.groupBy("hashtag", "date").agg(
+        F.sum("posts").alias("volume"), F.count("author_id").alias("authors"), busiest.alias("top"))
+    hot = hashtag_spikes(hashtag_velocity(hours), threshold).where(F.col("spike") == "Hot")
+    return hot.select("hashtag", "date", "volume", "velocity", "authors", F.col("top.author_id").alias("top_author"),
+                      F.coalesce(-F.col("top.least") / F.col("volume"), F.lit(0.0)).alias("top_share"))
+
+
+def hashtag_pairs(posts: DataFrame) -> DataFrame:
+    """Pairs of different hashtags found in one post: tag_a < tag_b, posts with both, and their Jaccard similarity.
+
+    Each row of ``posts`` counts once, however often it repeats a hashtag. A hashtag paired
+    with itself counts its posts, so one aggregation gives both the pairs and the totals.
+    """
+    require_columns(posts, "text")
+    tags = posts.select(F.array_sort(F.array_distinct(tx.hashtags("text"))).alias("tags"))
+    first = tags.select("tags", F.posexplode("tags").alias("pos", "tag_a"))
+    both = first.select("tag_a", F.explode(F.expr("slice(tags, pos + 1, size(tags))")).alias("tag_b"))
+    counts = both.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("posts"))
+    alone = counts.where(F.col("tag_a") == F.col("tag_b"))
+    total = lambda tag: alone.select(F.col("tag_a").alias(tag), F.col("posts").alias(f"{tag}_posts"))
+    return counts.where(F.col("tag_a") != F.col("tag_b")).join(total("tag_a"), "tag_a").join(total("tag_b"), "tag_b").select(
+        "tag_a", "tag_b", "posts", (F.col("posts") / (F.col("tag_a_posts") + F.col("tag_b_posts") - F.col("posts"))).alias("jaccard"))

@@ -229,3 +229,30 @@ def hashtag_language_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     current = current_posts(spark, base_dir, "lang", "text").select("lang", "text")
     tagged = current.select("lang", F.explode(F.array_distinct(tx.hashtags("text"))).alias("hashtag"))
     return tagged.groupBy("hashtag", "lang").agg(F.count(F.lit(1)).cast("long").alias("posts"))
+
+
+def spike_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many accounts made each hashtag spike and the busiest one's share: organic or promoted."""
+    return tr.spike_attribution(tables.feed_posts(spark, base_dir).select("author_id", "text", "created_at"))
+
+
+def hashtag_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hashtags used together in current posts, to find related tags to search or track."""
+    return tr.hashtag_pairs(current_posts(spark, base_dir, "text"))
+
+
+def sentiment_method_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current posts per combination of the three methods' labels, to choose a method.
+
+    Texts are cleaned once and scored in place. Scores are rounded to nine places before
+    labelling, so that sums of decimals meet the thresholds exactly.
+    """
+    posts = current_posts(spark, base_dir, "text").select(
+        tx.clean_text("text", tx.emoji_replacements(tables.emoji_names(spark, base_dir))).alias("cleaned"))
+    words, shifters = tables.sentiment_words(spark, base_dir), tables.valence_shifters(spark, base_dir)
+    labels = []
+    for method in ("valence", "polarity", "lexicon"):
+        labels.append(f"{method}_label")
+        scored = st.add_score_auto(posts, words, shifters, method)
+        posts = scored.withColumn(labels[-1], st.sentiment_label(F.round("sentiment_score", 9))).drop("sentiment_score")
+    return posts.groupBy(*labels).agg(F.count(F.lit(1)).alias("posts"))
