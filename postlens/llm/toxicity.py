@@ -57,8 +57,9 @@ class Rates:
 
 def train_ftrl(rows: list[np.ndarray], labels: np.ndarray, rates: Rates) -> tuple[np.ndarray, np.ndarray, float]:
     """Feature hashes, their non-zero weights, and the intercept."""
-    names, flat = np.unique(np.concatenate([np.empty(0, np.uint64), *rows]), return_inverse=True)
-    rows = np.split(flat, np.cumsum([len(x) for x in rows])[:-1]) if rows else []
+    names = np.unique(np.concatenate([np.empty(0, np.uint64), *rows]))
+    # Looked up row by row: far less memory at once than an inverse of all rows together.
+    rows = [np.searchsorted(names, x).astype(np.int32) for x in rows]
     # The last coordinate is the intercept, which carries no penalty.
     z, n = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
     l1 = np.append(np.full(len(names), rates.l1), 0.0)
