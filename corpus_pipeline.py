@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from postlens.llm import toxicity as toxic
 from postlens.llm.id_filter import drop_listed
 from postlens.llm.mixing import mixed_documents
-from postlens.llm.near_duplicates import near_duplicates
+from postlens.llm.near_duplicates import Similarity, near_duplicates
 from postlens.llm.packing import pack_pieces, token_pieces
 from postlens.llm.secret_scan import redact_secrets
 from postlens.llm.storage import materialize, read
 
 TOXIC_SCORE = 0.3
+# Texts are near duplicates if they share four fifths of their runs of five words.
+NEAR = Similarity(words=5, percent=80)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,7 +31,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates; documents without words stay."""
-    dropped = materialize(near_duplicates(docs).where(~F.col("kept")).select("doc_id"), "near_dropped")
+    dropped = materialize(near_duplicates(docs, NEAR).where(~F.col("kept")).select("doc_id"), "near_dropped")
     return drop_listed(docs, dropped)
 
 
