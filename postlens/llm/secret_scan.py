@@ -23,8 +23,9 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "random")
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-# Hexadecimal digests (MD5, SHA-1, SHA-256, SHA-512) and UUIDs name things, they don't open them.
-KNOWN = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{64}|[0-9a-fA-F]{128}|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})\Z")
+# Hexadecimal digests (MD5, SHA-1, SHA-256, SHA-512) and UUIDs name things, they don't open them, also next to a separator.
+KNOWN = re.compile(
+    r"[/_=+-]?(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{64}|[0-9a-fA-F]{128}|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})[/_=+-]?\Z")
 # Identifiers are words or numbers joined by separators, as in snake_case, CamelCase, paths and dates.
 IDENTIFIER = re.compile(r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]++|[/_=+-]++)*+\Z")
 
@@ -47,14 +48,12 @@ def is_random(word: str, token_count: int, ratio: float) -> bool:
 def find_secrets(text: str, count_tokens, ratio: float = 2.0) -> tuple[list, list]:
     """Spans of known shapes, and all spans: those plus random strings outside them, both by start and kind."""
     base = sorted(known_shapes(text))
-    extra, at, reached = [], 0, 0
-    for m in CANDIDATE.finditer(text):
-        # The furthest end of all known spans that start before the candidate ends.
-        while at < len(base) and base[at][0] < m.end():
-            reached = max(reached, base[at][2])
-            at += 1
-        if reached <= m.start() and is_random(m[0], count_tokens(m[0]), ratio):
-            extra.append((m.start(), 3, m.end()))
+    extra, at = [], 0
+    for start, _, end in [*base, (len(text), None, len(text))]:
+        # A string that a known span cuts is judged by what lies outside the span.
+        extra += [(m.start(), 3, m.end()) for m in CANDIDATE.finditer(text, at, max(at, start))
+                  if is_random(m[0], count_tokens(m[0]), ratio)]
+        at = max(at, end)
     return base, sorted(base + extra)
 
 
