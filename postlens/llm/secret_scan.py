@@ -26,6 +26,8 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 # Hexadecimal digests (MD5, SHA-1, SHA-256, SHA-512) and UUIDs name things, they don't open them, also next to a separator.
 KNOWN = re.compile(
     r"[/_=+-]?(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{64}|[0-9a-fA-F]{128}|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})[/_=+-]?\Z")
+# Alphabets and single letters between separators are split finely without being random.
+LETTERS = re.compile(r"(?i:abcdefghijklmnopqrstuvwxyz)++\Z|(?:[A-Za-z]?[/_=+-])*+[A-Za-z]?\Z")
 # Identifiers are words or numbers joined by separators, as in snake_case, CamelCase, paths and dates.
 IDENTIFIER = re.compile(r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]++|[/_=+-]++)*+\Z")
 
@@ -40,9 +42,10 @@ def known_shapes(text: str) -> list[tuple[int, int, int]]:
 
 def is_random(word: str, token_count: int, ratio: float) -> bool:
     """Whether a long string has so few characters per token that it can't be language."""
-    few = len(word) < ratio * token_count
-    mixed = any(c.isdigit() for c in word) and any(c.isalpha() for c in word)
-    return few and mixed and not KNOWN.match(word) and not (IDENTIFIER.match(word) and len(word) > 1.5 * token_count)
+    if len(word) >= ratio * token_count or not any(c.isalpha() for c in word) or KNOWN.match(word) or LETTERS.match(word):
+        return False
+    # Numbers and abbreviations take many tokens in identifiers; an unbroken run of letters has no such excuse.
+    return word.isalpha() or not IDENTIFIER.match(word) or len(word) <= 1.5 * token_count
 
 
 def find_secrets(text: str, count_tokens, ratio: float = 2.0) -> tuple[list, list]:
