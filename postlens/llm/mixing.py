@@ -43,18 +43,18 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, max
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5,
-                max_repeats: int = 2, seed: int = 5) -> DataFrame:
+                max_repeats: int = 2, seed: int = 5, keys: tuple[str, ...] = ()) -> DataFrame:
     """doc_id, source, size, source_size, target and copies (how often the mix takes the document).
 
     Size is the number of words, 0 for null text. The same rows give the same copies whatever
     their order or partitioning; rows repeated in full are interchangeable. Documents without
     words and null ids are kept, with copies like any other of their source; an empty table
-    gives no rows.
+    gives no rows. ``keys`` are columns that tell apart rows with the same id; they are returned too.
     """
     size = F.coalesce(F.regexp_count(F.col("text"), F.lit(WORD)), F.lit(0)).cast("long")
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), size.alias("size"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), size.alias("size"), *keys)
     sizes = materialize(rows, "mixing")
-    longest_first = [F.col("source").asc_nulls_first(), F.desc("size"), F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id")]
+    longest_first = [F.col("source").asc_nulls_first(), F.desc("size"), F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id"), *map(F.col, keys)]
     tasks = max(1, -(-sizes.count() // 100_000), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ranged = materialize(
         sizes.repartitionByRange(tasks, *longest_first).withColumn("part", F.spark_partition_id()), "mixing")
@@ -75,16 +75,16 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
     crossed = lambda place: F.floor(place * rate + offset)
     rank = F.col("start") + F.col("place")
     return placed.select("doc_id", F.col("r.source").alias("source"), "size", "source_size", "target",
-                         (crossed(rank) - crossed(rank - 1)).alias("copies"))
+                         (crossed(rank) - crossed(rank - 1)).alias("copies"), *keys)
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as it was taken.
 
-    Rows that share a doc_id share its copies in turn; rows without an id are left out.
+    Each row is taken by itself, also if it has no id or shares it with others.
     """
-    copies = mix_sources(docs, **options).groupBy("doc_id").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
-    taken = F.ceil(F.col("mix_copies") / F.col("mix_rows")).cast("int")
-    joined = docs.join(copies.select(F.col("doc_id"), F.col("copies").alias("mix_copies"), F.col("rows").alias("mix_rows")),
-                       "doc_id").where(F.col("mix_copies") > 0)
-    return joined.withColumn("mix_turn", F.explode(F.sequence(F.lit(1), taken))).select(*docs.columns)
+    stored = materialize(docs.withColumn("mix_text", F.xxhash64("text")).withColumn("mix_row", F.monotonically_increasing_id()), "mixing")
+    copies = mix_sources(stored, **options, keys=("mix_text", "mix_row")).where(F.col("copies") > 0)
+    turns = F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int")))
+    return stored.join(copies.select("mix_row", F.col("copies").alias("mix_copies")), "mix_row").withColumn(
+        "mix_turn", turns).select(*docs.columns)
