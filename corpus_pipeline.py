@@ -30,9 +30,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates; documents without words stay."""
-    dropped = materialize(near_duplicates(docs, NEAR).where(~F.col("kept")).select("doc_id"), "near_dropped")
-    return drop_listed(docs, dropped)
+    """One row of each group of near duplicates, that of the least doc_id; documents without words stay.
+
+    Rows are told apart by a key of their own, so rows without an id or with a shared one are judged by their texts.
+    """
+    stored = materialize(docs.withColumn("near_row", F.monotonically_increasing_id()), "near_rows")
+    groups = near_duplicates(stored.select(F.col("near_row").alias("doc_id"), "text"), NEAR).select(
+        F.col("doc_id").alias("near_row"), "component_id")
+    groups = materialize(groups, "near_groups").join(stored.select("near_row", "doc_id"), "near_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "near_row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.near_row")
+    dropped = materialize(groups.select("near_row").join(kept, "near_row", "left_anti"), "near_dropped")
+    return drop_listed(stored, dropped, "near_row").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -14,3 +14,11 @@ def test_near_duplicates_share_runs_of_five_words(spark):
     texts = [numbered(44), numbered(44, w20="other"), "long " + numbered(100), "long " + numbered(100, w50="other")]
     docs = spark.createDataFrame([(i, text, "s", len(text)) for i, text in enumerate(texts)], SCHEMA)
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [0, 1, 2]
+
+
+def test_near_duplicates_are_dropped_by_row(spark):
+    near, exact, other = numbered(100, w50="other"), "long " + numbered(70), "text of its own"
+    rows = [(9, numbered(100)), (5, near), (9, other), (7, exact), (7, exact), (None, exact), (None, "no id"), (None, "no id"), (8, None), (8, "")]
+    docs = spark.createDataFrame([(i, text, "s", 0) for i, text in rows], SCHEMA)
+    found = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(found, key=str) == sorted([(5, near), (9, other), (7, exact), (None, "no id"), (8, None), (8, "")], key=str)
