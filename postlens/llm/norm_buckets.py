@@ -69,6 +69,14 @@ def _search(pairs: DataFrame, dim: int, k: int) -> DataFrame:
     return pairs.mapInPandas(search, HIT_SCHEMA)
 
 
+def beside_bucket(bucket: DataFrame, queries: DataFrame) -> DataFrame:
+    """Each query block beside one bucket, which is sent to where the query blocks lie.
+
+    ``queries`` columns get the prefix ``q_``.
+    """
+    return queries.select(*[F.col(c).alias(f"q_{c}") for c in queries.columns]).crossJoin(F.broadcast(bucket))
+
+
 def quantized(vectors: DataFrame, scale: int) -> DataFrame:
     """Components as floor(scale * x): whole numbers, whose products doubles hold exactly."""
     return vectors.withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale).cast("double")))
@@ -94,7 +102,7 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int, bucket_rows: int
     blocks = lambda df: pack(df.repartition(max(1, -(-stats.n // (50 * query_rows))), "vec_id"), dim, query_rows)
 
     longest = index.where(F.col("block") == F.lit(index.agg(F.min("block")).first()[0]))
-    first = best_hits(_search(pair_blocks(longest, blocks(open_queries), 1), dim, k), k)
+    first = best_hits(_search(beside_bucket(longest, blocks(open_queries)), dim, k), k)
     floors = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
     informed = queries.join(floors, "vec_id", "left").fillna(float("-inf"), ["floor"])
     hits = _search(pair_blocks(index, blocks(informed), buckets), dim, k)

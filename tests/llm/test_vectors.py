@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from postlens.llm.norm_buckets import bucket_candidates, quantized_neighbours
+from postlens.llm.norm_buckets import beside_bucket, bucket_candidates, exact_top_k, quantized_neighbours
 from postlens.llm.proximity_graph import nearest_rows
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
@@ -43,6 +43,20 @@ def test_exact_top_k_equals_brute_force(spark, rows):
     assert found == brute(rows, 50, 5, 256)
 
 
+def test_first_bucket_is_searched_where_the_queries_lie(spark, rows, monkeypatch):
+    met = []
+
+    def spy(bucket, queries):
+        met.append(beside_bucket(bucket, queries))
+        return met[-1]
+
+    monkeypatch.setattr("postlens.llm.norm_buckets.beside_bucket", spy)
+    vectors = spark.createDataFrame([(i, v) for i, v, _ in rows], "vec_id long, vector array<double>")
+    # 600 vectors in blocks of 2 queries: 6 partitions of queries.
+    found = by_query(exact_top_k(vectors, vectors.where("vec_id % 50 = 0"), 5, bucket_rows=100, query_rows=2).collect())
+    assert found.keys() == brute(rows, 50, 5).keys() and met[0].rdd.getNumPartitions() == 6
+
+
 def test_coordinate_pruning_keeps_all_that_qualify():
     rng = np.random.default_rng(2)
     matrix = rng.normal(size=(3000, 5))
