@@ -21,6 +21,7 @@ RULES = (
     ("block", "net/es/"),
     ("block", "net/fr/"),
 )
+# Templates tell apart at least so many path segments, and as many as the rules do.
 DEPTH = 3
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -90,12 +91,13 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, sal
     Null urls and those without :// have an empty host and path. Hosts without labelled pages are
     allowed. A host with a large part of all pages is spread over ``salts`` join keys.
     """
+    depth = max([DEPTH, *(len([s for s in rule.split("/")[1:] if s]) for _, rule in rules)])
     parsed = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     judged = parsed.withColumn("best", best_rule(F.col("host"), F.col("path"), rules)).withColumn(
-        "segments", segments(F.col("path"), DEPTH))
+        "segments", segments(F.col("path"), depth))
     counts = judged.groupBy("host", "segments").agg(
         F.count("*").alias("n"), F.count("best").alias("known"), F.count_if(F.col("best.verdict") == "block").alias("bad"))
-    verdicts = template_verdicts(materialize(counts, "url_templates")).withColumn(
+    verdicts = template_verdicts(materialize(counts, "url_templates"), depth).withColumn(
         "salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     salted = judged.withColumn("salt", F.pmod(F.xxhash64("page_id", "path"), F.lit(salts)).cast("int"))
     return salted.join(verdicts, ["host", "segments", "salt"], "left").select(

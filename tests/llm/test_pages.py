@@ -41,3 +41,12 @@ def test_templates_follow_the_labels_of_their_host(spark):
     urls = [f"http://bad.net/es/{i}" for i in range(40)] + ["http://bad.net/pt/1", "http://good.org/pt/1"]
     found = {r.host + r.path: r.verdict for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()}
     assert found["bad.net/pt/1"] == "block" and found["good.org/pt/1"] == "allow"
+
+
+def test_templates_are_as_deep_as_the_rules(spark):
+    rules = (("block", "site.org/a/b/c/ads/"), ("allow", "site.org/a/b/c/news/"))
+    urls = [f"http://site.org/a/b/c/{part}/{i}" for part in ("ads", "news") for i in range(40)]
+    urls += ["http://site.org/a/b/c/ads", "http://site.org/a/b/c/news"]
+    found = {r.path: (r.rule, r.verdict) for r in judge_urls(
+        spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()}
+    assert found["/a/b/c/ads"] == (None, "block") and found["/a/b/c/news"] == (None, "allow")
