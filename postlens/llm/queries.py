@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postlens.llm import html_text, mixing, near_duplicates, norm_buckets, packing, proximity_graph, secret_scan, toxicity, url_filter
 from postlens.llm.language_model import score_texts
 from postlens.llm.storage import read
+from postlens.llm.token_counts import count_tokens
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,3 +62,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract_pages(read(spark, tables_dir, "pages"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tokens every document has, and whether that is more than 512."""
+    return count_tokens(read(spark, tables_dir, "documents"))
