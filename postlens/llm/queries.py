@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm import html_text, mixing, near_duplicates, norm_buckets, packing, proximity_graph, secret_scan, toxicity, url_filter
 from postlens.llm.language_model import score_texts
+from postlens.llm.phrases import mine_phrases
 from postlens.llm.storage import read
 from postlens.llm.token_counts import count_tokens
 
@@ -67,3 +68,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many tokens every document has, and whether that is more than 512."""
     return count_tokens(read(spark, tables_dir, "documents"))
+
+
+def language_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return mine_phrases(read(spark, tables_dir, "documents"))
