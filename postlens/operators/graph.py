@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from postlens.functions import text as tx
 from postlens.operators.approx import distinct_estimate
 from postlens.operators.trends import require_columns
+from postlens.session import ensure_checkpoint_dir
 
 
 def mention_edges(posts: DataFrame, text_col: str = "text", author_col: str = "author_id",
@@ -87,3 +88,55 @@ def approx_mention_reach(edges: DataFrame) -> DataFrame:
     require_columns(edges, "src", "dst")
     est = distinct_estimate(edges, "dst", "src", "est_mentioners")
     return est.withColumnRenamed("dst", "handle")
+
+
+def account_edges(edges: DataFrame, users: DataFrame) -> DataFrame:
+    """Mention edges between account ids: ``dst`` handles replaced by the id of the user who bears the name.
+
+    ``users`` has id, username and fetched_at. Case doesn't matter. A name that several ids have
+    borne belongs to the one fetched last, then to the greatest id. Mentions of unknown names drop out.
+    """
+    require_columns(edges, "src", "dst")
+    require_columns(users, "id", "username", "fetched_at")
+    owners = users.groupBy(F.lower("username").alias("name")).agg(F.max(F.struct("fetched_at", "id"))["id"].alias("owner"))
+    named = edges.select("src", F.lower(F.expr("substring(dst, 2)")).alias("name"))
+    return named.join(owners, "name").select("src", F.col("owner").alias("dst"))
+
+
+def page_rank(pairs: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, max_steps: int = 200) -> DataFrame:
+    """PageRank of every vertex of a weighted graph: name and rank; ranks sum to 1.
+
+    ``pairs`` has src, dst and weight, each pair once. What vertices without outgoing edges hold is
+    shared out to all. Steps repeat until no rank changes by more than ``tolerance`` of itself. Each step
+    is one join and one aggregation, its result is checkpointed, and only two sums reach the driver.
+    """
+    require_columns(pairs, "src", "dst", "weight")
+    ensure_checkpoint_dir(pairs.sparkSession)
+    made = pairs.groupBy("src").agg(F.sum("weight").alias("made"))
+    links = pairs.join(made, "src").select("src", "dst", (F.col("weight") / F.col("made")).alias("share")).checkpoint()
+    names = links.select(F.explode(F.array("src", "dst")).alias("name")).distinct()
+    # At first all vertices are equal: nothing has flowed yet.
+    state = names.select("name", F.lit(0.0).alias("flow"), F.lit(None).cast("double").alias("before")).checkpoint()
+    n = state.count()
+    for _ in range(max_steps):
+        flowed = state.agg(F.sum("flow")).first()[0] or 0.0
+        rank = F.lit((1 - damping * flowed) / max(n, 1)) + damping * F.col("flow")
+        ranks = state.select("name", rank.alias("rank"), "before")
+        change = ranks.agg(F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank"))).first()[0]
+        if n == 0 or change is not None and change <= tolerance:
+            return ranks.select("name", "rank")
+        flows = links.join(ranks.select(F.col("name").alias("src"), "rank"), "src").select(
+            F.col("dst").alias("name"), (F.col("rank") * F.col("share")).alias("flow"), F.lit(None).cast("double").alias("before"))
+        kept = ranks.select("name", F.lit(0.0).alias("flow"), F.col("rank").alias("before"))
+        state = flows.unionAll(kept).groupBy("name").agg(F.sum("flow").alias("flow"), F.max("before").alias("before")).checkpoint()
+    raise RuntimeError(f"ranks did not settle in {max_steps} steps")
+
+
+def account_influence(edges: DataFrame) -> DataFrame:
+    """account_id, mentioners (distinct accounts with an edge to it) and influence (its PageRank) from account edges."""
+    ensure_checkpoint_dir(edges.sparkSession)
+    pairs = mention_pairs(edges).checkpoint()
+    mentioners = pairs.groupBy(F.col("dst").alias("name")).agg(F.count(F.lit(1)).alias("mentioners"))
+    return page_rank(pairs).join(mentioners, "name", "left").select(
+        F.col("name").alias("account_id"), F.coalesce("mentioners", F.lit(0)).cast("long").alias("mentioners"),
+        F.col("rank").alias("influence"))

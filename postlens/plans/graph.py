@@ -9,7 +9,8 @@ from postlens.functions import text as tx
 from postlens.operators import graph as gr
 from postlens.operators.approx import distinct_estimate
 from postlens.operators import sentiment as st
-from postlens.sources import tables
+from postlens.plans.feed import current_posts
+from postlens.sources import search_responses, tables
 
 
 def mention_edges(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,3 +57,13 @@ def approx_hashtag_authors(spark: SparkSession, base_dir: str) -> DataFrame:
     feed = tables.feed_posts(spark, base_dir).select("author_id", "text").where(F.col("author_id").isNotNull())
     tagged = feed.select("author_id", F.explode(tx.hashtags("text")).alias("hashtag"))
     return distinct_estimate(tagged, "hashtag", "author_id", "est_authors")
+
+
+def account_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts by influence in the person-to-person mention network of current posts.
+
+    Handles become account ids through the user records that searches fetched.
+    """
+    users = search_responses.response_users(tables.search_pages(spark, base_dir))
+    edges = gr.mention_edges(current_posts(spark, base_dir, "author_id", "text"), keep=())
+    return gr.account_influence(gr.account_edges(edges, users))

@@ -27,6 +27,8 @@ RESPONSE_SCHEMA = T.StructType([T.StructField("data", T.ArrayType(T.StructType([
     T.StructField("public_metrics", T.StructType([T.StructField(f, T.StringType()) for f in METRIC_FIELDS])),
 ])))])
 
+USERS_SCHEMA = "includes struct<users: array<struct<id: string, username: string>>>"
+
 
 def is_json_object(body: Column) -> Column:
     """Whether a body is exactly one JSON object: as an array's content it must be the only element."""
@@ -80,3 +82,10 @@ def response_posts(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.coalesce(F.col("e.lang"), F.lit(DEFAULT_LANG)).alias("lang"),
         *[F.col(f"e.public_metrics.{f}").try_cast("long").alias(f"public_metrics_{f}") for f in METRIC_FIELDS],
         *keep)
+
+
+def response_users(pages: DataFrame) -> DataFrame:
+    """id, username and fetched_at of each user record in readable 200 pages that has both names."""
+    ok = with_parsed(pages.where(F.col("http_status") == 200)).where(F.col("readable"))
+    users = ok.select("fetched_at", F.inline(F.from_json("body", USERS_SCHEMA)["includes"]["users"]))
+    return users.where(F.col("id").isNotNull() & F.col("username").isNotNull())
