@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
-from heapq import heappop, heappush
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions import text as tx
 from postlens.functions import time as tm
+from postlens.operators import daily
 from postlens.operators import posts as po
 from postlens.operators import sentiment as st
 from postlens.operators import trends as tr
 from postlens.plans import sentiment as sentiment_plans
 from postlens.plans import trends as trend_plans
-from postlens.session import output_dir
+from postlens.session import ensure_checkpoint_dir, output_dir
 from postlens.sources import tables
 
 
@@ -125,63 +121,6 @@ def hashtag_sentiment_trend(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum(F.when(F.col("sentiment_label") == st.NEGATIVE, 1).otherwise(0)).cast("long").alias("negative"))
 
 
-def _trend_changes(counts: pd.DataFrame) -> pd.DataFrame:
-    """One hashtag's total volume and peak velocity from each day on which new counts became known.
-
-    A new count changes the velocity of its own hour and of the next observed one, so only
-    those are computed anew. The peak is the top of a heap whose outdated entries are skipped.
-    """
-    hours, volume, velocity, peaks, found = [], {}, {}, [], []
-    for day, new in counts.groupby("known_day"):
-        for hour, n in zip(new["hour"].tolist(), new["n"].tolist()):
-            if hour not in volume:
-                insort(hours, hour)
-            volume[hour] = volume.get(hour, 0) + n
-        for hour in new["hour"].tolist():
-            at = bisect_left(hours, hour)
-            for i in range(at, min(at + 2, len(hours))):
-                velocity[hours[i]] = volume[hours[i]] - volume[hours[i - 1]] if i else 0
-                heappush(peaks, (-velocity[hours[i]], hours[i]))
-        while -peaks[0][0] != velocity[peaks[0][1]]:
-            heappop(peaks)
-        found.append((day, int(new["n"].sum()), -peaks[0][0]))
-    out = pd.DataFrame(found, columns=["day", "total_volume", "peak_velocity"])
-    out["total_volume"] = out["total_volume"].cumsum()
-    return out.assign(hashtag=counts["hashtag"].iloc[0], until=np.append(out["day"].to_numpy()[1:] - 1, np.iinfo("i4").max))
-
-
-def daily_snapshots(feed: DataFrame, n: int = 10) -> DataFrame:
-    """Top n trending hashtags as known at the end of each UTC day.
-
-    A row is known at the end of day d when both its creation and its arrival
-    fall on or before d. Occurrences are counted per (hashtag, hour, first
-    day known) with map-side partial counts, so a hashtag's group holds a few
-    rows an hour however many posts carry it. Each group is read through once, in the
-    order in which its counts became known; its results hold until the next change and are
-    repeated for the days between. The top n per day come from a ranking window with a
-    row limit applied before the last exchange.
-    """
-    tr.require_columns(feed, "text", "created_at", "ingested_at")
-    timed = feed.select("text", "ingested_at", tm.parse_created_at("created_at").alias("created_ts")).where(
-        F.col("created_ts").isNotNull() & F.col("ingested_at").isNotNull())
-    exploded = timed.select("created_ts", "ingested_at", F.explode_outer(tx.hashtags("text")).alias("hashtag"))
-    known = exploded.select(
-        tr.default_hashtag("hashtag").alias("hashtag"),
-        F.unix_seconds(tm.floor_hours("created_ts")).alias("hour"),
-        F.unix_date(F.greatest(tm.utc_date("created_ts"), tm.utc_date("ingested_at"))).alias("known_day"),
-        F.unix_date(tm.utc_date("created_ts")).alias("created_day"))
-    last_day = known.select(F.max("created_day")).scalar()
-    counts = known.groupBy("hashtag", "hour", "known_day").agg(F.count(F.lit(1)).alias("n"))
-    changes = counts.groupBy("hashtag").applyInPandas(
-        _trend_changes, "hashtag string, day int, until int, total_volume long, peak_velocity long")
-    days = F.explode(F.sequence(F.col("day"), F.least(F.col("until"), last_day)))
-    summary = changes.where(F.col("day") <= last_day).select(
-        "hashtag", "total_volume", "peak_velocity", days.alias("day")).withColumn("day", F.date_from_unix_date("day"))
-    rank_w = Window.partitionBy("day").orderBy(F.col("peak_velocity").desc(), F.col("hashtag").asc())
-    ranked = summary.withColumn("rank", F.row_number().over(rank_w).cast("int")).where(F.col("rank") <= n)
-    return ranked.select("day", "rank", "hashtag", "total_volume", "peak_velocity")
-
-
 def daily_trending_snapshots(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                              n: int = 10) -> DataFrame:
     """Write one top-n snapshot per day (partitioned by day) and return them as read back.
@@ -189,7 +128,11 @@ def daily_trending_snapshots(spark: SparkSession, base_dir: str, out_dir: str |
     A rerun replaces all snapshots, so days that the feed no longer holds disappear.
     """
     target = out_dir or output_dir(spark, "daily_trending_snapshots", base_dir)
-    snaps = daily_snapshots(tables.feed_posts(spark, base_dir), n)
+    ensure_checkpoint_dir(spark)
+    counts = daily.known_counts(tables.feed_posts(spark, base_dir)).checkpoint()
+    first, last = counts.agg(F.min("known_day"), F.floor(F.max("hour") / 24)).first()
+    # Without posts there are no days.
+    snaps = daily.daily_top(counts, first or 0, -1 if last is None else last, n)
     (snaps.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("day").parquet(target))
     return spark.read.schema(snaps.schema).parquet(target).select(*snaps.columns)

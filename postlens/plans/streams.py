@@ -79,3 +79,11 @@ def stream_sentiment_by_hour(spark: SparkSession, base_dir: str, run_dir: str |
                                              tables.sentiment_words(spark, base_dir),
                                              tables.valence_shifters(spark, base_dir), table, ck))
     return fs.sentiment_by_hour(spark, table)
+
+
+def stream_daily_trending_snapshots(spark: SparkSession, base_dir: str, run_dir: str | None = None,
+                                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """The ten hashtags rising fastest at the end of each day, emitted once rows land after it."""
+    table, ck = _dirs(spark, "stream_daily_trending_snapshots", run_dir)
+    fs.run_to_end(fs.start_daily_snapshots(fs.feed_stream(spark, feed_glob(base_dir), max_files_per_trigger), table, ck))
+    return fs.daily_snapshots(spark, table)

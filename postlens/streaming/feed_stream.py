@@ -3,14 +3,11 @@
 The feed is read with ``readStream`` and a declared schema. Appending jobs
 (cleaned posts, mention edges) use the Parquet file sink, whose commit log
 makes every micro-batch land exactly once across restarts. Jobs that keep a
-table up to date (current post versions, hourly hashtag volume, the trend
-table) use ``foreachBatch``: each micro-batch writes its partial result under
-``batch=<id>`` with dynamic partition overwrite, so a batch replayed after a
-failure replaces its own earlier write, and the current table is a merge of
-the partials (sums, minima, latest-by-time) that does not depend on how the
-stream was cut into batches. Hourly sentiment keeps its running totals in
-Spark's state store (a streaming aggregation in update mode) and writes the
-changed totals of each micro-batch the same idempotent way.
+table up to date use ``foreachBatch``: each micro-batch adds its partial result
+to a ``MergedTable``, which does not depend on how the stream was cut into batches
+and does not grow with their number. Rows that are emitted once (final hours,
+closed days) are written as one part per batch; a batch that runs again after a
+failure replaces its part.
 
 Lateness for the hourly volume follows a per-row rule on arrival time: a row
 counts when it lands at most two hours after its hour ends; later rows are
@@ -22,22 +19,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from postlens.functions import text as tx
 from postlens.functions import time as tm
+from postlens.operators import daily
 from postlens.operators import graph as gr
 from postlens.operators import sentiment as st
 from postlens.operators import trends as tr
 from postlens.sources.tables import FEED_POSTS_SCHEMA
+from postlens.streaming.merged_table import MergedTable, read_or_empty, replace_part
 
 GRACE_HOURS = 2
-# Every this many micro-batches a partials log (hourly volume, post versions)
-# is folded into a compacted snapshot; readers take the snapshot plus the
-# partials written after it.
+# Every this many micro-batches the partial results of a table are merged into a snapshot.
 COMPACT_EVERY = 20
 
 
@@ -65,26 +61,6 @@ def _start(df: DataFrame, checkpoint: str, sink: Callable | None = None, out: st
     return writer.format("parquet").outputMode("append").start(out)
 
 
-def write_partial(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's partial result under batch=<id>, replacing an earlier attempt."""
-    (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
-
-
-# Conditions that mean a log has no files yet; anything else is a fault of the log itself.
-NOTHING_WRITTEN = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
-
-
-def read_partials(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All partials written so far (empty with the given schema when none are)."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() not in NOTHING_WRITTEN:
-            raise
-        return spark.createDataFrame([], schema + ", batch bigint")
-
-
 # ------------------------------------------------------------------ appending jobs
 
 def clean_posts_stream(stream: DataFrame, emoji_df: DataFrame) -> DataFrame:
@@ -126,20 +102,40 @@ _VERSIONS_SCHEMA = ("id string, v struct<author_id:string,text:string,created_at
                     "first_ingested_at timestamp")
 
 
+def _versions(spark: SparkSession, table: str) -> MergedTable:
+    return MergedTable(spark, table, _VERSIONS_SCHEMA, _merge_versions, COMPACT_EVERY)
+
+
 def start_post_upsert(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep per-batch latest versions of each id, idempotently, under ``table`` (compacted periodically)."""
+    """Keep the latest version of each id under ``table``."""
+    versions = _versions(stream.sparkSession, table)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_partial(_version_partial(batch), table, batch_id)
-        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
-            compact_log(batch.sparkSession, table, _VERSIONS_SCHEMA, _merge_versions, batch_id)
+        versions.add(_version_partial(batch), batch_id)
+        versions.fold(batch_id)
+
     return _start(stream, checkpoint, sink=sink, available_now=available_now)
 
 
 def current_versions(spark: SparkSession, table: str) -> DataFrame:
     """The upserted table: latest version per id, total deliveries and first arrival."""
-    merged = merged_log(spark, table, _VERSIONS_SCHEMA, _merge_versions)
     cols = [f.name for f in FEED_POSTS_SCHEMA.fields if f.name != "id"]
-    return merged.select("id", *[F.col("v." + c).alias(c) for c in cols], "deliveries", "first_ingested_at")
+    return _versions(spark, table).read().select("id", *[F.col("v." + c).alias(c) for c in cols], "deliveries", "first_ingested_at")
+
+
+# ------------------------------------------------------------------ arrival progress
+
+def advance(spark: SparkSession, path: str, batch: DataFrame, batch_id: int) -> tuple[int | None, int | None]:
+    """The last arrival (microseconds since 1970) before this batch and up to it; the latter is recorded.
+
+    The records of two batches are kept, so a batch that runs again finds the same beginning.
+    """
+    earlier = read_or_empty(spark, path, "batch bigint, seen bigint, place int").where(F.col("batch") < batch_id)
+    before = earlier.agg(F.max("seen")).first()[0]
+    arrived = batch.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
+    now = max((x for x in (before, arrived) if x is not None), default=None)
+    replace_part(spark.createDataFrame([(batch_id, now)], "batch bigint, seen bigint"), path, "place", batch_id % 2)
+    return before, now
 
 
 # ------------------------------------------------------------------ hourly hashtag volume
@@ -155,136 +151,132 @@ def _tagged_rows(batch: DataFrame) -> DataFrame:
 
 
 VOLUME_SCHEMA = "hashtag string, date timestamp, volume bigint"
+LATE_SCHEMA = "hashtag string, late_rows bigint"
 
 
-def _volume_sink(volume_path: str, late_path: str, progress_path: str, final_path: str | None = None):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        before = read_partials(spark, progress_path, "seen_until timestamp").where(
-            F.col("batch") < batch_id).select(F.max("seen_until")).first()[0]
-        rows = _tagged_rows(batch).persist()
-        write_partial(rows.where("on_time").groupBy("hashtag", "date").agg(F.count(F.lit(1)).alias("volume")),
-                      volume_path, batch_id)
-        write_partial(rows.where(~F.col("on_time")).groupBy("hashtag").agg(F.count(F.lit(1)).alias("late_rows")),
-                      late_path, batch_id)
-        seen = batch.agg(F.max("ingested_at").alias("seen_until"))
-        write_partial(seen, progress_path, batch_id)
-        rows.unpersist()
-        if final_path is not None:
-            now = read_partials(spark, progress_path, "seen_until timestamp").select(F.max("seen_until")).first()[0]
-            if now is not None and (before is None or now > before):
-                # Rows may still arrive at the deadline itself. Hours whose deadline lies
-                # before this batch's last arrival can't change any more: emit them once.
-                deadline = F.col("date") + F.make_interval(hours=F.lit(GRACE_HOURS + 1))
-                closing = deadline < F.lit(now)
-                if before is not None:
-                    closing = closing & (deadline >= F.lit(before))
-                write_partial(_merged_volume(spark, volume_path).where(closing), final_path, batch_id)
-        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
-            compact_log(spark, volume_path, VOLUME_SCHEMA, _sum_volume, batch_id)
-    return sink
-
+def _volume(spark: SparkSession, table: str) -> MergedTable:
+    return MergedTable(spark, f"{table}/volume", VOLUME_SCHEMA, lambda parts: parts.groupBy("hashtag", "date").agg(
+        F.sum("volume").cast("long").alias("volume")), COMPACT_EVERY)
 
-def start_hashtag_volume(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Count on-time hashtag occurrences per hour, late rows per hashtag, and arrival progress."""
-    sink = _volume_sink(f"{table}/volume", f"{table}/late", f"{table}/progress", f"{table}/final")
-    return _start(stream, checkpoint, sink=sink, available_now=available_now)
-
-
-def emitted_hours(spark: SparkSession, table: str) -> DataFrame:
-    """Hours emitted as final, each exactly once, with their final volume."""
-    return read_partials(spark, f"{table}/final", VOLUME_SCHEMA).drop("batch")
 
+def _late(spark: SparkSession, table: str) -> MergedTable:
+    return MergedTable(spark, f"{table}/late", LATE_SCHEMA, lambda parts: parts.groupBy("hashtag").agg(
+        F.sum("late_rows").cast("long").alias("late_rows")), COMPACT_EVERY)
 
-def _read_compacted(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path + "_compacted")
-    except AnalysisException:
-        return None
 
+def _deadline() -> Column:
+    """The last moment, in microseconds since 1970, at which a row of the hour ``date`` is on time."""
+    return F.unix_micros("date") + (GRACE_HOURS + 1) * tm.MICROS_PER_HOUR
 
-def merged_log(spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame],
-               upto: int | None = None) -> DataFrame:
-    """Merge a partials log: the latest compacted snapshot plus the partials written after it.
 
-    ``merge`` combines rows of the partials' own shape (it must be
-    associative, like sums, minima or latest-by-time), so a snapshot is just
-    one more partial.
-    """
-    parts = read_partials(spark, path, schema)
-    if upto is not None:
-        parts = parts.where(F.col("batch") <= upto)
-    snaps = _read_compacted(spark, path)
-    if snaps is not None:
-        if upto is not None:
-            snaps = snaps.where(F.col("upto") <= upto)
-        latest = snaps.select(F.max("upto")).first()[0]
-        if latest is not None:
-            parts = parts.where(F.col("batch") > latest).drop("batch").unionByName(
-                snaps.where(F.col("upto") == latest).drop("upto"))
-    return merge(parts.drop("batch") if "batch" in parts.columns else parts)
+def _start_volume(stream: DataFrame, table: str, checkpoint: str, available_now: bool, emit_final: bool) -> StreamingQuery:
+    spark = stream.sparkSession
+    volume, late = _volume(spark, table), _late(spark, table)
 
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = _tagged_rows(batch).groupBy("hashtag", "date", "on_time").agg(F.count(F.lit(1)).alias("volume")).persist()
+        volume.add(rows.where("on_time").select("hashtag", "date", "volume"), batch_id)
+        late.add(rows.where(~F.col("on_time")).groupBy("hashtag").agg(F.sum("volume").alias("late_rows")), batch_id)
+        rows.unpersist()
+        before, now = advance(spark, f"{table}/progress", batch, batch_id)
+        if emit_final and now != before:
+            # Rows may still arrive at the deadline itself. Hours whose deadline lies
+            # before this batch's last arrival can't change any more: emit them once.
+            closing = (_deadline() < now) & (_deadline() >= (0 if before is None else before))
+            replace_part(volume.read().where(closing), f"{table}/final", "batch", batch_id)
+        volume.fold(batch_id)
+        late.fold(batch_id)
 
-def compact_log(spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame],
-                batch_id: int) -> None:
-    """Fold all partials up to this batch into a snapshot ``upto=<batch_id>`` (idempotent)."""
-    merged = merged_log(spark, path, schema, merge, upto=batch_id)
-    (merged.withColumn("upto", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("upto").parquet(path + "_compacted"))
+    return _start(stream, checkpoint, sink=sink, available_now=available_now)
 
 
-def _sum_volume(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("hashtag", "date").agg(F.sum("volume").cast("long").alias("volume"))
+def start_hashtag_volume(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Count on-time hashtag occurrences per hour, late rows per hashtag, and emit hours that are final."""
+    return _start_volume(stream, table, checkpoint, available_now, emit_final=True)
 
 
-def _merged_volume(spark: SparkSession, volume_path: str) -> DataFrame:
-    return merged_log(spark, volume_path, VOLUME_SCHEMA, _sum_volume)
+def emitted_hours(spark: SparkSession, table: str) -> DataFrame:
+    """Hours emitted as final, each exactly once, with their final volume."""
+    return read_or_empty(spark, f"{table}/final", f"{VOLUME_SCHEMA}, batch int").drop("batch")
 
 
 def hourly_volume(spark: SparkSession, table: str, final_only: bool = False) -> DataFrame:
     """hashtag, date, volume merged over batches; optionally only hours that can no longer change."""
-    vol = _merged_volume(spark, f"{table}/volume")
+    volume = _volume(spark, table).read()
     if final_only:
-        seen = read_partials(spark, f"{table}/progress", "seen_until timestamp").select(F.max("seen_until")).scalar()
-        deadline = F.col("date") + F.make_interval(hours=F.lit(GRACE_HOURS + 1))
-        vol = vol.where(deadline < seen)
-    return vol
+        seen = read_or_empty(spark, f"{table}/progress", "batch bigint, seen bigint, place int").select(F.max("seen")).scalar()
+        volume = volume.where(_deadline() < seen)
+    return volume
 
 
 def late_rows(spark: SparkSession, table: str) -> DataFrame:
     """Rows set aside as too late, per hashtag."""
-    return read_partials(spark, f"{table}/late", "hashtag string, late_rows bigint").groupBy("hashtag").agg(
-        F.sum("late_rows").cast("long").alias("late_rows"))
+    return _late(spark, table).read()
 
 
 # ------------------------------------------------------------------ trend table
 
-def start_trend_metrics(stream: DataFrame, table: str, checkpoint: str, threshold: float = 0.95,
-                        available_now: bool = True) -> StreamingQuery:
-    """Keep volume per hour and, for every hashtag a batch touches, its recomputed trend rows."""
+def start_trend_metrics(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep every hashtag's hourly volume, from which ``current_trend`` derives the trend table."""
+    return _start_volume(stream, table, checkpoint, available_now, emit_final=False)
+
+
+def current_trend(spark: SparkSession, table: str, threshold: float = 0.95) -> DataFrame:
+    """The trend table of all on-time rows so far.
+
+    Any new hour can change the spikes of a hashtag's whole history, so they are worked out when they are read.
+    """
+    trend = tr.hashtag_spikes(tr.hashtag_velocity(hourly_volume(spark, table)), threshold)
+    return trend.select("hashtag", "date", "volume", "velocity", "spike")
+
+
+# ------------------------------------------------------------------ daily rankings
+
+def start_daily_snapshots(stream: DataFrame, table: str, checkpoint: str, n: int = 10, available_now: bool = True) -> StreamingQuery:
+    """Emit each day's ``n`` fastest rising hashtags once, as soon as a row lands after the day's end.
+
+    Counts per hashtag and hour are kept. Once a day is closed, those known by then are
+    summed up, so the history holds one row per hashtag and hour.
+    """
     spark = stream.sparkSession
-    volume_sink = _volume_sink(f"{table}/volume", f"{table}/late", f"{table}/progress")
+    counts = MergedTable(spark, f"{table}/counts", daily.COUNTS_SCHEMA, daily.sum_counts, COMPACT_EVERY)
+    day_of = lambda micros: micros // (24 * tm.MICROS_PER_HOUR)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        volume_sink(batch, batch_id)
-        touched = _tagged_rows(batch).where("on_time").select("hashtag").distinct()
-        history = _merged_volume(spark, f"{table}/volume").join(touched, "hashtag", "left_semi")
-        trend = tr.hashtag_spikes(tr.hashtag_velocity(history), threshold)
-        write_partial(trend.select("hashtag", "date", "volume", "velocity", "spike"), f"{table}/trend", batch_id)
+        counts.add(daily.known_counts(batch), batch_id)
+        before, now = advance(spark, f"{table}/progress", batch, batch_id)
+        known = counts.read()
+        first = known.agg(F.min("known_day")).first()[0] if before is None else day_of(before)
+        if first is not None and now is not None and first < day_of(now):
+            replace_part(daily.daily_top(known, first, day_of(now) - 1, n), f"{table}/days", "batch", batch_id)
+        if before is None:
+            counts.fold(batch_id)
+        else:
+            # Days closed before this batch are never ranked again, even if it runs once more.
+            closed = F.lit(day_of(before) - 1).cast("int")
+            counts.fold(batch_id, lambda rows: daily.sum_counts(rows.withColumn("known_day", F.greatest("known_day", closed))))
 
     return _start(stream, checkpoint, sink=sink, available_now=available_now)
 
 
-def current_trend(spark: SparkSession, table: str) -> DataFrame:
-    """Each hashtag's rows from the latest batch that recomputed it."""
-    parts = read_partials(spark, f"{table}/trend",
-                          "hashtag string, date timestamp, volume bigint, velocity bigint, spike string")
-    latest = parts.groupBy("hashtag").agg(F.max("batch").alias("batch"))
-    return parts.join(latest, ["hashtag", "batch"]).select("hashtag", "date", "volume", "velocity", "spike")
+def daily_snapshots(spark: SparkSession, table: str) -> DataFrame:
+    """day, rank, hashtag, total_volume and peak_velocity of every closed day."""
+    schema = "day date, rank int, hashtag string, total_volume bigint, peak_velocity bigint, batch int"
+    return read_or_empty(spark, f"{table}/days", schema).select(*daily.SNAPSHOT_COLUMNS)
 
 
 # ------------------------------------------------------------------ hourly sentiment
 
+def _latest_totals(parts: DataFrame) -> DataFrame:
+    totals = F.struct("posts", "score_sum", "scored", "as_of")
+    return parts.groupBy("hour", "sentiment_label").agg(F.max_by(totals, "as_of").alias("t")).select("hour", "sentiment_label", "t.*")
+
+
+def _sentiment(spark: SparkSession, table: str) -> MergedTable:
+    schema = "hour timestamp, sentiment_label string, posts bigint, score_sum double, scored bigint, as_of bigint"
+    return MergedTable(spark, table, schema, _latest_totals, COMPACT_EVERY)
+
+
 def start_sentiment_by_hour(stream: DataFrame, emoji_df: DataFrame, lexicon_df: DataFrame, shifters_df: DataFrame,
                             table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Running rows and score sums per creation hour and label, kept in Spark's state store.
@@ -292,7 +284,7 @@ def start_sentiment_by_hour(stream: DataFrame, emoji_df: DataFrame, lexicon_df:
     Scoring is a stateless projection of each landed row; the aggregation
     keeps one state row per (hour, label), so late rows update their old
     hour. In update mode each micro-batch hands over the new totals of the
-    keys it changed, which are written under batch=<id> (replays overwrite).
+    keys it changed, and the latest totals of each key are kept.
     """
     replacements = tx.emoji_replacements(emoji_df)
     dicts = st.Dictionaries(lexicon_df, shifters_df)
@@ -304,8 +296,11 @@ def start_sentiment_by_hour(stream: DataFrame, emoji_df: DataFrame, lexicon_df:
         F.count(F.lit(1)).alias("posts"), F.sum("sentiment_score").alias("score_sum"),
         F.count("sentiment_score").alias("scored"))
 
+    kept = _sentiment(stream.sparkSession, table)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_partial(batch, table, batch_id)
+        kept.add(batch.withColumn("as_of", F.lit(batch_id).cast("long")), batch_id)
+        kept.fold(batch_id)
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -314,9 +309,5 @@ def start_sentiment_by_hour(stream: DataFrame, emoji_df: DataFrame, lexicon_df:
 
 def sentiment_by_hour(spark: SparkSession, table: str) -> DataFrame:
     """hour, sentiment_label, posts and mean score: each key's latest running totals."""
-    parts = read_partials(spark, table, "hour timestamp, sentiment_label string, posts bigint, "
-                                        "score_sum double, scored bigint")
-    latest = parts.groupBy("hour", "sentiment_label").agg(
-        F.max_by(F.struct("posts", "score_sum", "scored"), "batch").alias("t"))
-    return latest.select("hour", "sentiment_label", F.col("t.posts").cast("long").alias("posts"),
-                         (F.col("t.score_sum") / F.col("t.scored")).alias("mean_score"))
+    return _sentiment(spark, table).read().select(
+        "hour", "sentiment_label", F.col("posts").cast("long").alias("posts"), (F.col("score_sum") / F.col("scored")).alias("mean_score"))

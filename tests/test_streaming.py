@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens.operators import posts as po
-from postlens.plans import graph, streams, text, trends
+from postlens.operators import trends as tr
+from postlens.plans import feed, graph, streams, text, trends
 from postlens.sources import tables
 from postlens.streaming import feed_stream as fs
+from postlens.streaming.merged_table import MergedTable
 from tests.oracle import differences
 
 
@@ -136,8 +138,53 @@ def test_compacted_volume_log_gives_the_same_tables(spark, sf0001, landed, scrat
     os.makedirs(inbox)
     _land(landed, 4, inbox)
     fs.run_to_end(fs.start_trend_metrics(fs.feed_stream(spark, inbox, 1), f"{scratch}/t", f"{scratch}/ck"))
-    assert os.path.isdir(f"{scratch}/t/volume_compacted")
+    assert os.path.isdir(f"{scratch}/t/volume/snapshots")
     one = streams.stream_trend_metrics(spark, sf0001, run_dir=f"{scratch}/one")
     assert differences(fs.current_trend(spark, f"{scratch}/t").toPandas(), one.toPandas()) is None
     vol = fs.hourly_volume(spark, f"{scratch}/t").toPandas()
     assert differences(vol, fs.hourly_volume(spark, f"{scratch}/one/table").toPandas()) is None
+
+
+@pytest.mark.parametrize("compact_every", [20, 1])
+def test_closed_days_are_ranked_once(spark, sf0001, landed, scratch, monkeypatch, compact_every):
+    monkeypatch.setattr(fs, "COMPACT_EVERY", compact_every)
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    start = lambda: fs.run_to_end(fs.start_daily_snapshots(fs.feed_stream(spark, inbox, 1), f"{scratch}/d", f"{scratch}/ck"))
+    _land(landed, 2, inbox)
+    start()
+    early = fs.daily_snapshots(spark, f"{scratch}/d").collect()
+    _land(landed, 4, inbox)
+    start()
+    found = fs.daily_snapshots(spark, f"{scratch}/d").collect()
+    assert early and set(early) < set(found) and len(set(found)) == len(found)
+    one = streams.stream_daily_trending_snapshots(spark, sf0001, run_dir=f"{scratch}/one").collect()
+    assert sorted(found) == sorted(one)
+    batch = feed.daily_trending_snapshots(spark, sf0001, out_dir=f"{scratch}/batch").collect()
+    days = {r.day for r in found} & {r.day for r in batch}
+    assert sorted(r for r in found if r.day in days) == sorted(r for r in batch if r.day in days) != []
+    # The day of the last arrival is still open; the one before is closed.
+    posts = tables.feed_posts(spark, sf0001)
+    last = posts.agg(F.to_date(F.max("ingested_at")) - F.expr("interval 1 day")).first()[0]
+    assert max(r.day for r in found) == last
+    known = posts.where((trends.tm.parse_created_at("created_at") < F.lit(last) + F.expr("interval 1 day")) & (
+        F.col("ingested_at") < F.lit(last) + F.expr("interval 1 day")))
+    top = tr.top_trending(tr.hashtag_summary(tr.trend_metrics(known))).collect()
+    assert [(r.rank, r.hashtag, r.total_volume, r.peak_velocity) for r in top] == sorted(tuple(r)[1:] for r in found if r.day == last)
+
+
+def test_storage_follows_the_table_not_the_batches(spark, scratch):
+    total = lambda parts: parts.groupBy("key").agg(F.sum("n").cast("long").alias("n"))
+    batch = lambda i: spark.createDataFrame([(i % 3, 1), (9, i)], "key long, n long")
+    files = lambda: sum(len(names) for _, _, names in os.walk(scratch))
+    sizes = []
+    for i in range(12):
+        # Every batch is stored by a new object, and some run twice, as after a restart.
+        for _ in range(1 + i % 2):
+            table = MergedTable(spark, f"{scratch}/table", "key long, n long", total, every=2)
+            table.add(batch(i).coalesce(1), i)
+            table.fold(i)
+        assert {r.key: r.n for r in table.read().collect()} == {
+            9: sum(range(i + 1)), **{k: len(range(k, i + 1, 3)) for k in range(3) if k <= i}}
+        sizes.append(files())
+    assert max(sizes[6:]) <= max(sizes[:6])
