@@ -3,8 +3,8 @@
 The corpus is scanned shard by shard, round and round, and phrases of all lengths are
 counted in the same scans. A phrase joins once both phrases that it extends, its words but
 the last and its words but the first, have been seen often enough, and leaves after one full
-cycle. These scans read hashed words and only find which phrases are frequent, as bitmaps of
-fixed size that may let a few others pass. A last scan of the texts counts those exactly.
+cycle. These scans read hashed words and only find which phrases are frequent, with counters and
+bitmaps of fixed size that may let others pass. A last scan of the texts counts those exactly.
 """
 
 from __future__ import annotations
@@ -22,9 +22,10 @@ from postlens.llm.storage import materialize
 from postlens.session import new_run_dir
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
-# Bits of each bitmap of frequent phrases: 8 MB, a task holds up to four.
-FILTER_BITS = 1 << 26
-BITMAP_BYTES = 4096
+# Each length has about a counter per word of the corpus, in slices, but never more than 1024 slices.
+# A bitmap with a bit per counter then takes 8 MB at most, and a task holds up to four.
+SLICE, MOST_SLICES = 1 << 16, 1 << 10
+COUNTERS = "size int, slice int, places binary, counts binary"
 BLOCK_WORDS = 250_000
 # Bounds on what a task counts at once: words in a row, and distinct words.
 WORDS_HELD, VOCABULARY_HELD = 4_000_000, 500_000
@@ -69,7 +70,7 @@ def frequent_starts(hashes: np.ndarray, filters: list[np.ndarray]) -> list[np.nd
         if n > 1:
             starts = starts[:-1] & starts[1:]
         at = np.flatnonzero(starts)
-        place = phrase_keys(hashes, n)[at] & np.uint64(FILTER_BITS - 1)
+        place = phrase_keys(hashes, n)[at] & np.uint64(8 * len(bits) - 1)
         starts = np.zeros(len(starts), bool)
         starts[at] = bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1
         out.append(starts)
@@ -89,7 +90,7 @@ def _hashed_blocks(texts: DataFrame, shards: int) -> DataFrame:
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         by_language: dict[str, WordHashes] = {}
         shard, parts, held = TaskContext.get().partitionId(), [], 0
-        give = lambda: pd.DataFrame({"shard": [shard % shards], "hashes": [np.concatenate(parts).astype("<u4").tobytes()]})
+        give = lambda: pd.DataFrame({"shard": [shard % shards], "n_words": [held], "hashes": [np.concatenate(parts).astype("<u4").tobytes()]})
         for batch in batches:
             for language, text in zip(batch["lang"], batch["text"]):
                 if language not in by_language:
@@ -106,37 +107,66 @@ def _hashed_blocks(texts: DataFrame, shards: int) -> DataFrame:
             yield give()
 
     path = new_run_dir(texts.sparkSession, "phrase_shards")
-    texts.mapInPandas(pack, "shard int, hashes binary").write.partitionBy("shard").parquet(path)
-    return texts.sparkSession.read.schema("hashes binary, shard int").parquet(path)
-
-
-def _bitmap(counts: DataFrame, least: int) -> np.ndarray:
-    """The bitmap of all keys that were counted ``least`` times; its size doesn't depend on how many there are."""
-    place = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
-    rows = counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).groupBy(
-        F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
-    out = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in rows:
-        out[(row.bucket - 1) * BITMAP_BYTES : row.bucket * BITMAP_BYTES] = np.frombuffer(row.bits, np.uint8)
-    return out
+    texts.mapInPandas(pack, "shard int, n_words long, hashes binary").write.partitionBy("shard").parquet(path)
+    return texts.sparkSession.read.schema("n_words long, hashes binary, shard int").parquet(path)
+
+
+def _sliced(size: int, keys: np.ndarray, least: int, slices: int) -> pd.DataFrame:
+    """How often each counter is met, one row per slice of the counters."""
+    places, n = np.unique((keys & np.uint64(slices * SLICE - 1)).astype(np.uint32), return_counts=True)
+    kind = np.min_scalar_type(least)
+    edges = np.searchsorted(places, np.arange(slices + 1) * SLICE)
+    filled = np.flatnonzero(np.diff(edges))
+    return pd.DataFrame({
+        "size": size, "slice": filled, "places": [(places[edges[i] : edges[i + 1]] % SLICE).astype(np.uint16).tobytes() for i in filled],
+        "counts": [np.minimum(n[edges[i] : edges[i + 1]], least).astype(kind).tobytes() for i in filled]}).astype({"places": object, "counts": object})
+
+
+def _summed(rows: DataFrame, least: int) -> DataFrame:
+    """All counters of each slice, added up to ``least``, and which of them reached it.
+
+    A task streams through its sorted rows and holds one slice of counters, however many rows there are.
+    """
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kind, own, counters = np.min_scalar_type(least), None, np.zeros(SLICE, np.uint32)
+        give = lambda: pd.DataFrame({"size": [own[0]], "slice": [own[1]], "places": [b""], "counts": [counters.astype(kind).tobytes()],
+                                     "bits": [np.packbits(counters >= least, bitorder="little").tobytes()]})
+        for batch in batches:
+            for size, part, places, counts in batch[["size", "slice", "places", "counts"]].itertuples(index=False):
+                if own != (size, part):
+                    if own is not None:
+                        yield give()
+                    own, counters = (size, part), np.zeros(SLICE, np.uint32)
+                # Rows of earlier sums hold all counters and name no places.
+                counters[np.frombuffer(places, np.uint16) if places else slice(None)] += np.frombuffer(counts, kind)
+                np.minimum(counters, least, out=counters)
+        if own is not None:
+            yield give()
+
+    return rows.repartition("size", "slice").sortWithinPartitions("size", "slice").mapInPandas(add, f"{COUNTERS}, bits binary")
 
 
 def frequent_filters(texts: DataFrame, longest: int, least: int, shards: int) -> list[np.ndarray]:
-    """A bitmap per length that lets every phrase pass that occurs ``least`` times in ``texts`` (lang, text)."""
+    """A bitmap per length that lets every phrase pass that occurs ``least`` times in ``texts`` (lang, text).
+
+    Phrases are counted by hash in a fixed number of counters, which are never too low.
+    """
     session = texts.sparkSession
     blocks = _hashed_blocks(texts, shards)
-    filters = [np.zeros(FILTER_BITS // 8, np.uint8)] * longest
+    n_words = blocks.agg(F.sum("n_words")).first()[0] or 1
+    slices = min(MOST_SLICES, 1 << (-(-n_words // SLICE) - 1).bit_length())
+    filters = [np.zeros(slices * SLICE // 8, np.uint8) for _ in range(longest)]
     history: list[list[np.ndarray]] = []
-    counted: dict[int, DataFrame] = {}
+    counters = None
     for step in range(longest * shards):
-        history.append(list(filters))
+        history.append([bits.copy() for bits in filters[: longest - 1]])
         # Words are complete after one cycle, and each longer phrase at most one cycle after those in it.
         sizes = [n for n in range(1, longest + 1) if n - 1 <= step < n * shards]
-        before = history[step - shards] if step >= shards else None
-        shared = session.sparkContext.broadcast((filters[: longest - 1], before and before[: longest - 1]))
+        shared = session.sparkContext.broadcast((history[step], history[step - shards] if step >= shards else None))
 
         def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             now, done = shared.value
+            held: dict[int, list[np.ndarray]] = {size: [] for size in sizes}
             for batch in batches:
                 for block in batch["hashes"]:
                     hashes = np.frombuffer(block, "<u4").astype(np.uint64)
@@ -145,17 +175,22 @@ def frequent_filters(texts: DataFrame, longest: int, least: int, shards: int) ->
                         if done is not None:
                             # What was open a full cycle ago has met every shard.
                             starts &= ~open_starts(hashes, done, size)
-                        keys, n = np.unique(phrase_keys(hashes, size)[starts], return_counts=True)
-                        yield pd.DataFrame({"size": size, "key": keys.view(np.int64), "n": n})
-
-        found = materialize(blocks.where(F.col("shard") == step % shards).mapInPandas(count, "size int, key long, n long").groupBy(
-            "size", "key").agg(F.sum("n").alias("n")), "phrase_keys")
-        for size in sizes:
-            own = found.where(F.col("size") == size).select("key", "n")
-            counted[size] = counted[size].unionAll(own) if size in counted else own
-            if size < longest or step == longest * shards - 1:
-                filters[size - 1] = _bitmap(counted[size], least)
-        shared.unpersist()
+                        held[size].append(phrase_keys(hashes, size)[starts])
+                        if sum(map(len, held[size])) > WORDS_HELD:
+                            yield _sliced(size, np.concatenate(held[size]), least, slices)
+                            held[size] = []
+            for size, keys in held.items():
+                if keys:
+                    yield _sliced(size, np.concatenate(keys), least, slices)
+
+        found = blocks.where(F.col("shard") == step % shards).mapInPandas(count, COUNTERS)
+        if counters is not None:
+            found = found.unionAll(counters.where(F.col("size").isin(sizes)).drop("bits"))
+        counters = materialize(_summed(found, least), "phrase_counters")
+        for row in counters.select("size", "slice", "bits").toLocalIterator():
+            filters[row.size - 1][row.slice * SLICE // 8 : (row.slice + 1) * SLICE // 8] = np.frombuffer(row.bits, np.uint8)
+        # The counters are stored: nothing reads these bitmaps again.
+        shared.destroy()
     return filters
 
 
