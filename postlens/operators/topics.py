@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens.operators.trends import require_columns
-from postlens.session import ensure_checkpoint_dir
+from postlens.session import ensure_checkpoint_dir, new_run_dir
 
 _ROW_BITS = 33
 
@@ -84,13 +84,20 @@ def fit_lda(features: DataFrame, k: int = 5, seed: int = 1234, max_iter: int = 1
 
 
 def topic_term_weights(model: LocalLDAModel, vocab: DataFrame) -> DataFrame:
-    """Long table of topic (from 1), term and beta; each topic's betas sum to 1."""
-    size = model.vocabSize()
-    topics = model.describeTopics(maxTermsPerTopic=size)
-    long = topics.select((F.col("topic") + 1).cast("int").alias("topic"),
-                         F.inline(F.arrays_zip(F.col("termIndices").alias("index"),
-                                               F.col("termWeights").alias("beta"))))
-    return long.join(vocab.select("index", F.col("word").alias("term")), "index").select("topic", "term", "beta")
+    """Long table of topic (from 1), term and beta; each topic's betas sum to 1.
+
+    Only the model's matrix passes through the driver: it is stored, and tasks read its cells from there.
+    """
+    spark = vocab.sparkSession
+    path = new_run_dir(spark, "topic_matrix")
+    model.write().save(path)
+    matrix = spark.read.schema("topicsMatrix struct<numRows: int, values: array<double>>").parquet(f"{path}/data").select("topicsMatrix.*")
+    # Stored column by column, one per topic.
+    cells = matrix.select("numRows", F.posexplode("values").alias("at", "value")).select(
+        (F.floor(F.col("at") / F.col("numRows")) + 1).cast("int").alias("topic"), (F.col("at") % F.col("numRows")).alias("index"), "value")
+    sums = cells.groupBy("topic").agg(F.sum("value").alias("total"))
+    return cells.join(F.broadcast(sums), "topic").join(vocab.select("index", F.col("word").alias("term")), "index").select(
+        "topic", "term", (F.col("value") / F.col("total")).alias("beta"))
 
 
 def topic_top_terms(weights: DataFrame, n: int = 5) -> DataFrame:
@@ -116,3 +123,33 @@ def topic_mix(model: LocalLDAModel, features: DataFrame) -> DataFrame:
     """Per document: topic proportions (topics 1..k) and the dominant topic (lowest on ties)."""
     mixed = model.transform(features).select("id", vector_to_array("topicDistribution").alias("gamma"))
     return mixed.select("id", "gamma", F.array_position("gamma", F.array_max("gamma")).cast("int").alias("dominant"))
+
+
+def strongest_terms(model: LocalLDAModel, n: int = 10) -> DataFrame:
+    """topic (from 1), place (from 0) and vocabulary index of each topic's ``n`` strongest terms, and how many it has."""
+    return model.describeTopics(maxTermsPerTopic=min(n, model.vocabSize())).select(
+        (F.col("topic") + 1).cast("int").alias("topic"), F.size("termIndices").alias("n_terms"),
+        F.posexplode("termIndices").alias("place", "index"))
+
+
+def document_terms(spark: SparkSession, path: str) -> DataFrame:
+    """(id, index) for each distinct term of each document, from what ``matrix_features`` wrote."""
+    stored = spark.read.schema("id string, features struct<indices: array<int>>").parquet(path)
+    return stored.select("id", F.explode("features.indices").alias("index"))
+
+
+def topic_coherence(tops: DataFrame, doc_terms: DataFrame) -> DataFrame:
+    """How well each topic's strongest terms hang together in documents: k, topic and coherence.
+
+    ``tops`` has k and the columns of ``strongest_terms``. Coherence sums ln((both + 1) / first) over all pairs of a topic's
+    terms, first being the stronger one: ``first`` counts the documents with it, ``both`` those with both.
+    """
+    # A few terms per topic, whatever the size of the vocabulary.
+    found = doc_terms.join(F.broadcast(tops), "index").groupBy("k", "topic", "n_terms", "id").agg(F.collect_list("place").alias("places"))
+    pairs = found.select("k", "topic", "n_terms", "places", F.explode("places").alias("a")).select(
+        "k", "topic", "n_terms", "a", F.explode(F.filter("places", lambda b: b >= F.col("a"))).alias("b"))
+    counts = pairs.groupBy("k", "topic", "n_terms", "a", "b").agg(F.count(F.lit(1)).alias("docs"))
+    # Pairs that never meet add ln(1) = 0; a term paired with itself counts its documents, once for every weaker term.
+    part = F.when(F.col("a") < F.col("b"), F.log(F.col("docs") + 1.0)).otherwise(
+        -(F.col("n_terms") - 1 - F.col("a")) * F.log(F.col("docs").cast("double")))
+    return counts.groupBy("k", "topic").agg(F.sum(part).alias("coherence"))

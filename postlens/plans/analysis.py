@@ -15,27 +15,34 @@ from postlens.sources import tables
 OUTPUTS = ("trend_metrics", "topic_term_weights", "mention_edges", "mention_vertices")
 
 
+def topic_weights(cleaned: DataFrame, stop_df: DataFrame, k: int = 5, seed: int = 1234) -> DataFrame:
+    """Topic term weights of a cleaned post table; none if no post has a term."""
+    spark = cleaned.sparkSession
+    dtc = tk.doc_term_counts(tk.tokenize(cleaned, ["id"]), stop_df).checkpoint(eager=True)
+    if dtc.isEmpty():
+        return spark.createDataFrame([], "topic int, term string, beta double")
+    vocab = tp.vocabulary(dtc)
+    features = tp.matrix_features(tp.doc_term_matrix(dtc, vocab), new_run_dir(spark, "topic_features"))
+    return tp.topic_term_weights(tp.fit_lda(features, k, seed), vocab)
+
+
 def analyze_post_table(posts: DataFrame, emoji_df: DataFrame, stop_df: DataFrame, out_dir: str,
                        k: int = 5, seed: int = 1234) -> DataFrame:
     """Write the trend table, topic term weights, mention edges and vertices of a post table.
 
-    The posts are cleaned once and checkpointed to the shared folder, so every
+    Posts without a cleaned text are cleaned once. They are checkpointed to the shared folder, so every
     branch reads the same cleaned rows and a lost executor does not redo the
     cleaning. Returns one row per output with its row count.
     """
     spark = posts.sparkSession
     ensure_checkpoint_dir(spark)
-    cleaned = tk.clean_posts(posts, emoji_df).checkpoint(eager=True)
+    cleaned = (posts if "cleaned" in posts.columns else tk.clean_posts(posts, emoji_df)).checkpoint(eager=True)
     writes = {}
 
     trend = tr.trend_metrics(cleaned)
     writes["trend_metrics"] = trend
 
-    dtc = tk.doc_term_counts(tk.tokenize(cleaned, ["id"]), stop_df).checkpoint(eager=True)
-    vocab = tp.vocabulary(dtc)
-    features = tp.matrix_features(tp.doc_term_matrix(dtc, vocab), new_run_dir(spark, "topic_features"))
-    model = tp.fit_lda(features, k, seed)
-    writes["topic_term_weights"] = tp.topic_term_weights(model, vocab)
+    writes["topic_term_weights"] = topic_weights(cleaned, stop_df, k, seed)
 
     edges = gr.mention_edges(cleaned, keep=tuple(c for c in ("id", "ingested_at") if c in cleaned.columns))
     writes["mention_edges"] = edges
