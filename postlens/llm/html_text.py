@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*+)>|(?P<text>[^<]+|<)""",
     re.DOTALL)
-ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.IGNORECASE)
+# One attribute after another, each with its value, so that no value is taken for a name.
+ATTRIBUTE = re.compile(r"""([^\s"'=/>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 SPACE = re.compile(r"\s+")
 
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe"}
@@ -26,11 +27,14 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br"}
 DROPPED = {"head", "nav", "aside", "footer", "form", "button", "select", "menu", "dialog", "svg", "canvas", "object"}
 ROLES = {"navigation", "banner", "complementary", "contentinfo", "search", "dialog", "alert", "menu"}
-# Words in class and id that mark everything around an article.
-AROUND = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment\w*|cookies?|consent|disqus|footer|masthead|menu|modal|nav\w*|"
-    r"newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
-    re.IGNORECASE)
+# Class names and ids that mark what surrounds an article, and words that may be joined to them, as in "site-footer".
+AROUND = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
+          "consent", "cookie", "cookies", "disqus", "footer", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
+          "popup", "promo", "promotion", "related", "replies", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe",
+          "toolbar", "widget"}
+JOINED = {"area", "bar", "block", "bottom", "box", "button", "buttons", "container", "content", "form", "global", "inner", "left", "links", "list",
+          "main", "mobile", "page", "panel", "posts", "primary", "right", "secondary", "section", "signup", "site", "slot", "thread", "top", "unit",
+          "wrap", "wrapper"}
 # An opening tag that ends a paragraph, and elements that end their own kind.
 SAME_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"ul", "ol", "dl", "table", "article", "section", "div", "main", "body", "blockquote"}
@@ -55,8 +59,17 @@ class Node:
         return self.links / self.chars if self.chars else 0.0
 
 
-def _is_around(tag: str, rest: str, parent: Node) -> bool:
-    """Whether an element frames the article rather than belongs to it."""
+def _names_frame(names: str) -> bool:
+    """Whether one of an element's class names or ids consists of words for what surrounds an article."""
+    for name in names.lower().split():
+        words = {word for word in re.split(r"[-_\d]+", name) if word}
+        if words & AROUND and words <= AROUND | JOINED:
+            return True
+    return False
+
+
+def _is_around(tag: str, rest: str, parent: Node, by_name: bool) -> bool:
+    """Whether an element frames the article rather than belongs to it; ``by_name``: also by its class and id."""
     if tag in DROPPED:
         return True
     if tag == "header":
@@ -70,12 +83,22 @@ def _is_around(tag: str, rest: str, parent: Node) -> bool:
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value.lower() == "true" or name == "role" and value.lower() in ROLES:
             return True
-        if name in ("class", "id") and AROUND.search(value):
+        if by_name and name in ("class", "id") and _names_frame(value):
             return True
     return False
 
 
-def _blocks(page: str) -> list[tuple[Node, str]]:
+def _end_of(tag: str, page: str, at: int) -> int | None:
+    """Where the element ends whose opening tag ends at ``at``; others of the same name may lie inside."""
+    depth = 1
+    for m in re.compile(rf"<(/?){tag}(?=[\s/>])[^>]*>", re.IGNORECASE).finditer(page, at):
+        depth += -1 if m[1] else 1
+        if not depth:
+            return m.end()
+    return None
+
+
+def _blocks(page: str, by_name: bool = True) -> list[tuple[Node, str]]:
     """The page's text blocks outside its frame, in order, each with the element that holds it."""
     node = root = Node("", None, False)
     blocks, parts, linked, in_link, owner, at = [], [], 0, 0, root, 0
@@ -107,10 +130,10 @@ def _blocks(page: str) -> list[tuple[Node, str]]:
                 parts.append(" ")
             elif tag == "a":
                 in_link = 0 if m["close"] else 1
-            if not m["close"] and m["rest"] and not node.dropped and tag not in VOID and _is_around(tag, m["rest"], node):
+            if not m["close"] and m["rest"] and not node.dropped and tag not in VOID and _is_around(tag, m["rest"], node, by_name):
                 # A hidden or advertising inline element: skip to its end.
-                end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
-                at, in_link = (end.end(), 0) if end else (at, in_link)
+                end = _end_of(tag, page, at)
+                at, in_link = (end, 0 if tag == "a" else in_link) if end else (at, in_link)
             continue
         flush()
         if m["close"]:
@@ -128,7 +151,7 @@ def _blocks(page: str) -> list[tuple[Node, str]]:
                 up = up.parent
             node = up.parent if up.tag in ends else node
             if not m["rest"].endswith("/"):
-                node = Node(tag, node, node.dropped or _is_around(tag, m["rest"], node))
+                node = Node(tag, node, node.dropped or _is_around(tag, m["rest"], node, by_name))
         in_link, owner = 0, node
     flush()
     return blocks
@@ -136,7 +159,8 @@ def _blocks(page: str) -> list[tuple[Node, str]]:
 
 def main_text(page: str | None) -> str:
     """The article of one page: its blocks in order, one line each; empty if there is none."""
-    blocks = _blocks(page or "")
+    # Where such names leave nothing, they say nothing about this page.
+    blocks = _blocks(page or "") or _blocks(page or "", by_name=False)
     for owner, text in blocks:
         holder = owner.parent if owner.tag in ("p", "li", "pre", "td", "h1", "h2", "h3", "h4", "h5", "h6") and owner.parent else owner
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - owner.link_density())
@@ -174,7 +198,8 @@ def _line(node: Node | None) -> list[Node]:
 def extract_pages(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars (code points) of every page.
 
-    Null, empty and text-free pages give an empty text; repeated rows are extracted once each.
+    Null, empty and text-free pages give an empty text; repeated rows are extracted once each; an empty
+    table stays empty.
     """
     text = F.pandas_udf(lambda column: pd.Series([main_text(page) for page in column], dtype=object), "string")
     return pages.select("page_id", "url", text(F.col("html").cast("string")).alias("text")).withColumn(

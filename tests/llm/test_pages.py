@@ -19,6 +19,48 @@ def test_article_found_by_points():
     assert main_text(page) == f"{LONG}\n{LONG}\nAs."
 
 
+def test_attribute_values_are_not_names():
+    article = f"<p>{LONG}</p><p>{LONG}</p>"
+    whole = f"{LONG}\n{LONG}"
+    assert main_text(f'<div style="overflow:hidden">{article}</div>') == whole
+    assert main_text(f'<div><p title="the hidden valley">{LONG}</p><p data-class="ad" alt="class=ad">{LONG}</p></div>') == whole
+    assert main_text(f'<div><p>See <a style="overflow:hidden" href=x>this</a> now.</p>{article}</div>') == f"See this now.\n{whole}"
+    assert main_text(f'<div><p hidden>Not shown.</p><p HIDDEN="">Nor this.</p><p aria-hidden="true">Nor this.</p>{article}</div>') == whole
+
+
+def test_only_whole_class_names_count():
+    article = f"<p>{LONG}</p><p>{LONG}</p>"
+    whole = f"{LONG}\n{LONG}"
+    for name in ("navy", "commentary", "post category-social", "adverb", "share-price-story"):
+        assert main_text(f'<div><div class="{name}">{article}</div></div>') == whole
+        assert main_text(f'<div><p class="{name}">{LONG}</p><p>{LONG}</p></div>') == whole
+    for name in ("site-footer", "ad", "AD-slot-3", "cookie_banner", "wide comments-section"):
+        assert main_text(f'<div>{article}<div class="{name}"><p>{LONG}</p></div></div>') == whole
+    # The only text of a page is its article, whatever it is called.
+    assert main_text(f'<body class="x"><div class="widget">{article}</div></body>') == whole
+
+
+def test_dropped_elements_end_where_they_close():
+    assert main_text(f'<p>a <span class="ad">b <span>c</span> LEAK <span/></span></span> {LONG}</p>') == f"a {LONG}"
+    assert main_text(f'<div><p>{LONG}</p><div class="ad">b <div>c</div> LEAK</div></div>') == LONG
+
+
+def test_pages_of_the_tables_give_their_article(spark, data_root):
+    import re
+    from html import unescape
+
+    def plain(page):
+        """The article element's lines, by plain replacement."""
+        article = re.search(r"<article[^>]*>(.*?)</article>", page or "", re.DOTALL)
+        blocks = re.split(r"</?(?:p|h\d|div|ul|li|table|tr|td|section|blockquote|pre)\b[^>]*>", article[1]) if article else []
+        return [" ".join(unescape(re.sub("<[^>]+>", "", re.sub("<br[^>]*>", " ", x))).split()) for x in blocks]
+
+    rows = spark.read.parquet(f"{data_root}/sf0.01/pages.parquet")
+    pages = {r.page_id: r.html for r in rows.collect()}
+    for r in extract_pages(rows).collect():
+        assert r.text == "\n".join(line for line in plain(pages[r.page_id]) if line)
+
+
 def test_odd_pages(spark):
     pages = [(1, None, None), (2, "u", ""), (3, "u", "plain"), (4, "u", "<p>open <a href='x"), (5, "u", "<!-- no end"), (5, "u", "<b>x</b>y")]
     found = extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
