@@ -24,8 +24,13 @@ NEAR = Similarity(words=5, percent=80)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that score below the toxicity threshold; null and empty texts stay."""
+    """Documents that score below the toxicity threshold; null and empty texts stay.
+
+    Where the labels mark nothing that tells toxic documents apart, all stay.
+    """
     model = toxic.fit(docs, read(spark, tables_dir, "labels"))
+    if not len(model[0]):
+        return docs
     return toxic.score(docs, model, "toxic_score").where(F.col("toxic_score") < TOXIC_SCORE).select(*docs.columns)
 
 
