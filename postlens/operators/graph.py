@@ -90,17 +90,18 @@ def approx_mention_reach(edges: DataFrame) -> DataFrame:
     return est.withColumnRenamed("dst", "handle")
 
 
-def account_edges(edges: DataFrame, users: DataFrame) -> DataFrame:
+def account_edges(edges: DataFrame, users: DataFrame, keep_unknown: bool = False) -> DataFrame:
     """Mention edges between account ids: ``dst`` handles replaced by the id of the user who bears the name.
 
     ``users`` has id, username and fetched_at. Case doesn't matter. A name that several ids have
-    borne belongs to the one fetched last, then to the greatest id. Mentions of unknown names drop out.
+    borne belongs to the one fetched last, then to the greatest id. Mentions of unknown names drop out,
+    or keep the lower-case handle.
     """
     require_columns(edges, "src", "dst")
     require_columns(users, "id", "username", "fetched_at")
-    owners = users.groupBy(F.lower("username").alias("name")).agg(F.max(F.struct("fetched_at", "id"))["id"].alias("owner"))
-    named = edges.select("src", F.lower(F.expr("substring(dst, 2)")).alias("name"))
-    return named.join(owners, "name").select("src", F.col("owner").alias("dst"))
+    owners = users.groupBy(F.concat(F.lit("@"), F.lower("username")).alias("handle")).agg(F.max(F.struct("fetched_at", "id"))["id"].alias("owner"))
+    named = edges.select("src", F.lower("dst").alias("handle")).join(owners, "handle", "left" if keep_unknown else "inner")
+    return named.select("src", F.coalesce("owner", "handle").alias("dst"))
 
 
 def page_rank(pairs: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, max_steps: int = 200) -> DataFrame:
@@ -140,3 +141,29 @@ def account_influence(edges: DataFrame) -> DataFrame:
     return page_rank(pairs).join(mentioners, "name", "left").select(
         F.col("name").alias("account_id"), F.coalesce("mentioners", F.lit(0)).cast("long").alias("mentioners"),
         F.col("rank").alias("influence"))
+
+
+def mention_communities(edges: DataFrame, rounds: int = 20) -> DataFrame:
+    """account, community and members: groups of accounts that mainly mention each other.
+
+    Labels spread over ties, the number of mentions between two accounts in either direction. Each account starts
+    with itself as label. In each round all take the label of greatest weight among their ties, where an account's own label
+    also counts its strongest tie; equal weights go to the least label. Work per round follows the ties, and a
+    much-mentioned account's ties are summed up by label before they meet.
+    """
+    require_columns(edges, "src", "dst")
+    ensure_checkpoint_dir(edges.sparkSession)
+    pairs = edges.where(F.col("src") != F.col("dst")).groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).agg(
+        F.count(F.lit(1)).alias("weight"))
+    ties = pairs.select(F.inline(F.array(F.struct(F.col("a").alias("account"), F.col("b").alias("other"), "weight"),
+                                         F.struct(F.col("b").alias("account"), F.col("a").alias("other"), "weight")))).checkpoint()
+    labels = ties.groupBy("account").agg(F.max("weight").alias("weight")).withColumn("community", F.col("account")).checkpoint()
+    strongest = labels.select("account", F.col("weight").alias("strongest"))
+    for _ in range(rounds):
+        heard = ties.join(labels.select(F.col("account").alias("other"), "community"), "other").select("account", "weight", "community")
+        sums = heard.unionByName(labels).groupBy("account", "community").agg(F.sum("weight").alias("weight"))
+        best = F.min(F.struct((-F.col("weight")).alias("least"), "community"))["community"]
+        labels = sums.groupBy("account").agg(best.alias("community")).join(strongest, "account").select(
+            "account", F.col("strongest").alias("weight"), "community").checkpoint()
+    members = labels.groupBy("community").agg(F.count(F.lit(1)).alias("members"))
+    return labels.join(members, "community").select("account", "community", "members")

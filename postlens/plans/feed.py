@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions import text as tx
 from postlens.functions import time as tm
-from postlens.operators import daily
+from postlens.operators import association, daily
 from postlens.operators import posts as po
 from postlens.operators import sentiment as st
 from postlens.operators import trends as tr
@@ -199,3 +199,10 @@ def sentiment_method_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
         scored = st.add_score_auto(posts, words, shifters, method)
         posts = scored.withColumn(labels[-1], st.sentiment_label(F.round("sentiment_score", 9))).drop("sentiment_score")
     return posts.groupBy(*labels).agg(F.count(F.lit(1)).alias("posts"))
+
+
+def word_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Neighbouring words of current posts and how much more often than chance they meet."""
+    posts = current_posts(spark, base_dir, "text").select(
+        tx.clean_text("text", tx.emoji_replacements(tables.emoji_names(spark, base_dir))).alias("cleaned"))
+    return association.word_collocations(posts)

@@ -59,11 +59,18 @@ def approx_hashtag_authors(spark: SparkSession, base_dir: str) -> DataFrame:
     return distinct_estimate(tagged, "hashtag", "author_id", "est_authors")
 
 
-def account_influence(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accounts by influence in the person-to-person mention network of current posts.
-
-    Handles become account ids through the user records that searches fetched.
-    """
+def _accounts(spark: SparkSession, base_dir: str, keep_unknown: bool) -> DataFrame:
+    """Mentions of current posts between accounts, known through the user records that searches fetched."""
     users = search_responses.response_users(tables.search_pages(spark, base_dir))
     edges = gr.mention_edges(current_posts(spark, base_dir, "author_id", "text"), keep=())
-    return gr.account_influence(gr.account_edges(edges, users))
+    return gr.account_edges(edges, users, keep_unknown)
+
+
+def account_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts by influence in the person-to-person mention network of current posts."""
+    return gr.account_influence(_accounts(spark, base_dir, keep_unknown=False))
+
+
+def mention_communities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of accounts that mainly mention each other in current posts."""
+    return gr.mention_communities(_accounts(spark, base_dir, keep_unknown=True))

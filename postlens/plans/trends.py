@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions import time as tm
+from postlens.operators import thresholds
 from postlens.operators import trends as tr
+from postlens.session import output_dir
 from postlens.sources import tables
+from postlens.sources.output_sets import OutputSets
 
 
 def _distinct_deliveries(df: DataFrame, *cols: str) -> DataFrame:
@@ -138,3 +141,29 @@ def lookback_top_trending(spark: SparkSession, base_dir: str, hours: int = 24, n
     recent = lookback(spark, base_dir, hours)
     tagged = tr.tagged_times(recent, time_col="created_ts")
     return tr.top_trending(tr.hashtag_summary(tr.trend_metrics_from_tagged(tagged)), n)
+
+
+def add_spike_days(sets: OutputSets, posts: DataFrame, history: DataFrame) -> DataFrame:
+    """Publish spike thresholds for the days of ``posts`` with the ``history`` that later days start from."""
+    added, following = thresholds.add_days(tr.hashtag_volume(tr.tagged_times(posts)), history)
+    new = sets.start()
+    new.write("history", following)
+    found = new.write("thresholds", added)
+    new.publish()
+    return found
+
+
+def spike_thresholds(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The velocity that counts as hot from each day on, per hashtag, knowing only the days up to it.
+
+    Starts from no history. ``next_spike_thresholds`` then adds new days without reading earlier posts.
+    """
+    sets = OutputSets(spark, out_dir or output_dir(spark, "spike_thresholds", base_dir))
+    return add_spike_days(sets, tables.feed_posts(spark, base_dir).select("text", "created_at"),
+                          spark.createDataFrame([], thresholds.HISTORY_SCHEMA))
+
+
+def next_spike_thresholds(posts: DataFrame, out_dir: str) -> DataFrame:
+    """Thresholds for the days of ``posts``, which follow those already published under ``out_dir``."""
+    sets = OutputSets(posts.sparkSession, out_dir)
+    return add_spike_days(sets, posts, sets.read("history"))

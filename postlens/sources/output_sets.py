@@ -47,10 +47,11 @@ class OutputSet:
     def __init__(self, sets: OutputSets, number: int) -> None:
         self.sets, self.number = sets, number
 
-    def write(self, name: str, table: DataFrame) -> DataFrame:
-        """Store a table of this set and return it as read back."""
+    def write(self, name: str, table: DataFrame, folders: list[str] | None = None) -> DataFrame:
+        """Store a table of this set, with a folder per value of the columns ``folders``, and return it as read back."""
         path = self.sets._table(self.number, name)
-        table.write.mode("overwrite").parquet(path)
+        writer = table.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (writer.partitionBy(*folders) if folders else writer).parquet(path)
         return self.sets.spark.read.schema(table.schema).parquet(path)
 
     def publish(self) -> None:

@@ -6,10 +6,10 @@ import os
 
 import pytest
 
-from postlens.plans import analysis, feed, graph, ingest, sentiment, streams, text, topics, trends
+from postlens.plans import analysis, feed, graph, indexes, ingest, sentiment, streams, text, topics, trends
 from tests.oracle import differences, run_sql, sql_names
 
-PLAN_MODULES = (trends, text, sentiment, graph, feed, ingest, topics, streams, analysis)
+PLAN_MODULES = (trends, text, sentiment, graph, feed, ingest, topics, streams, analysis, indexes)
 
 
 def job(name: str):
@@ -32,7 +32,8 @@ def test_matches_duckdb_sql(spark, data_root, name, scale):
 @pytest.mark.parametrize("name", ["clean_posts", "trend_metrics", "score_sentiment", "mention_influence",
                                   "latest_post_versions", "post_quality_report", "doc_term_counts",
                                   "search_fetch_log", "sentiment_polarity", "hashtag_engagement",
-                                  "daily_trending_snapshots"])
+                                  "daily_trending_snapshots", "hashtag_index", "report_page_index",
+                                  "word_collocations"])
 def test_matches_duckdb_sql_on_odd_rows(spark, data_root, name):
     base = os.path.join(data_root, "odd")
     actual = job(name)(spark, base).toPandas()
