@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import text as tx
@@ -31,6 +31,11 @@ def normalize_tag(tag: str) -> str:
     return (tag[1:] if tag.startswith("#") else tag).lower()
 
 
+def normalize_tag_column(tag: Column | str) -> Column:
+    """``normalize_tag`` as a column expression."""
+    return F.lower(F.regexp_replace(tag, "^#", ""))
+
+
 def latest_versions(feed: DataFrame, order_col: str = "ingested_at") -> DataFrame:
     """One row per id: the columns of its latest version, deliveries and first_ingested_at."""
     require_columns(feed, "id", order_col)
