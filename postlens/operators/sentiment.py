@@ -263,19 +263,13 @@ def score_posts(posts: DataFrame, emoji_df: DataFrame, lexicon_df: DataFrame, sh
     return scored.withColumn("sentiment_label", sentiment_label("sentiment_score"))
 
 
-MAX_BROADCAST_LEXICON = 1_000_000
-
-
 def lexicon_join(tokens: DataFrame, lexicon_df: DataFrame) -> DataFrame:
     """Each token with its lexicon polarity (null when unlisted); words are unique in the lexicon.
 
-    The lexicon side is broadcast when its row count is within a checked
-    bound; beyond it Spark's shuffle join takes over.
+    Spark broadcasts the lexicon where its size allows it, and shuffles otherwise.
     """
     require_columns(tokens, "word")
-    lex = lexicon_df.select("word", "polarity")
-    side = F.broadcast(lex) if fits(lexicon_df, MAX_BROADCAST_LEXICON) else lex
-    return tokens.join(side, on="word", how="left").select(*tokens.columns, "polarity")
+    return tokens.join(lexicon_df.select("word", "polarity"), on="word", how="left").select(*tokens.columns, "polarity")
 
 
 def label_distribution(scored: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
 """Token operators: cleaning a post table, tokens, stop words, word and term counts.
 
 Tokens come from ``posexplode`` of the split cleaned text, a narrow operation.
-Stop-word removal is an anti join whose small side is broadcast when its size
-is within a checked bound, and left to Spark's shuffle join otherwise. Word
-and term counts are hash aggregations with map-side partial counts, so a very
-frequent word costs one partial row per task before the exchange.
+Stop-word removal is an anti join; Spark broadcasts the stop words where their
+size allows it. Word and term counts are hash aggregations with map-side partial
+counts, so a very frequent word costs one partial row per task before the exchange.
 """
 
 from __future__ import annotations
@@ -13,11 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import text as tx
-from postlens.functions.dictionaries import fits
 from postlens.operators.trends import require_columns
 
-MAX_BROADCAST_STOPWORDS = 1_000_000
-
 
 def clean_posts(posts: DataFrame, emoji_df: DataFrame, text_col: str = "text",
                 out_col: str = "cleaned") -> DataFrame:
@@ -34,9 +30,8 @@ def tokenize(df: DataFrame, keys: list[str], cleaned_col: str = "cleaned") -> Da
 
 
 def stopword_set(stop_df: DataFrame) -> DataFrame:
-    """Distinct stop words over all lists, broadcast when small enough."""
-    words = stop_df.select("word").where(F.col("word").isNotNull()).distinct()
-    return F.broadcast(words) if fits(stop_df, MAX_BROADCAST_STOPWORDS) else words
+    """Distinct stop words over all lists."""
+    return stop_df.select("word").where(F.col("word").isNotNull()).distinct()
 
 
 def remove_stopwords(tokens: DataFrame, stop_df: DataFrame) -> DataFrame:

@@ -27,6 +27,10 @@ class OutputSets:
                 raise
             return 0
 
+    def is_published(self) -> bool:
+        """Whether there is a set to read."""
+        return self._last() > 0
+
     def _table(self, number: int, name: str) -> str:
         return f"{self.path}/set_{number % 2}/{name}"
 

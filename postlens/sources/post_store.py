@@ -3,31 +3,22 @@
 Each merged batch is written under ``<path>/log/batch=<key>`` with dynamic
 partition overwrite, so merging the same batch again (a rerun, or a retried
 micro-batch) replaces it instead of adding it twice. The current table is the
-latest arrival per id, written after every merge as a new snapshot
-``<path>/current/version=<n>`` so readers of an earlier snapshot keep valid
-files. A new batch is folded into the latest snapshot (work in proportion to
-snapshot plus batch, not to the whole log); a replayed batch key rebuilds the
-snapshot from the log, which keeps replays exact. Merging batches in any
-grouping or order gives the same current table.
+latest arrival per id, published after every merge as a whole set, so readers
+see the old table or the new one; two places are used in turn, so storage follows
+the batches and the table, not the number of merges. A new batch is folded into the
+current table (work in proportion to table plus batch, not to the whole log); a
+replayed batch key rebuilds it from the log, which keeps replays exact. Merging
+batches in any grouping or order gives the same current table.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from postlens.operators.trends import require_columns
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+from postlens.sources.output_sets import OutputSets
 
 
 class PostStore:
@@ -37,15 +28,12 @@ class PostStore:
         self.spark = spark
         self.path = path.rstrip("/")
         self.order_col = order_col
+        self.sets = OutputSets(spark, f"{self.path}/current")
 
     @property
     def log_path(self) -> str:
         return f"{self.path}/log"
 
-    @property
-    def current_path(self) -> str:
-        return f"{self.path}/current"
-
     def append(self, batch: DataFrame, key: str) -> None:
         """Write one candidate batch under its key, replacing an earlier write of the same key."""
         require_columns(batch, "id", self.order_col)
@@ -68,11 +56,11 @@ class PostStore:
                 .agg(latest.alias("_v"), F.sum(weight).cast("long").alias("versions"))
                 .select("id", *[F.col("_v." + c).alias(c) for c in cols], "versions"))
 
-    def _write_snapshot(self, table: DataFrame) -> DataFrame:
-        version = time.time_ns() // 1000
-        (table.withColumn("version", F.lit(version)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(self.current_path))
-        return self.current()
+    def _publish(self, table: DataFrame) -> DataFrame:
+        new = self.sets.start()
+        stored = new.write("posts", table)
+        new.publish()
+        return stored
 
     def has_batch(self, key: str) -> bool:
         """True when a batch with this key is already in the log."""
@@ -82,8 +70,8 @@ class PostStore:
             return False
 
     def refresh(self) -> DataFrame:
-        """Rebuild the current table from the whole log as a new snapshot; return it as read back."""
-        return self._write_snapshot(self.resolve(self.log()))
+        """Rebuild the current table from the whole log ; return it as read back."""
+        return self._publish(self.resolve(self.log()))
 
     def merge(self, batch: DataFrame, key: str) -> DataFrame:
         """Upsert a batch: log it idempotently, then fold it into the current table."""
@@ -92,13 +80,11 @@ class PostStore:
         if replay or not self.has_current():
             return self.refresh()
         logged = self.spark.read.parquet(self.log_path).where(F.col("batch") == key).drop("batch")
-        return self._write_snapshot(self.resolve(self.current().unionByName(logged, allowMissingColumns=True)))
+        return self._publish(self.resolve(self.current().unionByName(logged, allowMissingColumns=True)))
 
     def current(self) -> DataFrame:
-        """The latest snapshot (earlier snapshots stay readable until removed)."""
-        snaps = self.spark.read.parquet(self.current_path)
-        latest = snaps.select(F.max("version")).first()[0]
-        return snaps.where(F.col("version") == latest).drop("version")
+        """The table after the last merge; it stays readable during the next one."""
+        return self.sets.read("posts")
 
     def has_current(self) -> bool:
-        return _exists(self.spark, self.current_path)
+        return self.sets.is_published()

@@ -6,6 +6,7 @@ filters into the Parquet scan, so callers select only what they use.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -45,7 +46,7 @@ def spread(df: DataFrame) -> DataFrame:
     try:
         target = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
-    except Exception:
+    except (PySparkAttributeError, PySparkNotImplementedError):
         # Sessions without RDD access (remote clients) keep the scan as it is.
         return df
     return df.repartition(target) if splits < target else df
