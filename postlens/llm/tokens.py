@@ -28,7 +28,7 @@ WHOLE = re.compile("[\x1c-\x1f\x85\xa0  -     　]|<\\|endoftext\\
 class ChunkIds(dict):
     """Chunk to ids (little-endian unsigned 32-bit), filled on demand and emptied when full."""
 
-    def __init__(self, ranks_file: str, room: int = 600_000) -> None:
+    def __init__(self, ranks_file: str, room: int = 300_000) -> None:
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)

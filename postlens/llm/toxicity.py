@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,9 +17,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlens.llm.storage import materialize
+
 # Odd multipliers that tell word pairs, pairs around one word, and single words apart.
 PAIR, SKIP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 TABLE_BITS = 20
+COUNT_BITS = 25
+COUNT_MASK = np.uint64((1 << COUNT_BITS) - 1)
 # Inflected and compound words share their first letters.
 STEM = 5
 WORD = re.compile(r"\w+")
@@ -82,13 +86,27 @@ def train_ftrl(rows: list[np.ndarray], labels: np.ndarray, rates: Rates) -> tupl
     return names[kept], w[kept], float(w[-1])
 
 
+def found_often(rows: Iterable[np.ndarray], times: float) -> np.ndarray:
+    """Which features are found in more than ``times`` rows (below 255), by the last bits of their hashes.
+
+    Features may share a count, so some may be let through, but none is missed.
+    """
+    found = np.zeros(1 << COUNT_BITS, np.uint8)
+    for row in rows:
+        at = row & COUNT_MASK
+        found[at] = np.minimum(found[at], 254) + 1
+    return found > times
+
+
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", max_rows: int = 12_000,
         rates: Rates = Rates()) -> tuple[np.ndarray, np.ndarray, float]:
     """Train on at most ``max_rows`` labelled documents, chosen by a hash of their id.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and the label (null: not used). The sample
-    is trained in one task; only the non-zero weights reach the driver. Without labelled rows
-    every score is one half.
+    is trained in one task; only the non-zero weights reach the driver. Features found in at most
+    l1 / passes documents are left out before: a pass moves a feature by less than one per document,
+    so they can never outgrow the penalty, and the others' weights stay the same. Without labelled
+    rows every score is one half.
     """
     chosen = labels.select(F.col("doc_id").cast("long"), F.col(label_col).cast("int").alias("ftrl_label")).where(
         F.col("doc_id").isNotNull() & F.col("ftrl_label").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
@@ -101,13 +119,28 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", max_rows:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "ftrl_label": batch["ftrl_label"], "hashes": [
                 np.unique(features(text or "", hashes)).tobytes() for text in batch["text"]]})
 
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        often = found_often((np.frombuffer(x, np.uint64) for batch in batches for x in batch["hashes"]), rates.l1 / rates.passes)
+        yield pd.DataFrame({"often": [np.packbits(often).tobytes()]})
+
+    stored = materialize(sample.mapInPandas(hashed, "doc_id long, ftrl_label int, hashes binary"), "toxicity_sample")
+    # The sample is bounded, so one task counts it, as one trains on it; a bitmap of fixed size reaches the driver.
+    counted = stored.select("hashes").coalesce(1).mapInPandas(count, "often binary").first()
+    is_often = counted.often if counted else b""
+
+    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        useful = np.unpackbits(np.frombuffer(is_often, np.uint8)).view(bool)
+        for batch in batches:
+            rows = (np.frombuffer(x, np.uint64) for x in batch["hashes"])
+            yield batch.assign(hashes=[x[useful[x & COUNT_MASK]].tobytes() for x in rows])
+
     def train(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc_id", "hashes"])
         names, weights, intercept = train_ftrl(
             [np.frombuffer(x, np.uint64) for x in rows["hashes"]], rows["ftrl_label"].to_numpy(float), rates)
         return pd.DataFrame({"names": [names.tobytes()], "weights": [weights.tobytes()], "intercept": [intercept]})
 
-    model = sample.mapInPandas(hashed, "doc_id long, ftrl_label int, hashes binary").groupBy().applyInPandas(
+    model = stored.mapInPandas(keep, stored.schema).groupBy().applyInPandas(
         train, "names binary, weights binary, intercept double").first()
     if model is None:
         return np.empty(0, np.uint64), np.empty(0), 0.0
