@@ -57,9 +57,10 @@ def lexicon_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     words, shifters, stops = (read(spark, base_dir) for read in (tables.sentiment_words, tables.valence_shifters, tables.stopword_lists))
     scored = st.score_posts(current_posts(spark, base_dir, "text"), tables.emoji_names(spark, base_dir), words, shifters)
-    # Rounded before labelling, so that sums of decimals meet the thresholds exactly.
-    labelled = scored.select("cleaned", st.sentiment_label(F.round("sentiment_score", 9)).alias("label")).where(
-        F.col("label").isin(st.POSITIVE, st.NEGATIVE)).checkpoint()
+    # Rounded before labelling, so that sums of decimals meet the thresholds exactly. Stored before filtering: Catalyst
+    # would copy the whole score into the filter.
+    labelled = scored.select("cleaned", st.sentiment_label(F.round("sentiment_score", 9)).alias("label")).checkpoint().where(
+        F.col("label").isin(st.POSITIVE, st.NEGATIVE))
     count = lambda label: F.count_if(F.col("label") == label)
     sums = labelled.agg(count(st.POSITIVE).alias("positive"), count(st.NEGATIVE).alias("negative")).first()
     listed = words.select("word").unionAll(shifters.select("word")).unionAll(stops.select("word"))
