@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.llm.storage import materialize
+from postlens.llm.storage import free_name, materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -83,8 +83,8 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     Each row is taken by itself, also if it has no id or shares it with others.
     """
-    stored = materialize(docs.withColumn("mix_text", F.xxhash64("text")).withColumn("mix_row", F.monotonically_increasing_id()), "mixing")
-    copies = mix_sources(stored, **options, keys=("mix_text", "mix_row")).where(F.col("copies") > 0)
-    turns = F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int")))
-    return stored.join(copies.select("mix_row", F.col("copies").alias("mix_copies")), "mix_row").withColumn(
-        "mix_turn", turns).select(*docs.columns)
+    text, row, times, turn = (free_name(docs, name) for name in ("mix_text", "mix_row", "mix_copies", "mix_turn"))
+    stored = materialize(docs.withColumn(text, F.xxhash64("text")).withColumn(row, F.monotonically_increasing_id()), "mixing")
+    copies = mix_sources(stored, **options, keys=(text, row)).where(F.col("copies") > 0)
+    turns = F.explode(F.sequence(F.lit(1), F.col(times).cast("int")))
+    return stored.join(copies.select(row, F.col("copies").alias(times)), row).withColumn(turn, turns).select(*docs.columns)

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.storage import materialize
+from postlens.llm.storage import free_name, materialize
 from postlens.llm.tokens import chunk_ids, default_ranks_file
 
 END_ID = 2
@@ -106,15 +106,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, group_rows: int = 50_00
     ``pieces`` has a length column of 1 to ``capacity``; its other columns are kept.
     Equal lengths and repeated rows are packed like any other; an empty table stays empty.
     """
-    stored = materialize(pieces.withColumn("shuffled", F.rand(11)), "packing")
+    shuffled = free_name(pieces, "shuffled")
+    stored = materialize(pieces.withColumn(shuffled, F.rand(11)), "packing")
     groups = max(1, -(-stored.count() // group_rows))
 
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         bins, offsets = best_fit_decreasing(rows["length"].to_numpy(), capacity)
-        return rows.drop(columns="shuffled").assign(sequence_id=(key[0] << 32) + bins, offset=offsets)
+        return rows.drop(columns=shuffled).assign(sequence_id=(key[0] << 32) + bins, offset=offsets)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    group = F.least(F.floor(F.col("shuffled") * groups), F.lit(groups - 1)).cast("long")
+    group = F.least(F.floor(F.col(shuffled) * groups), F.lit(groups - 1)).cast("long")
     return stored.groupBy(group.alias("packing_group")).applyInPandas(pack, f"{schema}, sequence_id long, offset long")
 
 
