@@ -16,7 +16,7 @@ from postlens.llm.mixing import mixed_documents
 from postlens.llm.near_duplicates import Similarity, near_duplicates
 from postlens.llm.packing import pack_pieces, token_pieces
 from postlens.llm.secret_scan import redact_secrets
-from postlens.llm.storage import materialize, read
+from postlens.llm.storage import free_name, materialize, read
 
 TOXIC_SCORE = 0.3
 # Texts are near duplicates if they share four fifths of their runs of five words.
@@ -31,7 +31,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     model = toxic.fit(docs, read(spark, tables_dir, "labels"))
     if not len(model[0]):
         return docs
-    return toxic.score(docs, model, "toxic_score").where(F.col("toxic_score") < TOXIC_SCORE).select(*docs.columns)
+    column = free_name(docs, "toxic_score")
+    return toxic.score(docs, model, column).where(F.col(column) < TOXIC_SCORE).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,14 +40,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Rows are told apart by a key of their own, so rows without an id or with a shared one are judged by their texts.
     """
-    stored = materialize(docs.withColumn("near_row", F.monotonically_increasing_id()), "near_rows")
-    groups = near_duplicates(stored.select(F.col("near_row").alias("doc_id"), "text"), NEAR).select(
-        F.col("doc_id").alias("near_row"), "component_id")
-    groups = materialize(groups, "near_groups").join(stored.select("near_row", "doc_id"), "near_row")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "near_row"))
-    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.near_row")
-    dropped = materialize(groups.select("near_row").join(kept, "near_row", "left_anti"), "near_dropped")
-    return drop_listed(stored, dropped, "near_row").select(*docs.columns)
+    row = free_name(docs, "near_row")
+    stored = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "near_rows")
+    groups = near_duplicates(stored.select(F.col(row).alias("doc_id"), "text"), NEAR).select(
+        F.col("doc_id").alias(row), "component_id")
+    groups = materialize(groups, "near_groups").join(stored.select(row, "doc_id"), row)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select(f"first.{row}")
+    dropped = materialize(groups.select(row).join(kept, row, "left_anti"), "near_dropped")
+    return drop_listed(stored, dropped, row).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
