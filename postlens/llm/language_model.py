@@ -15,6 +15,7 @@ import math
 import os
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ START = "▁"
 STEP = np.uint64(0x9E3779B97F4A7C15)
 # A word with at least this share of all tokens is common: there can't be more than 1 / share.
 COMMON_SHARE = 1e-6
-WORDS_HELD = 300_000
+WORDS_HELD = 600_000
 
 
 def default_pieces_file() -> str:
@@ -49,6 +50,9 @@ class Lattice:
         keys = np.array([self._key(self._codes([x]))[0, 0] if x else 0 for x in vocabulary], np.uint64)
         self.order = np.argsort(keys)
         self.keys, self.logs, self.byte_places = keys[self.order], logs, byte_places
+        # Most substrings aren't pieces: the first bits of their keys already tell.
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[keys >> np.uint64(44)] = True
         self.longest = max(map(len, vocabulary))
 
     @staticmethod
@@ -71,25 +75,35 @@ class Lattice:
         for length in range(1, min(self.longest, codes.shape[1]) + 1):
             key = (key[:, : codes.shape[1] - length + 1] + codes[:, length - 1 :] + np.uint64(1)) * STEP
             key ^= key >> np.uint64(32)
-            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            places.append(np.where(self.keys[at] == key, self.order[at], -1))
-            scores.append(np.where(places[-1] >= 0, self.logs[places[-1]], -np.inf))
+            near = np.nonzero(self.maybe[key >> np.uint64(44)])
+            at = np.minimum(np.searchsorted(self.keys, key[near]), len(self.keys) - 1)
+            place, score = np.full(key.shape, -1), np.full(key.shape, -np.inf)
+            place[near] = np.where(self.keys[at] == key[near], self.order[at], -1)
+            score[near] = np.where(place[near] >= 0, self.logs[place[near]], -np.inf)
+            places.append(place)
+            scores.append(score)
         for row, at in np.argwhere(places[0] < 0):
             scores[0][row, at] = sum(self.logs[self.byte_places[b]] for b in texts[row][at].encode())
         return places, scores
 
+    @staticmethod
+    def _log_sum(logs: list[np.ndarray]) -> np.ndarray:
+        """Log of the sum of probabilities given by their logs; the first ones are never all zero."""
+        top = np.max(logs, axis=0)
+        return np.log(np.exp(logs - top).sum(axis=0)) + top
+
     def _equal(self, texts: list[str], counts: np.ndarray | None) -> np.ndarray:
         places, scores = self._arcs(texts)
         size = len(texts[0])
         ahead = np.full((len(texts), size + 1), -np.inf)
         ahead[:, 0] = 0
         for end in range(1, size + 1):
-            ahead[:, end] = np.logaddexp.reduce([ahead[:, end - k] + scores[k - 1][:, end - k] for k in range(1, min(end, len(scores)) + 1)])
+            ahead[:, end] = self._log_sum([ahead[:, end - k] + scores[k - 1][:, end - k] for k in range(1, min(end, len(scores)) + 1)])
         if counts is not None:
             back = np.full_like(ahead, -np.inf)
             back[:, size] = 0
             for start in range(size - 1, -1, -1):
-                back[:, start] = np.logaddexp.reduce(
+                back[:, start] = self._log_sum(
                     [back[:, start + k] + scores[k - 1][:, start] for k in range(1, min(size - start, len(scores)) + 1)])
             for k, (place, score) in enumerate(zip(places, scores), 1):
                 row, at = np.nonzero(place >= 0)
@@ -112,8 +126,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """word (binary), total and trained: its count in all and in training texts, over ``docs`` (text, held_out)."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, trained = Counter(), Counter()
-        give = lambda: pd.DataFrame({"word": list(held | trained), "n": [held[w] + trained[w] for w in held | trained],
-                                     "trained": [trained[w] for w in held | trained]})
+        give = lambda: pd.DataFrame({"word": [*held, *trained], "n": [*held.values(), *trained.values()],
+                                     "trained": [*[0] * len(held), *trained.values()]})
         for batch in batches:
             for text, held_out in zip(batch["text"], batch["held_out"]):
                 (held if held_out else trained).update(words_of(text))
@@ -210,8 +224,8 @@ def score_texts(docs: DataFrame, pieces_file: str | None = None) -> DataFrame:
             rows, rare = [], []
             for text in batch["text"]:
                 found = words_of(text)
-                at = np.fromiter((places.get(w, -1) for w in found), np.int64, len(found))
-                rows.append((len(found) + 1, *values[at].sum(axis=0)))
+                at = np.fromiter(map(places.get, found, repeat(-1)), np.int64, len(found))
+                rows.append((len(found) + 1, *np.take(values, at, axis=0).sum(axis=0)))
                 rare.append([found[i] for i in np.flatnonzero(at < 0)])
             out = pd.DataFrame(rows, columns=["n_tokens", "known", "base", "lattice"])
             yield out.assign(doc_id=batch["doc_id"].to_numpy(), held_out=batch["held_out"].to_numpy(), row=batch["row"].to_numpy(), rare=rare)
@@ -219,7 +233,7 @@ def score_texts(docs: DataFrame, pieces_file: str | None = None) -> DataFrame:
     numbered = docs.select(F.col("doc_id").cast("long"), "text", "held_out", F.monotonically_increasing_id().alias("row"))
     looked_up = materialize(numbered.mapInPandas(
         look_up, "n_tokens long, known double, base double, lattice double, doc_id long, held_out boolean, row long, rare array<binary>"), "text_scores")
-    rest = looked_up.select("row", F.explode("rare").alias("word")).join(words.where(~is_common), "word").groupBy("row").agg(
+    rest = looked_up.select("row", F.explode("rare").alias("word")).join(words.where(~is_common).hint("shuffle_hash"), "word").groupBy("row").agg(
         F.count_if("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum("lattice").alias("more_lattice"))
     more = lambda name: F.col(name) + F.coalesce(F.col(f"more_{name}"), F.lit(0))
     return looked_up.drop("rare").join(rest, "row", "left").select(
