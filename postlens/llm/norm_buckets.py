@@ -9,7 +9,7 @@ Products of the rest are computed in full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.storage import materialize
-from postlens.llm.vector_blocks import HIT_SCHEMA, best_hits, pack, pair_blocks, top_rows, unpack, usable_vectors
+from postlens.llm.vector_blocks import HIT_SCHEMA, best_hits, pack, search_blocks, top_rows, unpack, usable_vectors
 
 # Cosine from which coordinates prune better than lengths, and how many are tested.
 COORDINATE_COSINE = 0.6
@@ -47,26 +47,34 @@ def bucket_candidates(query: np.ndarray, floor: float, matrix: np.ndarray, lengt
     return np.flatnonzero(keep)
 
 
-def _search(pairs: DataFrame, dim: int, k: int) -> DataFrame:
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _search(dim: int, k: int) -> Callable[..., pd.DataFrame]:
+    """A function that finds the ``k`` best vectors of a bucket for each query of a block, if they reach its floor."""
+    def search(bucket, block) -> pd.DataFrame:
+        ids, matrix, _ = unpack(bucket, dim)
+        lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        for query_id, query, floor in zip(*unpack(block, dim)):
+            at = bucket_candidates(query, floor, matrix, lengths)
+            at = at[ids[at] != query_id]
+            scores = matrix[at] @ query
+            best = top_rows(scores, ids[at], k)
+            best = best[scores[best] >= floor]
+            found.append((np.full(len(best), query_id), ids[at[best]], scores[best]))
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
+
+    return search
+
+
+def _search_bucket(beside: DataFrame, dim: int, k: int) -> DataFrame:
+    """What ``_search`` finds in rows that hold a bucket and a query block."""
+    search = _search(dim, k)
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.itertuples():
-                ids, matrix, _ = unpack(row, dim)
-                lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
-                query_ids = np.frombuffer(row.q_ids, "<i8")
-                queries, floors = np.frombuffer(row.q_vectors).reshape(-1, dim), np.frombuffer(row.q_floors)
-                found = []
-                for query_id, query, floor in zip(query_ids, queries, floors):
-                    at = bucket_candidates(query, floor, matrix, lengths)
-                    at = at[ids[at] != query_id]
-                    scores = matrix[at] @ query
-                    best = top_rows(scores, ids[at], k)
-                    best = best[scores[best] >= floor]
-                    found.append((np.full(len(best), query_id), ids[at[best]], scores[best]))
-                if found:
-                    yield pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
-
-    return pairs.mapInPandas(search, HIT_SCHEMA)
+            blocks = batch[[f"q_{c}" for c in ("ids", "vectors", "floors")]].rename(columns=lambda c: c[2:])
+            yield from map(search, batch.itertuples(), blocks.itertuples())
+
+    return beside.mapInPandas(rows, HIT_SCHEMA)
 
 
 def beside_bucket(bucket: DataFrame, queries: DataFrame) -> DataFrame:
@@ -102,10 +110,11 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int, bucket_rows: int
     blocks = lambda df: pack(df.repartition(max(1, -(-stats.n // (50 * query_rows))), "vec_id"), dim, query_rows)
 
     longest = index.where(F.col("block") == F.lit(index.agg(F.min("block")).first()[0]))
-    first = best_hits(_search(beside_bucket(longest, blocks(open_queries)), dim, k), k)
+    first = best_hits(_search_bucket(beside_bucket(longest, blocks(open_queries)), dim, k), k)
     floors = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
     informed = queries.join(floors, "vec_id", "left").fillna(float("-inf"), ["floor"])
-    hits = _search(pair_blocks(index, blocks(informed), buckets), dim, k)
+    # A block's number starts with that of its bucket.
+    hits = search_blocks(index, F.shiftright("block", 32), blocks(informed), queries.count(), _search(dim, k))
     return best_hits(hits, k).select("query_id", "rank", "vec_id", "score")
 
 

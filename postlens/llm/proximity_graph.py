@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.llm.storage import materialize
-from postlens.llm.vector_blocks import HIT_SCHEMA, best_hits, pack, pair_blocks, stack, top_rows, usable_vectors
+from postlens.llm.vector_blocks import best_hits, pack, search_blocks, stack, top_rows, unpack, usable_vectors
 
 EXPAND = 4
 
@@ -133,48 +133,48 @@ def approximate_neighbours(vectors: DataFrame, queries: DataFrame, k: int, width
     dim, top = max(1, stats.dim or 1), stats.top or 0.0
     shards = max(1, -(-stats.n // shard_rows))
 
-    def index_shard(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        exact = stack(rows["vector"], dim)
-        lift = np.sqrt(np.maximum(0.0, top - np.einsum("ij,ij->i", exact, exact)))
-        edges, start = build_graph(np.column_stack([exact, lift]).astype("f4"))
-        owners = np.repeat(np.arange(len(rows)), rows["ids"].map(len))
-        return pd.DataFrame({
-            "block": [key[0]], "vectors": [exact.tobytes()], "lifts": [lift.tobytes()], "edges": [edges.astype("<i4").tobytes()],
-            "start": [start.astype("<i4").tobytes()], "owners": [owners.astype("<i4").tobytes()],
-            "ids": [np.concatenate(rows["ids"].to_numpy()).astype("<i8").tobytes()]})
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                exact = np.frombuffer(row.vectors).reshape(-1, dim)
-                points = np.column_stack([exact, np.frombuffer(row.lifts)]).astype("f4")
-                edges = np.frombuffer(row.edges, "<i4").reshape(len(points), -1)
-                owners, ids = np.frombuffer(row.owners, "<i4"), np.frombuffer(row.ids, "<i8")
-                first = np.searchsorted(owners, np.arange(len(points) + 1))
-                query_ids, queries = np.frombuffer(row.q_ids, "<i8"), np.frombuffer(row.q_vectors).reshape(-1, dim)
-                lifted = np.column_stack([queries, np.zeros(len(queries))]).astype("f4")
-                beams, _ = beam_search(points, edges, np.frombuffer(row.start, "<i4"), lifted, max(width, k + 1))
-                found = []
-                for query_id, query, beam in zip(query_ids, queries, beams):
-                    nodes = beam[beam >= 0]
-                    scores = exact[nodes] @ query
-                    copies = first[nodes + 1] - first[nodes]
-                    places = np.concatenate([np.arange(first[x], first[x + 1]) for x in nodes])
-                    hit_ids, hit_scores = ids[places], np.repeat(scores, copies)
-                    other = hit_ids != query_id
-                    hit_ids, hit_scores = hit_ids[other], hit_scores[other]
-                    best = top_rows(hit_scores, hit_ids, k)
-                    found.append((np.full(len(best), query_id), hit_ids[best], hit_scores[best]))
-                yield pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
-
-    shard = F.pmod(F.xxhash64("vector"), F.lit(shards))
+    def index_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A partition holds one shard, which is bounded.
+        for shard, rows in pd.concat([pd.DataFrame({"shard": []}), *batches]).groupby("shard"):
+            exact = stack(rows["vector"], dim)
+            lift = np.sqrt(np.maximum(0.0, top - np.einsum("ij,ij->i", exact, exact)))
+            edges, start = build_graph(np.column_stack([exact, lift]).astype("f4"))
+            owners = np.repeat(np.arange(len(rows)), rows["ids"].map(len))
+            yield pd.DataFrame({
+                "block": [int(shard)], "vectors": [exact.tobytes()], "lifts": [lift.tobytes()], "edges": [edges.astype("<i4").tobytes()],
+                "start": [start.astype("<i4").tobytes()], "owners": [owners.astype("<i4").tobytes()],
+                "ids": [np.concatenate(rows["ids"].to_numpy()).astype("<i8").tobytes()]})
+
+    def search(shard, block) -> pd.DataFrame:
+        exact = np.frombuffer(shard.vectors).reshape(-1, dim)
+        points = np.column_stack([exact, np.frombuffer(shard.lifts)]).astype("f4")
+        edges = np.frombuffer(shard.edges, "<i4").reshape(len(points), -1)
+        owners, ids = np.frombuffer(shard.owners, "<i4"), np.frombuffer(shard.ids, "<i8")
+        first = np.searchsorted(owners, np.arange(len(points) + 1))
+        query_ids, queries, _ = unpack(block, dim)
+        lifted = np.column_stack([queries, np.zeros(len(queries))]).astype("f4")
+        beams, _ = beam_search(points, edges, np.frombuffer(shard.start, "<i4"), lifted, max(width, k + 1))
+        found = []
+        for query_id, query, beam in zip(query_ids, queries, beams):
+            nodes = beam[beam >= 0]
+            scores = exact[nodes] @ query
+            copies = first[nodes + 1] - first[nodes]
+            places = np.concatenate([np.arange(first[x], first[x + 1]) for x in nodes])
+            hit_ids, hit_scores = ids[places], np.repeat(scores, copies)
+            other = hit_ids != query_id
+            hit_ids, hit_scores = hit_ids[other], hit_scores[other]
+            best = top_rows(hit_scores, hit_ids, k)
+            found.append((np.full(len(best), query_id), hit_ids[best], hit_scores[best]))
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
+
+    shard = F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int")
     index = materialize(
-        _distinct(vectors, k + 1).groupBy(shard.alias("shard")).applyInPandas(
-            index_shard, "block long, vectors binary, lifts binary, edges binary, start binary, owners binary, ids binary"),
+        _distinct(vectors, k + 1).withColumn("shard", shard).repartitionByRange(shards, "shard").mapInPandas(
+            index_shards, "block long, vectors binary, lifts binary, edges binary, start binary, owners binary, ids binary"),
         "proximity_graph")
     blocks = pack(queries.withColumn("floor", F.lit(0.0)).repartition(max(1, -(-stats.n // (20 * query_rows))), "vec_id"),
                   dim, query_rows)
-    hits = pair_blocks(index, blocks, shards).mapInPandas(search, HIT_SCHEMA)
+    hits = search_blocks(index, F.col("block"), blocks, queries.count(), search)
     return best_hits(hits, k).select("query_id", "rank", "vec_id", "score")
 
 

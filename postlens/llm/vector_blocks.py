@@ -1,13 +1,13 @@
 """Vectors packed into blocks, and the pairing of query blocks with index blocks.
 
 A search compares a stated set of queries with every stored vector. Both sides
-are packed into blocks of bounded size, so one row holds a few thousand vectors
-and a task holds one pair of blocks at a time.
+are packed into blocks of bounded size, so one row holds a few thousand vectors,
+and a task holds an index block and some of the queries.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_SCHEMA = "block long, n int, ids binary, vectors binary, floors binary"
+QUERIES_BESIDE = 32_768
 HIT_SCHEMA = "query_id long, vec_id long, score double"
 
 
@@ -63,18 +64,23 @@ def unpack(row, dim: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (np.frombuffer(row.ids, "<i8"), np.frombuffer(row.vectors).reshape(-1, dim), np.frombuffer(row.floors))
 
 
-def pair_blocks(index: DataFrame, queries: DataFrame, lanes: int) -> DataFrame:
-    """Each index row beside each query block, spread over ``lanes`` tasks by index row.
+def search_blocks(index: DataFrame, lane: Column, queries: DataFrame, n_queries: int, search: Callable[..., pd.DataFrame]) -> DataFrame:
+    """What ``search(block, query_block)`` finds for every row of ``index`` and every query block.
 
-    ``queries`` columns get the prefix ``q_``. The queries are copied once per lane;
-    index rows are never copied before the join.
+    ``lane`` numbers the index rows from 0; rows of one lane share a task. An index row moves once for every
+    QUERIES_BESIDE queries, and query blocks, which are far smaller, once per lane.
     """
-    copies = queries.select(*[F.col(c).alias(f"q_{c}") for c in queries.columns],
-                            F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"))
-    return (
-        index.withColumn("lane", F.pmod(F.xxhash64("block"), F.lit(lanes)).cast("int"))
-        .join(copies, "lane").repartition(lanes, "block", "q_block").drop("lane")
-    )
+    spans = max(1, -(-n_queries // QUERIES_BESIDE))
+    placed = index.withColumn("lane", lane.cast("long")).withColumn("span", F.explode(F.sequence(F.lit(0), F.lit(spans - 1))))
+    lanes = placed.select(F.col("lane").alias("query_lane")).distinct()
+    # As many numbers as index rows: a few thousand for a table of tens of millions.
+    copies = queries.withColumn("query_span", F.pmod(F.xxhash64("block"), F.lit(spans)).cast("int")).crossJoin(F.broadcast(lanes))
+
+    def meet(blocks: pd.DataFrame, query_blocks: pd.DataFrame) -> pd.DataFrame:
+        found = [search(block, query) for block in blocks.itertuples() for query in query_blocks.itertuples()]
+        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+
+    return placed.groupBy("lane", "span").cogroup(copies.groupBy("query_lane", "query_span")).applyInPandas(meet, HIT_SCHEMA)
 
 
 def best_hits(hits: DataFrame, k: int, score: Column | str = "score") -> DataFrame:

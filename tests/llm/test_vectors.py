@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from postlens.llm.norm_buckets import beside_bucket, bucket_candidates, exact_top_k, quantized_neighbours
-from postlens.llm.proximity_graph import nearest_rows
+from postlens.llm.proximity_graph import approximate_neighbours, nearest_rows
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
@@ -75,6 +75,19 @@ def test_graph_finds_nearly_all_neighbours(spark, rows):
     assert np.mean(hits) >= 0.95
 
 
+def test_searches_over_many_shards_and_query_groups(spark, monkeypatch):
+    monkeypatch.setattr("postlens.llm.vector_blocks.QUERIES_BESIDE", 30)
+    rng = np.random.default_rng(3)
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(1800, 8)) * rng.uniform(0.2, 3, (1800, 1)))]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    queries = vectors.where("vec_id % 20 = 0")
+    wanted = brute(rows, 20, 10)
+    exact = by_query(exact_top_k(vectors, queries, 10, bucket_rows=250, query_rows=16).collect())
+    assert {q: [v for v, _ in found] for q, found in exact.items()} == {q: [v for v, _ in found] for q, found in wanted.items()}
+    near = by_query(approximate_neighbours(vectors, queries, 10, shard_rows=300, query_rows=16).collect())
+    assert np.mean([len({v for v, _ in near[q]} & {v for v, _ in wanted[q]}) / 10 for q in wanted]) >= 0.95
+
+
 @pytest.mark.parametrize("search", [quantized_neighbours, nearest_rows])
 def test_few_and_no_vectors(spark, search):
     few = spark.createDataFrame([(0, [1.0, 0.0], ""), (1, [2.0, 0.0], ""), (2, [2.0], "")], SCHEMA)
