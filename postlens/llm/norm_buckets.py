@@ -114,7 +114,7 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int, bucket_rows: int
     floors = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
     informed = queries.join(floors, "vec_id", "left").fillna(float("-inf"), ["floor"])
     # A block's number starts with that of its bucket.
-    hits = search_blocks(index, F.shiftright("block", 32), blocks(informed), queries.count(), _search(dim, k))
+    hits = search_blocks(index, F.shiftright("block", 32), buckets, blocks(informed), queries.count(), _search(dim, k))
     return best_hits(hits, k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -174,7 +174,7 @@ def approximate_neighbours(vectors: DataFrame, queries: DataFrame, k: int, width
         "proximity_graph")
     blocks = pack(queries.withColumn("floor", F.lit(0.0)).repartition(max(1, -(-stats.n // (20 * query_rows))), "vec_id"),
                   dim, query_rows)
-    hits = search_blocks(index, F.col("block"), blocks, queries.count(), search)
+    hits = search_blocks(index, F.col("block"), shards, blocks, queries.count(), search)
     return best_hits(hits, k).select("query_id", "rank", "vec_id", "score")
 
 

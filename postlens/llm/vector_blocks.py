@@ -64,17 +64,17 @@ def unpack(row, dim: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (np.frombuffer(row.ids, "<i8"), np.frombuffer(row.vectors).reshape(-1, dim), np.frombuffer(row.floors))
 
 
-def search_blocks(index: DataFrame, lane: Column, queries: DataFrame, n_queries: int, search: Callable[..., pd.DataFrame]) -> DataFrame:
+def search_blocks(index: DataFrame, lane: Column, lanes: int, queries: DataFrame, n_queries: int,
+                  search: Callable[..., pd.DataFrame]) -> DataFrame:
     """What ``search(block, query_block)`` finds for every row of ``index`` and every query block.
 
-    ``lane`` numbers the index rows from 0; rows of one lane share a task. An index row moves once for every
+    ``lane`` numbers the index rows, which are dealt to ``lanes`` tasks in turn. An index row moves once for every
     QUERIES_BESIDE queries, and query blocks, which are far smaller, once per lane.
     """
     spans = max(1, -(-n_queries // QUERIES_BESIDE))
-    placed = index.withColumn("lane", lane.cast("long")).withColumn("span", F.explode(F.sequence(F.lit(0), F.lit(spans - 1))))
-    lanes = placed.select(F.col("lane").alias("query_lane")).distinct()
-    # As many numbers as index rows: a few thousand for a table of tens of millions.
-    copies = queries.withColumn("query_span", F.pmod(F.xxhash64("block"), F.lit(spans)).cast("int")).crossJoin(F.broadcast(lanes))
+    placed = index.withColumn("lane", F.pmod(lane.cast("long"), F.lit(lanes))).withColumn("span", F.explode(F.sequence(F.lit(0), F.lit(spans - 1))))
+    copies = queries.withColumn("query_span", F.pmod(F.xxhash64("block"), F.lit(spans)).cast("int")).withColumn(
+        "query_lane", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1).cast("long"))))
 
     def meet(blocks: pd.DataFrame, query_blocks: pd.DataFrame) -> pd.DataFrame:
         found = [search(block, query) for block in blocks.itertuples() for query in query_blocks.itertuples()]
