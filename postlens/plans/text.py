@@ -127,8 +127,12 @@ def top_words(spark: SparkSession, base_dir: str, n: int = 100, min_freq: int =
 
 
 def doc_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Term counts per post id after stop-word removal, over every feed row."""
-    return tk.doc_term_counts(all_tokens(spark, base_dir), tables.stopword_lists(spark, base_dir))
+    """Term counts per post id after stop-word removal, over every feed row.
+
+    Posts are brought together by id before they are split into words, so that words need no exchange.
+    """
+    cleaned = tk.clean_posts(tables.feed_posts_by_id(spark, base_dir), tables.emoji_names(spark, base_dir))
+    return tk.doc_term_counts(tk.tokenize(cleaned, ["id"]), tables.stopword_lists(spark, base_dir))
 
 
 def approx_top_words(spark: SparkSession, base_dir: str, n: int = 100) -> DataFrame:

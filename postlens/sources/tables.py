@@ -29,6 +29,9 @@ FEED_POSTS_SCHEMA = T.StructType([
 
 FEED_SCALAR_COLUMNS = ("id", "author_id", "text", "created_at", "lang", "source", "ingested_at")
 
+# A split of a scan becomes so many parts where each of its rows makes many others.
+PARTS_PER_SPLIT = 8
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one named table (``<base_dir>/<name>.parquet``)."""
@@ -57,6 +60,20 @@ def feed_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return spread(spark.read.schema(FEED_POSTS_SCHEMA).parquet(table_path(base_dir, "feed_posts")))
 
 
+def feed_posts_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed posts with all rows of an id together, in small parts.
+
+    For work that makes many rows of each post and then groups them by id: it needs no further
+    exchange, and a part's groups fit into a task's memory.
+    """
+    feed = spark.read.schema(FEED_POSTS_SCHEMA).parquet(table_path(base_dir, "feed_posts"))
+    try:
+        splits = max(feed.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    except (PySparkAttributeError, PySparkNotImplementedError):
+        return feed.repartition("id")
+    return feed.repartition(PARTS_PER_SPLIT * splits, "id")
+
+
 def search_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored responses of the recent-post search, one row per stored page."""
     return spread(read_table(spark, base_dir, "search_pages"))

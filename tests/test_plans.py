@@ -30,6 +30,12 @@ def test_stop_words_are_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in plan(text.remove_stopwords(spark, sf001))
 
 
+def test_term_counts_exchange_posts_not_words(spark, sf001):
+    p = plan(text.doc_term_counts(spark, sf001))
+    exchanges = [line for line in p.splitlines() if "Exchange hashpartitioning(id" in line]
+    assert len(exchanges) == 1 and "word" not in exchanges[0] and "RoundRobin" not in p
+
+
 def test_report_filter_scores_each_row_once(spark, sf001):
     p = plan(sentiment.table_filter(spark, sf001))
     assert p.count("aggregate(") <= 2
