@@ -26,6 +26,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A file with line breaks inside fields is read by one task, so files are kept small.
+MAX_FILE_ROWS = 100_000
+
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -61,7 +64,7 @@ def export_columns(df: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of CSV part files (replacing the folder)."""
-    export_columns(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    export_columns(df).write.mode("overwrite").options(maxRecordsPerFile=MAX_FILE_ROWS, **CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

@@ -115,3 +115,12 @@ def test_merged_post_table_counts_every_candidate(spark, sf0001, scratch):
     assert merged.count() == again.count() == merged.select("id").distinct().count()
     total = merged.agg(F.sum("versions")).first()[0]
     assert total == again.agg(F.sum("versions")).first()[0]
+
+
+def test_exported_files_stay_small(spark, scratch, monkeypatch):
+    monkeypatch.setattr(export, "MAX_FILE_ROWS", 10)
+    rows = spark.range(0, 95, 1, 1).select(F.col("id").cast("string").alias("id"), F.lit("two\nlines").alias("text"))
+    export.write_csv(rows, f"{scratch}/csv")
+    back = export.read_csv(spark, f"{scratch}/csv", ["id", "text"])
+    assert len(back.inputFiles()) == 10
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
