@@ -7,20 +7,19 @@ per-partition offsets (one row per partition, broadcast) turn that into a
 dense index. The sorted vocabulary is checkpointed first so both passes see
 the same rows.
 
-LDA itself is Spark ML's (online variational Bayes), fitted on sparse vectors
-that are built from the document-term matrix. Its topics-by-vocabulary matrix
-lives on the driver.
+The model is fitted by ``postlens.operators.topic_fit`` on sparse vectors that are
+built from the document-term matrix. Its topics-by-vocabulary matrix lives on the
+driver.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlens.operators.topic_fit import TopicModel, fit_topics
 from postlens.operators.trends import require_columns
 from postlens.session import ensure_checkpoint_dir, new_run_dir
 
@@ -74,30 +73,23 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def fit_lda(features: DataFrame, k: int = 5, seed: int = 1234, max_iter: int = 10) -> LocalLDAModel:
-    """Fit LDA (online variational Bayes) with k topics and a fixed seed; every pass reads all documents."""
+def fit_lda(features: DataFrame, k: int = 5, seed: int = 1234, max_iter: int = 10) -> TopicModel:
+    """Fit LDA (variational Bayes) with k topics and a fixed seed; every pass reads all documents."""
     if features.limit(1).count() == 0:
         raise ValueError("no document has a term; cannot fit a topic model")
-    lda = LDA(k=k, seed=seed, maxIter=max_iter, optimizer="online", subsamplingRate=1.0,
-              featuresCol="features", topicDistributionCol="topicDistribution")
-    return lda.fit(features)
+    return fit_topics(features, k, seed, max_iter)
 
 
-def topic_term_weights(model: LocalLDAModel, vocab: DataFrame) -> DataFrame:
+def topic_term_weights(model: TopicModel, vocab: DataFrame) -> DataFrame:
     """Long table of topic (from 1), term and beta; each topic's betas sum to 1.
 
     Only the model's matrix passes through the driver: it is stored, and tasks read its cells from there.
     """
-    spark = vocab.sparkSession
-    path = new_run_dir(spark, "topic_matrix")
-    model.write().save(path)
-    matrix = spark.read.schema("topicsMatrix struct<numRows: int, values: array<double>>").parquet(f"{path}/data").select("topicsMatrix.*")
-    # Stored column by column, one per topic.
-    cells = matrix.select("numRows", F.posexplode("values").alias("at", "value")).select(
-        (F.floor(F.col("at") / F.col("numRows")) + 1).cast("int").alias("topic"), (F.col("at") % F.col("numRows")).alias("index"), "value")
-    sums = cells.groupBy("topic").agg(F.sum("value").alias("total"))
-    return cells.join(F.broadcast(sums), "topic").join(vocab.select("index", F.col("word").alias("term")), "index").select(
-        "topic", "term", (F.col("value") / F.col("total")).alias("beta"))
+    path = new_run_dir(vocab.sparkSession, "topic_matrix")
+    model.weights().write.parquet(path)
+    cells = vocab.sparkSession.read.parquet(path).select("index", F.posexplode("weights").alias("at", "beta"))
+    return cells.join(vocab.select("index", F.col("word").alias("term")), "index").select(
+        (F.col("at") + 1).cast("int").alias("topic"), "term", "beta")
 
 
 def topic_top_terms(weights: DataFrame, n: int = 5) -> DataFrame:
@@ -119,13 +111,12 @@ def topic_summary(weights: DataFrame, top: int = 10) -> DataFrame:
                                            F.transform("_t", lambda x: x["term"]).alias("top_terms"))
 
 
-def topic_mix(model: LocalLDAModel, features: DataFrame) -> DataFrame:
+def topic_mix(model: TopicModel, features: DataFrame) -> DataFrame:
     """Per document: topic proportions (topics 1..k) and the dominant topic (lowest on ties)."""
-    mixed = model.transform(features).select("id", vector_to_array("topicDistribution").alias("gamma"))
-    return mixed.select("id", "gamma", F.array_position("gamma", F.array_max("gamma")).cast("int").alias("dominant"))
+    return model.mix(features).select("id", "gamma", F.array_position("gamma", F.array_max("gamma")).cast("int").alias("dominant"))
 
 
-def strongest_terms(model: LocalLDAModel, n: int = 10) -> DataFrame:
+def strongest_terms(model: TopicModel, n: int = 10) -> DataFrame:
     """topic (from 1), place (from 0) and vocabulary index of each topic's ``n`` strongest terms, and how many it has."""
     return model.describeTopics(maxTermsPerTopic=min(n, model.vocabSize())).select(
         (F.col("topic") + 1).cast("int").alias("topic"), F.size("termIndices").alias("n_terms"),

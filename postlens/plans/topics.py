@@ -12,13 +12,12 @@ import hashlib
 from dataclasses import dataclass
 from functools import reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.ml.clustering import LocalLDAModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from postlens.operators import topics as tp
+from postlens.operators.topic_fit import TopicModel
 from postlens.plans import sentiment as sentiment_plans
 from postlens.plans import text as text_plans
 from postlens.session import ensure_checkpoint_dir, output_dir, table_path
@@ -32,7 +31,7 @@ INPUTS = ("feed_posts", "stopword_lists", "emoji_names")
 class FittedTopics:
     """A fitted model with its vocabulary and the document vectors it was fitted on."""
 
-    model: LocalLDAModel
+    model: TopicModel
     vocab: DataFrame
     features: DataFrame
     features_path: str
@@ -68,12 +67,12 @@ def fitted_topics(spark: SparkSession, base_dir: str, k: int = K) -> FittedTopic
     """The model of ``k`` topics over all posts with a term: fitted once per input, then loaded."""
     store = output_dir(spark, "topic_model", _input_key(spark, base_dir))
     vocab, features = _vectors(spark, base_dir, store)
-    path = f"{store}/model_{k}_{SEED}_{MAX_ITER}"
+    path = f"{store}/topics_{k}_{SEED}_{MAX_ITER}"
     try:
-        model = LocalLDAModel.load(path)
-    except (AnalysisException, Py4JJavaError):  # Not fitted yet, or only in part.
+        model = TopicModel.load(spark, path)
+    except AnalysisException:  # Not fitted yet.
         model = tp.fit_lda(features, k, SEED, MAX_ITER)
-        model.write().overwrite().save(path)
+        model.save(path)
     return FittedTopics(model, vocab, features, f"{store}/features")
 
 

@@ -54,6 +54,18 @@ def test_lda_laws_and_planted_topics(spark, dtc, scratch):
     assert all(abs(sum(r.gamma) - 1) < 1e-6 and r.dominant == r.gamma.index(max(r.gamma)) + 1 for r in mix)
 
 
+def test_every_pass_counts_every_document_once(spark, dtc, scratch):
+    vocab = tp.vocabulary(dtc)
+    features = tp.matrix_features(tp.doc_term_matrix(dtc, vocab), f"{scratch}/features")
+    total = dtc.agg(F.sum("n")).first()[0]
+    for passes in (1, 2):
+        model = tp.fit_lda(features, k=4, max_iter=passes)
+        # Each weight starts at 1 / k, and each use of a term adds 1 to the weights of its topics.
+        assert model.matrix.sum() == pytest.approx(total + model.vocabSize(), rel=1e-4)
+    model.save(f"{scratch}/model")
+    assert (type(model).load(spark, f"{scratch}/model").matrix == model.matrix).all()
+
+
 def test_top_terms_keep_ties(spark):
     weights = spark.createDataFrame(
         [(1, w, b) for w, b in [("a", .3), ("b", .2), ("c", .2), ("d", .1), ("e", .1), ("f", .1), ("g", 0.0)]],
