@@ -3,7 +3,9 @@
 Every pass reads every document once. Tasks infer the topics of their documents against the current
 topics and return, per term, how often each topic used it; Spark adds these up, and the sums make the
 next topics. Documents with equally many distinct terms are inferred together as arrays, so a pass costs
-microseconds a document. Only the terms-by-topics matrix passes through Spark's driver.
+microseconds a document. Early topics are rough, so the first passes infer roughly and each later one
+twice as closely. The documents are first packed into a few large rows, as reading them one by one would
+take most of a pass. Only the terms-by-topics matrix passes through Spark's driver.
 """
 
 from __future__ import annotations
@@ -15,10 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.session import ensure_checkpoint_dir
+
 # A document's topics are found once their weights change by less than this share of the mean weight.
 TOLERANCE = 1e-3
+# The same while the topics themselves are rough.
+ROUGH_TOLERANCE = 0.1
 # Terms inferred together: enough to keep array operations busy, few enough for a processor's cache or a task's memory.
-_BLOCK_TERMS, _BUFFER_TERMS = 1 << 14, 1 << 20
+_BLOCK_TERMS, _BUFFER_TERMS = 1 << 16, 1 << 20
 
 
 def digamma(x: np.ndarray) -> np.ndarray:
@@ -30,37 +36,36 @@ def digamma(x: np.ndarray) -> np.ndarray:
 
 
 def _shares(x: np.ndarray) -> np.ndarray:
-    """exp(digamma(x)) in single precision."""
-    y = x + 3
+    """exp(digamma(x)) in single precision, at most 0.02 % off for x of 0.1 or more."""
+    y = x + 1.5
     inverse = 1 / y
-    z = inverse * inverse
-    below = ((3 * x + 6) * x + 2) / (x * (x + 1) * (x + 2))
-    return y * np.exp(-0.5 * inverse - z * (1 / 12 - z * (1 / 120 - z / 252)) - below)
+    return (y + inverse * (1 / 24 - 0.00642 * inverse * inverse)) * np.exp(-(2 * x + 1) / (x * (x + 1)))
 
 
-def _infer(likely: np.ndarray, counts: np.ndarray, alpha: float) -> tuple[np.ndarray, np.ndarray]:
+def _infer(likely: np.ndarray, counts: np.ndarray, alpha: float, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
     """Topic weights (topics, documents) of documents with equally many terms, and their terms' uses by topic.
 
     ``likely`` holds how likely each topic makes each term (topics, terms, documents), ``counts`` has (terms, documents).
     """
     k, at = len(likely), np.arange(counts.shape[1])
     now = np.repeat(alpha + counts.sum(axis=0)[None] / k, k, axis=0)
-    gamma, uses = np.empty_like(now), np.empty_like(likely)
+    gamma, some, n = np.empty_like(now), likely, counts
     while len(at):
-        by_topic = likely * _shares(now)[:, None]
-        by_topic *= counts / by_topic.sum(axis=0)
-        new = alpha + by_topic.sum(axis=1)
-        moving = np.abs(new - now).sum(axis=0) > TOLERANCE * new.sum(axis=0)
+        shares = _shares(now)
+        new = alpha + shares * np.einsum("knd,nd->kd", some, n / np.einsum("knd,kd->nd", some, shares))
+        moving = np.abs(new - now).sum(axis=0) > tolerance * new.sum(axis=0)
         now = new
         if 2 * np.count_nonzero(moving) <= len(at):
             # Most have settled: go on with the others alone.
-            gamma[:, at], uses[:, :, at] = now, by_topic
-            at, now, likely, counts = at[moving], now[:, moving], likely[:, :, moving], counts[:, moving]
+            gamma[:, at] = now
+            at, now, some, n = at[moving], now[:, moving], some[:, :, moving], n[:, moving]
+    uses = likely * _shares(gamma)[:, None]
+    uses *= counts / uses.sum(axis=0)
     return gamma, uses
 
 
-def _infer_all(sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray, likely: np.ndarray,
-               alpha: float) -> tuple[np.ndarray, np.ndarray]:
+def _infer_all(sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray, likely: np.ndarray, alpha: float,
+               tolerance: float = TOLERANCE) -> tuple[np.ndarray, np.ndarray]:
     """Topic weights (documents, topics), and each term's uses by topic (topics, terms), of documents laid end to end."""
     k, counts, alpha = likely.shape[1], counts.astype(np.float32), np.float32(alpha)
     gamma, uses = np.full((len(sizes), k), float(alpha)), np.empty((k, len(terms)))
@@ -71,17 +76,17 @@ def _infer_all(sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray, likely:
         step = max(1, _BLOCK_TERMS // max(n, 1))
         for some in (docs[i : i + step] for i in range(0, len(docs) if n else 0, step)):
             at = starts[some] + np.arange(n)[:, None]
-            found, used = _infer(np.ascontiguousarray(np.moveaxis(likely[terms[at]], 2, 0)), counts[at], alpha)
+            found, used = _infer(np.ascontiguousarray(np.moveaxis(likely[terms[at]], 2, 0)), counts[at], alpha, tolerance)
             gamma[some], uses[:, at] = found.T, used
     return gamma, uses
 
 
-def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
-    """Ids, numbers of terms, terms and counts of many documents at a time."""
-    def joined(held: list[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-        ids, vectors = (pa.concat_arrays([batch.column(name) for batch in held]) for name in ("id", "features"))
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows, numbers of terms, terms and counts of many documents at a time."""
+    def joined(held: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+        vectors = pa.concat_arrays([batch.column("features") for batch in held])
         indices, values = vectors.field("indices"), vectors.field("values")
-        return ids, np.diff(indices.offsets.to_numpy()), indices.flatten().to_numpy(), values.flatten().to_numpy()
+        return pa.Table.from_batches(held), np.diff(indices.offsets.to_numpy()), indices.flatten().to_numpy(), values.flatten().to_numpy()
 
     held, terms = [], 0
     for batch in batches:
@@ -94,6 +99,17 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np
         yield joined(held)
 
 
+def _packed(features: DataFrame) -> DataFrame:
+    """Numbers of terms, terms and counts of all documents, many documents a row, kept in the shared folder."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, sizes, terms, counts in _documents(batches):
+            arrays = sizes.astype(np.int32), terms.astype(np.int32), counts.astype(np.float32)
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in arrays], ["sizes", "terms", "counts"])
+
+    ensure_checkpoint_dir(features.sparkSession)
+    return features.select("features").mapInArrow(pack, "sizes binary, terms binary, counts binary").checkpoint(eager=True)
+
+
 class TopicModel:
     """Fitted topics: the weight of every vocabulary term in every topic."""
 
@@ -142,10 +158,11 @@ class TopicModel:
         shared, alpha = self.spark.sparkContext.broadcast(self.likely()), 1 / self.k
 
         def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for ids, *documents in _documents(batches):
+            for rows, *documents in _documents(batches):
                 gamma, _ = _infer_all(*documents, shared.value, alpha)
                 gamma /= gamma.sum(axis=1, keepdims=True)
                 ends = pa.array(np.arange(len(gamma) + 1, dtype=np.int32) * gamma.shape[1])
+                ids = rows["id"].combine_chunks()
                 yield pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(ends, pa.array(gamma.ravel()))], ["id", "gamma"])
 
         return features.select("id", "features").mapInArrow(infer, "id string, gamma array<double>")
@@ -164,20 +181,22 @@ def fit_topics(features: DataFrame, k: int, seed: int, passes: int) -> TopicMode
     size = features.select("features").first()[0].size
     alpha = eta = 1 / k
     model = TopicModel(spark, np.random.default_rng(seed).gamma(100, 1 / 100, (size, k)))
-    names = [f"topic_{t}" for t in range(k)]
-    for _ in range(passes):
+    names, packed = [f"topic_{t}" for t in range(k)], _packed(features)
+    for left in reversed(range(passes)):
         shared = spark.sparkContext.broadcast(model.likely())
+        tolerance = min(ROUGH_TOLERANCE, TOLERANCE * 2**left)
 
-        def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def count(batches: Iterator[pa.RecordBatch], shared=shared, tolerance=tolerance) -> Iterator[pa.RecordBatch]:
             total = np.zeros((k, size))
-            for _, sizes, terms, counts in _documents(batches):
-                _, uses = _infer_all(sizes, terms, counts, shared.value, alpha)
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                sizes, terms, counts = (np.frombuffer(row[x], t) for x, t in (("sizes", "i4"), ("terms", "i4"), ("counts", "f4")))
+                _, uses = _infer_all(sizes, terms, counts, shared.value, alpha, tolerance)
                 for t in range(k):
                     total[t] += np.bincount(terms, uses[t], size)
             met = np.flatnonzero(total.any(axis=0)).astype(np.int32)
             yield pa.RecordBatch.from_arrays([pa.array(met), *(pa.array(x[met]) for x in total)], ["index", *names])
 
-        found = features.select("id", "features").mapInArrow(count, ", ".join(["index int", *(f"{x} double" for x in names)])).groupBy("index").agg(
+        found = packed.mapInArrow(count, ", ".join(["index int", *(f"{x} double" for x in names)])).groupBy("index").agg(
             *(F.sum(x).alias(x) for x in names)).toArrow()
         matrix = np.full((size, k), eta)
         matrix[found["index"].to_numpy()] += np.column_stack([found[x].to_numpy() for x in names])

@@ -66,6 +66,15 @@ def test_every_pass_counts_every_document_once(spark, dtc, scratch):
     assert (type(model).load(spark, f"{scratch}/model").matrix == model.matrix).all()
 
 
+def test_documents_are_read_once_for_all_passes(spark, dtc, scratch):
+    features = tp.matrix_features(tp.doc_term_matrix(dtc, tp.vocabulary(dtc)), f"{scratch}/features")
+    reads = spark.sparkContext.accumulator(0)
+    counted = features.where(F.udf(lambda _: reads.add(1) is None, "boolean")("id"))
+    tp.fit_lda(counted, k=4, max_iter=10)
+    # Two looks at the first rows, and one at all of them.
+    assert 200 <= reads.value <= 3 * 200
+
+
 def test_top_terms_keep_ties(spark):
     weights = spark.createDataFrame(
         [(1, w, b) for w, b in [("a", .3), ("b", .2), ("c", .2), ("d", .1), ("e", .1), ("f", .1), ("g", 0.0)]],
