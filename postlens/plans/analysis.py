@@ -18,7 +18,8 @@ OUTPUTS = ("trend_metrics", "topic_term_weights", "mention_edges", "mention_vert
 def topic_weights(cleaned: DataFrame, stop_df: DataFrame, k: int = 5, seed: int = 1234) -> DataFrame:
     """Topic term weights of a cleaned post table; none if no post has a term."""
     spark = cleaned.sparkSession
-    dtc = tk.doc_term_counts(tk.tokenize(cleaned, ["id"]), stop_df).checkpoint(eager=True)
+    posts = tables.by_id(cleaned.select("id", "cleaned"))
+    dtc = tk.doc_term_counts(tk.tokenize(posts, ["id"]), stop_df).checkpoint(eager=True)
     if dtc.isEmpty():
         return spark.createDataFrame([], "topic int, term string, beta double")
     vocab = tp.vocabulary(dtc)

@@ -60,18 +60,22 @@ def feed_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return spread(spark.read.schema(FEED_POSTS_SCHEMA).parquet(table_path(base_dir, "feed_posts")))
 
 
-def feed_posts_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landed posts with all rows of an id together, in small parts.
+def by_id(posts: DataFrame) -> DataFrame:
+    """Posts with all rows of an id together, in small parts.
 
     For work that makes many rows of each post and then groups them by id: it needs no further
     exchange, and a part's groups fit into a task's memory.
     """
-    feed = spark.read.schema(FEED_POSTS_SCHEMA).parquet(table_path(base_dir, "feed_posts"))
     try:
-        splits = max(feed.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+        splits = max(posts.rdd.getNumPartitions(), posts.sparkSession.sparkContext.defaultParallelism)
     except (PySparkAttributeError, PySparkNotImplementedError):
-        return feed.repartition("id")
-    return feed.repartition(PARTS_PER_SPLIT * splits, "id")
+        return posts.repartition("id")
+    return posts.repartition(PARTS_PER_SPLIT * splits, "id")
+
+
+def feed_posts_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed posts with all rows of an id together, in small parts."""
+    return by_id(spark.read.schema(FEED_POSTS_SCHEMA).parquet(table_path(base_dir, "feed_posts")))
 
 
 def search_pages(spark: SparkSession, base_dir: str) -> DataFrame:

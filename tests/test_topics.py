@@ -7,7 +7,9 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlens.operators import tokens as tk
 from postlens.operators import topics as tp
+from postlens.sources import tables
 
 WORDS = {1: "cart price checkout", 2: "video photo gallery", 3: "server timeout stacktrace",
          4: "button link menu", 5: "account profile password"}
@@ -75,6 +77,13 @@ def test_documents_are_read_once_for_all_passes(spark, dtc, scratch):
     assert 200 <= reads.value <= 3 * 200
 
 
+def test_words_of_posts_brought_together_by_id_need_no_exchange(spark):
+    posts = spark.createDataFrame([("1", "cart price cart"), ("2", "the menu"), ("1", "price")], "id string, cleaned string")
+    counts = tk.doc_term_counts(tk.tokenize(tables.by_id(posts), ["id"]), spark.createDataFrame([("the",)], "word string"))
+    assert counts._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(id") == 1
+    assert sorted(map(tuple, counts.collect())) == [("1", "cart", 2), ("1", "price", 2), ("2", "menu", 1)]
+
+
 def test_top_terms_keep_ties(spark):
     weights = spark.createDataFrame(
         [(1, w, b) for w, b in [("a", .3), ("b", .2), ("c", .2), ("d", .1), ("e", .1), ("f", .1), ("g", 0.0)]],
