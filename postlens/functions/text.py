@@ -55,18 +55,17 @@ def emoji_replacements(emoji_df: DataFrame) -> list[tuple[str, str]]:
 def emoji_to_words(c: Column | str, replacements: list[tuple[str, str]]) -> Column:
     """Replace each listed emoji, matched by exact code points, with its padded name.
 
-    One pass whatever the number of emoji: the text is split at them, longest first, and
-    joined again with their names. A class of first characters skips plain text quickly.
+    One pass whatever the number of emoji: the text is taken apart into emoji, longest first, and what lies
+    between them, and joined again with the names. Splitting it would compile the pattern anew for every text.
     """
     if not replacements:
         return _col(c)
     quoted = lambda x: "\\Q" + x.replace("\\E", "\\E\\\\E\\Q") + "\\E"
     first = "".join(f"\\x{{{ord(x):x}}}" for x in sorted({emoji[0] for emoji, _ in replacements}))
-    pattern = f"(?=[{first}])(?:" + "|".join(quoted(emoji) for emoji, _ in replacements) + ")"
+    pattern = f"[^{first}]+|" + "|".join(quoted(emoji) for emoji, _ in replacements) + f"|[{first}]"
     names = F.create_map(*[F.lit(x) for pair in replacements for x in pair])
-    words = F.transform(F.regexp_extract_all(_col(c), F.lit(pattern), 0), lambda x: F.element_at(names, x))
-    pieces = F.arrays_zip(F.split(_col(c), pattern, -1).alias("text"), words.alias("word"))
-    return F.array_join(F.flatten(F.transform(pieces, lambda x: F.array(x["text"], x["word"]))), "")
+    pieces = F.regexp_extract_all(_col(c), F.lit(pattern), 0)
+    return F.array_join(F.transform(pieces, lambda x: F.coalesce(F.element_at(names, x), x)), "")
 
 
 def lowercase(c: Column | str) -> Column:

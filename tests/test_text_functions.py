@@ -150,3 +150,12 @@ def test_labels_rounding_and_truncation(spark):
     out = spark.createDataFrame([(long_text,), ("y" * 70,), (None,)], "t string").select(
         tx.truncate_text("t")).collect()
     assert out[0][0] == "x" * 67 + "..." and out[1][0] == "y" * 70 and out[2][0] is None
+
+
+def test_emoji_are_found_without_splitting_texts(spark):
+    # Splitting would compile the pattern for every text. The first sign of a listed emoji may also stand alone.
+    reps = tx.emoji_replacements(spark.createDataFrame([("☠️", "skull"), ("👍", "up"), ("👍🏽", "up tan")], "emoji string, name string"))
+    df = spark.createDataFrame([("a☠b\n☠️👍🏽👍c",), ("",), ("plain",), (None,)], "text string")
+    named = df.select(tx.emoji_to_words("text", reps).alias("x"))
+    assert [r.x for r in named.collect()] == ["a☠b\n skull  up_tan  up c", "", "plain", None]
+    assert "split(" not in named._jdf.queryExecution().executedPlan().toString()
