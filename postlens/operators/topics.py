@@ -24,6 +24,8 @@ from postlens.operators.trends import require_columns
 from postlens.session import ensure_checkpoint_dir, new_run_dir
 
 _ROW_BITS = 33
+# Vocabularies of up to so many words are held by every executor, in some 100 MB.
+MAX_SHARED_WORDS = 1_000_000
 
 
 def vocabulary(dtc: DataFrame) -> DataFrame:
@@ -45,13 +47,18 @@ def vocabulary(dtc: DataFrame) -> DataFrame:
 
 
 def doc_term_matrix(dtc: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Sparse raw-count vector per id: size, ascending indices and matching counts."""
+    """Sparse raw-count vector per id: size, ascending indices and matching counts.
+
+    A vocabulary of usual size goes to the term counts; dealing these out by word would gather each frequent
+    word in one task.
+    """
     require_columns(dtc, "id", "word", "n")
-    size = vocab.select(F.count(F.lit(1)).cast("int")).scalar()
-    joined = dtc.join(vocab.select("word", "index"), "word")
+    size = vocab.count()
+    words = vocab.select("word", "index")
+    joined = dtc.join(F.broadcast(words) if size <= MAX_SHARED_WORDS else words, "word")
     per_doc = joined.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("index", "n"))).alias("_e"))
     return per_doc.select(
-        "id", size.alias("size"),
+        "id", F.lit(size).cast("int").alias("size"),
         F.transform("_e", lambda e: e["index"]).alias("indices"),
         F.transform("_e", lambda e: e["n"].cast("double")).alias("counts"))
 

@@ -39,6 +39,23 @@ def test_vocabulary_order_and_matrix_round_trip(spark, dtc):
     assert matrix.where(F.col("size") != len(got)).count() == 0
 
 
+def test_term_counts_are_not_dealt_out_by_word(spark, dtc, monkeypatch):
+    # A frequent word would otherwise bring all its counts into one task.
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        vocab = tp.vocabulary(dtc)
+        shared = tp.doc_term_matrix(dtc, vocab)
+        assert "hashpartitioning(word" not in shared._jdf.queryExecution().executedPlan().toString()
+        monkeypatch.setattr(tp, "MAX_SHARED_WORDS", 0)
+        joined = tp.doc_term_matrix(dtc, vocab)
+        assert "hashpartitioning(word" in joined._jdf.queryExecution().executedPlan().toString()
+        assert sorted(shared.collect()) == sorted(joined.collect())
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_lda_laws_and_planted_topics(spark, dtc, scratch):
     vocab = tp.vocabulary(dtc)
     words = [r.word for r in vocab.select("word").collect()]
