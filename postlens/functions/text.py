@@ -28,6 +28,8 @@ WHITESPACE_RUN = r"\p{IsWhite_Space}+"
 # Emoji replacements are inlined into the cleaning expression; Unicode defines
 # a few thousand emoji, so a larger table is rejected rather than inlined.
 MAX_EMOJI_ENTRIES = 20_000
+# Letters of most scripts come before this code point, arrows, signs and emoji after it.
+_FIRST_SYMBOL = 0x2190
 
 
 def _col(c: Column | str) -> Column:
@@ -52,6 +54,20 @@ def emoji_replacements(emoji_df: DataFrame) -> list[tuple[str, str]]:
     return sorted(pairs, key=lambda p: (-len(p[0]), p[0]))
 
 
+def _ranges(chars: set[str]) -> str:
+    """Character ranges of a pattern that hold at least ``chars``.
+
+    Symbols less than 256 code points apart share a range, as each range is tried on every character of a text.
+    """
+    found: list[list[int]] = []
+    for x in sorted(map(ord, chars)):
+        if found and found[-1][1] >= _FIRST_SYMBOL and x - found[-1][1] < 256:
+            found[-1][1] = x
+        else:
+            found.append([x, x])
+    return "".join(f"\\x{{{a:x}}}-\\x{{{b:x}}}" for a, b in found)
+
+
 def emoji_to_words(c: Column | str, replacements: list[tuple[str, str]]) -> Column:
     """Replace each listed emoji, matched by exact code points, with its padded name.
 
@@ -61,7 +77,7 @@ def emoji_to_words(c: Column | str, replacements: list[tuple[str, str]]) -> Colu
     if not replacements:
         return _col(c)
     quoted = lambda x: "\\Q" + x.replace("\\E", "\\E\\\\E\\Q") + "\\E"
-    first = "".join(f"\\x{{{ord(x):x}}}" for x in sorted({emoji[0] for emoji, _ in replacements}))
+    first = _ranges({emoji[0] for emoji, _ in replacements})
     pattern = f"[^{first}]+|" + "|".join(quoted(emoji) for emoji, _ in replacements) + f"|[{first}]"
     names = F.create_map(*[F.lit(x) for pair in replacements for x in pair])
     pieces = F.regexp_extract_all(_col(c), F.lit(pattern), 0)
@@ -70,7 +86,7 @@ def emoji_to_words(c: Column | str, replacements: list[tuple[str, str]]) -> Colu
 
 def lowercase(c: Column | str) -> Column:
     """Lower-case each character by itself: no final sigma, and a dotted capital I stays one character."""
-    return F.lower(F.translate(_col(c), "Σİ", "σi"))
+    return F.lower(F.replace(F.replace(_col(c), F.lit("Σ"), F.lit("σ")), F.lit("İ"), F.lit("i")))
 
 
 def strip_urls(c: Column | str) -> Column:

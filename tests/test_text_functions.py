@@ -159,3 +159,11 @@ def test_emoji_are_found_without_splitting_texts(spark):
     named = df.select(tx.emoji_to_words("text", reps).alias("x"))
     assert [r.x for r in named.collect()] == ["a☠b\n skull  up_tan  up c", "", "plain", None]
     assert "split(" not in named._jdf.queryExecution().executedPlan().toString()
+
+
+def test_neighbouring_emoji_share_a_range(spark):
+    # Each range is tried on every character of a text. Letters between two listed ones stay outside.
+    assert tx._ranges(set("az😀😂😥☹")) == r"\x{61}-\x{61}\x{7a}-\x{7a}\x{2639}-\x{2639}\x{1f600}-\x{1f625}"
+    row = spark.createDataFrame([("a😁b😀😂mz😥☹c",)], "t string")
+    names = [(x, f"<{i}>") for i, x in enumerate("az😀😂😥")]
+    assert row.select(tx.emoji_to_words("t", names)).first()[0] == "<0>😁b<2><3>m<1><4>☹c"
