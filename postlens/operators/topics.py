@@ -56,11 +56,10 @@ def doc_term_matrix(dtc: DataFrame, vocab: DataFrame) -> DataFrame:
     size = vocab.count()
     words = vocab.select("word", "index")
     joined = dtc.join(F.broadcast(words) if size <= MAX_SHARED_WORDS else words, "word")
-    per_doc = joined.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("index", "n"))).alias("_e"))
-    return per_doc.select(
-        "id", F.lit(size).cast("int").alias("size"),
-        F.transform("_e", lambda e: e["index"]).alias("indices"),
-        F.transform("_e", lambda e: e["n"].cast("double")).alias("counts"))
+    # No function is called per term here: these would take longer than the sort itself.
+    per_doc = joined.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("index", "n"))).alias("_e"))
+    return per_doc.select("id", F.lit(size).cast("int").alias("size"), F.col("_e")["index"].alias("indices"),
+                          F.col("_e")["n"].cast("array<double>").alias("counts"))
 
 
 def matrix_features(matrix: DataFrame, path: str) -> DataFrame:

@@ -56,6 +56,12 @@ def test_term_counts_are_not_dealt_out_by_word(spark, dtc, monkeypatch):
         spark.conf.set(threshold, before)
 
 
+def test_vectors_are_built_without_a_function_call_per_term(dtc):
+    matrix = tp.doc_term_matrix(dtc, tp.vocabulary(dtc))
+    assert "lambda" not in matrix._jdf.queryExecution().optimizedPlan().toString()
+    assert all(r.indices == sorted(r.indices) and len(r.indices) == len(r.counts) for r in matrix.collect())
+
+
 def test_lda_laws_and_planted_topics(spark, dtc, scratch):
     vocab = tp.vocabulary(dtc)
     words = [r.word for r in vocab.select("word").collect()]
